@@ -76,7 +76,7 @@ def fulltext_predicate(field: str, value: str, cols: Mapping[str, Column]) -> Co
 def _matching(catalog: Catalog, fields: Sequence[str], build, scopes=None, now=None) -> DataFrame:
     """Valid tracks meeting ``build(cols)``, optionally within facet scopes; (uri, name)."""
     needed = needed_fields(list(fields) + ["track_name"])
-    base = search_base(catalog, needed)
+    base = search_base(catalog, needed, album_columns=["artists"] if scopes is not None else ())
     cols = search_columns(needed)
     predicate = build(cols)
     if scopes is not None:

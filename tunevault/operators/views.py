@@ -163,13 +163,16 @@ def search_columns(fields: Iterable[str]) -> dict[str, Column]:
     return {f: exprs[f] for f in fields}
 
 
-def search_base(catalog: Catalog, fields: Iterable[str], track: DataFrame | None = None) -> DataFrame:
+def search_base(
+    catalog: Catalog, fields: Iterable[str], track: DataFrame | None = None, album_columns: Iterable[str] = ()
+) -> DataFrame:
     """Track rows joined with exactly what ``fields`` and the validity rule need.
 
     Adds ``__valid``; the field expressions come from :func:`search_columns`.
+    ``album_columns`` asks for more album columns (``artists`` becomes ``album_artists``).
     """
     fields = list(fields)
-    album_cols = {"date"}
+    album_cols = {"date", *album_columns}
     roles: dict[str, set[str]] = {}
     for f in fields:
         if f not in schemas.SEARCH_FIELDS:
