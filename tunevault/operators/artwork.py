@@ -157,11 +157,23 @@ def match_folder_art(tracks: DataFrame, inventory: DataFrame, patterns: Sequence
     return keyed.join(images, "__dir").select("path", "image_path").distinct()
 
 
+def art_index(artwork: DataFrame) -> DataFrame:
+    """(path, kind, uri) of every artwork row of a known format: profile once, join many times."""
+    return profile_images(artwork).filter(F.col("uri").isNotNull()).select("path", "kind", "uri")
+
+
 def track_artwork(
-    tracks: DataFrame, artwork: DataFrame, inventory: DataFrame, patterns: Sequence[str] = DEFAULT_ART_PATTERNS
+    tracks: DataFrame,
+    artwork: DataFrame,
+    inventory: DataFrame,
+    patterns: Sequence[str] = DEFAULT_ART_PATTERNS,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """(path, images): each track's embedded pictures and folder art as sorted store URIs."""
-    profiled = profile_images(artwork).filter(F.col("uri").isNotNull()).select("path", "kind", "uri")
+    """(path, images): each track's embedded pictures and folder art as sorted store URIs.
+
+    ``index`` is a precomputed :func:`art_index` of ``artwork``.
+    """
+    profiled = art_index(artwork) if index is None else index
     embedded = profiled.filter(F.col("kind").isin(*EMBEDDED_KINDS)).join(tracks.select("path"), "path").select("path", "uri")
     pairs = match_folder_art(tracks, inventory, patterns)
     folder_art = profiled.filter(F.col("kind") == FOLDER_KIND).select(F.col("path").alias("image_path"), "uri")

@@ -426,19 +426,69 @@ def _first_uri(records: Column) -> Column:
     return F.when(first.isNotNull(), artist_uri(first))
 
 
-def normalize_tracks(accepted: DataFrame, images: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split accepted tracks into stored (track, album, artist) rows.
+TRACK_COLUMNS = [
+    "uri",
+    "name",
+    "album",
+    "artists",
+    "composers",
+    "performers",
+    "genre",
+    "track_no",
+    "disc_no",
+    "date",
+    "length",
+    "bitrate",
+    "comment",
+    "musicbrainz_id",
+    "last_modified",
+]
 
-    One track row per path, the highest seq winning as a whole row. A role keeps the
-    URI of its first artist. Albums take the album artist's URI and the images of
-    their last track in path order; ``images`` maps ``path`` to an ``images`` array.
+
+def normalized_rows(accepted: DataFrame, images: DataFrame | None = None) -> DataFrame:
+    """One stored-track row per path (highest seq wins, whole row), with what its album
+    and artist rows need: ``path``, ``seq``, ``__album_row`` and ``__artist_rows``.
+
+    A role keeps the URI of its first artist. ``images`` maps ``path`` to ``images``.
     """
     staged = with_entities(accepted)
+    if images is not None:
+        staged = staged.join(images.select("path", F.col("images").alias("__images")), "path", "left")
+    else:
+        staged = staged.withColumn("__images", F.lit(None).cast("array<string>"))
+    album_row = F.when(
+        F.col("__album_uri").isNotNull(),
+        F.struct(
+            F.col("__album_uri").alias("uri"),
+            F.col("album_name").alias("name"),
+            _first_uri(F.col("__albumartists")).alias("artists"),
+            F.col("num_tracks").alias("num_tracks"),
+            F.col("num_discs").alias("num_discs"),
+            F.col("album_date").alias("date"),
+            F.col("album_musicbrainz_id").alias("musicbrainz_id"),
+            F.col("__images").alias("images"),
+        ),
+    )
+    every = F.concat(
+        F.col("__artists"),
+        F.col("__composers"),
+        F.col("__performers"),
+        F.when(F.col("has_album"), F.col("__albumartists")).otherwise(F.slice(F.col("__albumartists"), 1, 0)),
+    )
+    artist_rows = F.transform(
+        every,
+        lambda a: F.struct(
+            artist_uri(a).alias("uri"),
+            a["name"].alias("name"),
+            a["sortname"].alias("sortname"),
+            a["musicbrainz_id"].alias("musicbrainz_id"),
+        ),
+    )
     rows = staged.select(
         "seq",
         "path",
-        F.col("uri"),
-        F.col("name"),
+        "uri",
+        "name",
         F.col("__album_uri").alias("album"),
         _first_uri(F.col("__artists")).alias("artists"),
         _first_uri(F.col("__composers")).alias("composers"),
@@ -452,69 +502,29 @@ def normalize_tracks(accepted: DataFrame, images: DataFrame | None = None) -> tu
         "comment",
         "musicbrainz_id",
         "last_modified",
-        # album columns, carried for the album rows
-        F.col("album_name").alias("__album_name"),
-        _first_uri(F.col("__albumartists")).alias("__album_artist"),
-        F.col("num_tracks").alias("__num_tracks"),
-        F.col("num_discs").alias("__num_discs"),
-        F.col("album_date").alias("__album_date"),
-        F.col("album_musicbrainz_id").alias("__album_mbid"),
-        "__artists",
-        "__composers",
-        "__performers",
-        "__albumartists",
-        "has_album",
+        album_row.alias("__album_row"),
+        artist_rows.alias("__artist_rows"),
     )
-    latest = rows.groupBy("path").agg(F.max_by(F.struct(*rows.columns), F.col("seq")).alias("__r")).select("__r.*")
-    track_cols = [
-        "uri",
-        "name",
-        "album",
-        "artists",
-        "composers",
-        "performers",
-        "genre",
-        "track_no",
-        "disc_no",
-        "date",
-        "length",
-        "bitrate",
-        "comment",
-        "musicbrainz_id",
-        "last_modified",
-    ]
-    track = latest.select(*track_cols)
+    return rows.groupBy("path").agg(F.max_by(F.struct(*rows.columns), F.col("seq")).alias("__r")).select("__r.*")
 
-    with_album = latest.filter(F.col("album").isNotNull())
-    if images is not None:
-        with_album = with_album.join(images.select("path", F.col("images").alias("__images")), "path", "left")
-    else:
-        with_album = with_album.withColumn("__images", F.lit(None).cast("array<string>"))
-    album_row = F.struct(
-        F.col("album").alias("uri"),
-        F.col("__album_name").alias("name"),
-        F.col("__album_artist").alias("artists"),
-        F.col("__num_tracks").alias("num_tracks"),
-        F.col("__num_discs").alias("num_discs"),
-        F.col("__album_date").alias("date"),
-        F.col("__album_mbid").alias("musicbrainz_id"),
-        F.col("__images").alias("images"),
-    )
-    # The last track in path order decides the whole album row.
-    album = with_album.groupBy("album").agg(F.max_by(album_row, F.split(F.col("path"), "/")).alias("__a")).select("__a.*")
 
-    every = F.concat(
-        F.col("__artists"), F.col("__composers"), F.col("__performers"),
-        F.when(F.col("has_album"), F.col("__albumartists")).otherwise(F.slice(F.col("__albumartists"), 1, 0)),
-    )
-    artist = (
-        latest.select(F.explode(every).alias("__a"))
-        .select(
-            artist_uri(F.col("__a")).alias("uri"),
-            F.col("__a.name").alias("name"),
-            F.col("__a.sortname").alias("sortname"),
-            F.col("__a.musicbrainz_id").alias("musicbrainz_id"),
-        )
-        .dropDuplicates(["uri"])
-    )
-    return track, album, artist
+def album_rows(rows: DataFrame) -> DataFrame:
+    """Album rows of normalized tracks: the last track in path order decides the whole row."""
+    with_album = rows.filter(F.col("album").isNotNull())
+    best = with_album.groupBy("album").agg(F.max_by(F.col("__album_row"), F.split(F.col("path"), "/")).alias("__a"))
+    return best.select("__a.*")
+
+
+def artist_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct artist of normalized tracks (equal URIs mean equal records)."""
+    return rows.select(F.explode("__artist_rows").alias("__a")).select("__a.*").dropDuplicates(["uri"])
+
+
+def normalize_tracks(accepted: DataFrame, images: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split accepted tracks into stored (track, album, artist) rows.
+
+    One track row per path, the highest seq winning as a whole row. Albums take the
+    album artist's URI and the images of their last track in path order.
+    """
+    rows = normalized_rows(accepted, images)
+    return rows.select(*TRACK_COLUMNS), album_rows(rows), artist_rows(rows)

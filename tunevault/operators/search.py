@@ -12,13 +12,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunevault import schemas
 from tunevault.catalog import Catalog
-from tunevault.functions.text import contains_all, py_ascii_lower, py_tokens, tokens
+from tunevault.functions.text import ascii_lower, py_ascii_lower, py_tokens, tokens
 from tunevault.operators.facets_filter import FacetFrame, FacetValue
 from tunevault.operators.views import search_base, search_columns
 
@@ -67,10 +68,28 @@ def field_tokens(field: str, cols: Mapping[str, Column]) -> Column:
     return tokens(cols[field])
 
 
+def has_token(text: Column, token: str) -> Column:
+    """The text has ``token`` among its tokens.
+
+    A token can only occur where the folded text contains it as a substring, so that
+    cheap test runs first and the regex tokenizer only sees the rows that pass it.
+    """
+    folded = ascii_lower(text.cast("string"))
+    return F.coalesce(folded.contains(token), F.lit(False)) & F.array_contains(tokens(text), token)
+
+
+def field_has_token(field: str, token: str, cols: Mapping[str, Column]) -> Column:
+    fields = schemas.SEARCH_FIELDS if field == "any" else [field]
+    return reduce(lambda a, b: a | b, [has_token(cols[f], token) for f in fields])
+
+
 def fulltext_predicate(field: str, value: str, cols: Mapping[str, Column]) -> Column:
     """Every token of ``value`` occurs among the field's tokens."""
     field = canonical_field(field)
-    return contains_all(field_tokens(field, cols), py_tokens(value))
+    wanted = list(dict.fromkeys(py_tokens(value)))
+    if not wanted:
+        return F.lit(False)
+    return reduce(lambda a, b: a & b, [field_has_token(field, t, cols) for t in wanted])
 
 
 def _matching(catalog: Catalog, fields: Sequence[str], build, scopes=None, now=None) -> DataFrame:
@@ -124,7 +143,13 @@ def fulltext_prefix(catalog: Catalog, field: str, prefix: str) -> DataFrame:
     wanted = py_ascii_lower(prefix)
 
     def build(cols):
-        return F.exists(field_tokens(field, cols), lambda t: t.startswith(wanted))
+        fields = schemas.SEARCH_FIELDS if field == "any" else [field]
+        hits = [
+            F.coalesce(ascii_lower(cols[f].cast("string")).contains(wanted), F.lit(False))
+            & F.exists(tokens(cols[f]), lambda t: t.startswith(wanted))
+            for f in fields
+        ]
+        return reduce(lambda a, b: a | b, hits)
 
     return _matching(catalog, [field], build)
 
@@ -140,7 +165,9 @@ def fulltext_phrase(catalog: Catalog, field: str, phrase: str) -> DataFrame:
         fields = schemas.SEARCH_FIELDS if field == "any" else [field]
         needle = " " + " ".join(words) + " "
         hits = [
-            F.concat(F.lit(" "), F.array_join(tokens(cols[f]), " "), F.lit(" ")).contains(needle) for f in fields
+            F.coalesce(ascii_lower(cols[f].cast("string")).contains(words[0]), F.lit(False))
+            & F.concat(F.lit(" "), F.array_join(tokens(cols[f]), " "), F.lit(" ")).contains(needle)
+            for f in fields
         ]
         out = hits[0]
         for h in hits[1:]:
@@ -163,7 +190,7 @@ def fulltext_boolean(
         toks = field_tokens(field, cols)
         out = F.lit(True)
         for t in must:
-            out = out & F.array_contains(toks, t)
+            out = out & field_has_token(field, t, cols)
         if some:
             either = F.lit(False)
             for t in some:
@@ -198,7 +225,9 @@ def fulltext_near(catalog: Catalog, field: str, first: str, second: str, distanc
         for f in fields:
             toks = tokens(cols[f])
             pa, pb = _positions(toks, a[0]), _positions(toks, b[0])
-            out = out | F.exists(pa, lambda p: F.exists(pb, lambda q: F.abs(p - q) <= distance + 1))
+            folded = ascii_lower(cols[f].cast("string"))
+            guard = F.coalesce(folded.contains(a[0]) & folded.contains(b[0]), F.lit(False))
+            out = out | (guard & F.exists(pa, lambda p: F.exists(pb, lambda q: F.abs(p - q) <= distance + 1)))
         return out
 
     return _matching(catalog, [field], build)

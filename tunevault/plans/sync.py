@@ -50,6 +50,34 @@ def planned_results(scan_results: DataFrame, plan: DataFrame) -> DataFrame:
     return matching.groupBy("path").agg(F.max_by(F.struct(*results.columns), F.col("seq")).alias("__r")).select("__r.*")
 
 
+@dataclass(frozen=True)
+class AppliedResults:
+    checked: DataFrame  # every gated-in result after validation (accepted flag, reason)
+    quarantine: DataFrame  # path, seq, stage, reason
+    art_tracks: DataFrame  # paths of accepted tracks with an album name
+    rows: DataFrame  # normalized rows, one per accepted path (see ingest.normalized_rows)
+
+
+def apply_results(
+    chosen: DataFrame,
+    artwork: DataFrame,
+    inventory: DataFrame,
+    art_patterns: Sequence[str] = art.DEFAULT_ART_PATTERNS,
+    index: DataFrame | None = None,
+) -> AppliedResults:
+    """Gate, convert, validate and normalize one result per path; collect their art."""
+    gated = chosen.withColumn("reason", ingest.gate_reason(F.col("playable"), F.col("duration")))
+    gate_rejects = gated.filter(F.col("reason").isNotNull()).select("path", "seq", F.lit("gate").alias("stage"), "reason")
+    built = ingest.tags_to_tracks(gated.filter(F.col("reason").isNull()))
+    checked = _fixed(ingest.validate_tracks(built))
+    valid_rejects = checked.filter(~F.col("accepted")).select("path", "seq", F.lit("validate").alias("stage"), "reason")
+    accepted = checked.filter(F.col("accepted"))
+    art_tracks = art.art_tracks(accepted)
+    images = art.track_artwork(art_tracks, artwork, inventory, art_patterns, index=index)
+    rows = _fixed(ingest.normalized_rows(accepted, images))
+    return AppliedResults(checked, gate_rejects.unionByName(valid_rejects), art_tracks, rows)
+
+
 def sync_catalog(
     catalog: Catalog,
     inventory: DataFrame,
@@ -69,29 +97,24 @@ def sync_catalog(
         plan = diff.filter(F.col("action").isin("add", "update"))
     else:
         plan = ingest.scan_plan(diff, limit)
-    chosen = planned_results(scan_results, plan)
-
-    gated = chosen.withColumn("reason", ingest.gate_reason(F.col("playable"), F.col("duration")))
-    gate_rejects = gated.filter(F.col("reason").isNotNull()).select("path", "seq", F.lit("gate").alias("stage"), "reason")
-    built = ingest.tags_to_tracks(gated.filter(F.col("reason").isNull()))
-    checked = _fixed(ingest.validate_tracks(built))
-    valid_rejects = checked.filter(~F.col("accepted")).select("path", "seq", F.lit("validate").alias("stage"), "reason")
-    accepted = checked.filter(F.col("accepted"))
-
-    art_tracks = art.art_tracks(accepted)
-    images = _fixed(art.track_artwork(art_tracks, artwork, inventory, art_patterns))
-    new_track, new_album, new_artist = ingest.normalize_tracks(accepted, images)
+    applied = apply_results(planned_results(scan_results, plan), artwork, inventory, art_patterns)
+    rows = applied.rows
 
     removed = diff.filter(F.col("action") == "remove").select("path")
-    replaced = accepted.select("path")
-    track = delete_paths(catalog.track, removed.unionByName(replaced)).unionByName(new_track)
-    upserted = Catalog(artist=upsert(catalog.artist, new_artist), album=upsert(catalog.album, new_album), track=track)
+    track = delete_paths(catalog.track, removed.unionByName(rows.select("path"))).unionByName(
+        rows.select(*ingest.TRACK_COLUMNS)
+    )
+    upserted = Catalog(
+        artist=upsert(catalog.artist, ingest.artist_rows(rows)),
+        album=upsert(catalog.album, ingest.album_rows(rows)),
+        track=track,
+    )
     pruned = prune_catalog(upserted)
     pruned = Catalog(artist=_fixed(pruned.artist), album=_fixed(pruned.album), track=_fixed(pruned.track))
 
     # Pictures of applied tracks: embedded ones at the track path, folder art paired with it.
-    pairs = _fixed(art.match_folder_art(art_tracks, inventory, art_patterns))
-    embedded = artwork.filter(F.col("kind").isin(*art.EMBEDDED_KINDS)).join(art_tracks, "path", "left_semi")
+    pairs = _fixed(art.match_folder_art(applied.art_tracks, inventory, art_patterns))
+    embedded = artwork.filter(F.col("kind").isin(*art.EMBEDDED_KINDS)).join(applied.art_tracks, "path", "left_semi")
     folder = artwork.filter(F.col("kind") == art.FOLDER_KIND).join(
         pairs.select(F.col("image_path").alias("path")).distinct(), "path", "left_semi"
     )
@@ -103,7 +126,7 @@ def sync_catalog(
     return SyncResult(
         catalog=pruned,
         diff=diff,
-        quarantine=gate_rejects.unionByName(valid_rejects),
+        quarantine=applied.quarantine,
         new_images=new_images,
         image_usage=usage,
         text_index=index,
