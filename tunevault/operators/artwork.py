@@ -158,25 +158,41 @@ def match_folder_art(tracks: DataFrame, inventory: DataFrame, patterns: Sequence
 
 
 def art_index(artwork: DataFrame) -> DataFrame:
-    """(path, kind, uri) of every artwork row of a known format: profile once, join many times."""
-    return profile_images(artwork).filter(F.col("uri").isNotNull()).select("path", "kind", "uri")
+    """(path, kind, uri) of every artwork row of a known format.
+
+    The filter uses only the format (plain byte tests), so the optimizer never moves
+    the JPEG size UDF below a join or runs it on rows about to be dropped.
+    """
+    profiled = profile_images(artwork)
+    return profiled.filter(F.col("format") != "unknown").select("path", "kind", "uri")
+
+
+def relevant_artwork(tracks: DataFrame, artwork: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Artwork rows that belong to ``tracks``: embedded at their paths, or folder art paired with them."""
+    embedded = artwork.filter(F.col("kind").isin(*EMBEDDED_KINDS)).join(tracks.select("path"), "path", "left_semi")
+    folder_paths = pairs.select(F.col("image_path").alias("path")).distinct()
+    folder = artwork.filter(F.col("kind") == FOLDER_KIND).join(folder_paths, "path", "left_semi")
+    return embedded.unionByName(folder)
 
 
 def track_artwork(
-    tracks: DataFrame,
-    artwork: DataFrame,
-    inventory: DataFrame,
-    patterns: Sequence[str] = DEFAULT_ART_PATTERNS,
-    index: DataFrame | None = None,
+    tracks: DataFrame, artwork: DataFrame, inventory: DataFrame, patterns: Sequence[str] = DEFAULT_ART_PATTERNS
 ) -> DataFrame:
     """(path, images): each track's embedded pictures and folder art as sorted store URIs.
 
-    ``index`` is a precomputed :func:`art_index` of ``artwork``.
+    Only the pictures that belong to ``tracks`` are read and profiled, each once; the
+    result is then spread to its tracks by joining small (path, uri) rows.
     """
-    profiled = art_index(artwork) if index is None else index
-    embedded = profiled.filter(F.col("kind").isin(*EMBEDDED_KINDS)).join(tracks.select("path"), "path").select("path", "uri")
     pairs = match_folder_art(tracks, inventory, patterns)
-    folder_art = profiled.filter(F.col("kind") == FOLDER_KIND).select(F.col("path").alias("image_path"), "uri")
-    from_folder = pairs.join(folder_art, "image_path").select("path", "uri")
-    every = embedded.unionByName(from_folder)
-    return every.groupBy("path").agg(F.array_sort(F.collect_set("uri")).alias("images"))
+    owners = tracks.select(
+        F.col("path").alias("art_path"), F.col("path").alias("track_path"), F.lit(True).alias("embedded")
+    ).unionByName(
+        pairs.select(F.col("image_path").alias("art_path"), F.col("path").alias("track_path"), F.lit(False).alias("embedded"))
+    )
+    wanted = owners.select(F.col("art_path").alias("path")).distinct()
+    pictures = artwork.filter(F.col("kind").isin(*EMBEDDED_KINDS, FOLDER_KIND)).join(wanted, "path", "left_semi")
+    profiled = art_index(pictures).withColumn("embedded", F.col("kind").isin(*EMBEDDED_KINDS))
+    placed = profiled.join(
+        owners, (profiled["path"] == owners["art_path"]) & (profiled["embedded"] == owners["embedded"])
+    )
+    return placed.groupBy(F.col("track_path").alias("path")).agg(F.array_sort(F.collect_set("uri")).alias("images"))

@@ -63,7 +63,6 @@ def apply_results(
     artwork: DataFrame,
     inventory: DataFrame,
     art_patterns: Sequence[str] = art.DEFAULT_ART_PATTERNS,
-    index: DataFrame | None = None,
 ) -> AppliedResults:
     """Gate, convert, validate and normalize one result per path; collect their art."""
     gated = chosen.withColumn("reason", ingest.gate_reason(F.col("playable"), F.col("duration")))
@@ -73,7 +72,7 @@ def apply_results(
     valid_rejects = checked.filter(~F.col("accepted")).select("path", "seq", F.lit("validate").alias("stage"), "reason")
     accepted = checked.filter(F.col("accepted"))
     art_tracks = art.art_tracks(accepted)
-    images = art.track_artwork(art_tracks, artwork, inventory, art_patterns, index=index)
+    images = art.track_artwork(art_tracks, artwork, inventory, art_patterns)
     rows = _fixed(ingest.normalized_rows(accepted, images))
     return AppliedResults(checked, gate_rejects.unionByName(valid_rejects), art_tracks, rows)
 
@@ -113,12 +112,9 @@ def sync_catalog(
     pruned = Catalog(artist=_fixed(pruned.artist), album=_fixed(pruned.album), track=_fixed(pruned.track))
 
     # Pictures of applied tracks: embedded ones at the track path, folder art paired with it.
-    pairs = _fixed(art.match_folder_art(applied.art_tracks, inventory, art_patterns))
-    embedded = artwork.filter(F.col("kind").isin(*art.EMBEDDED_KINDS)).join(applied.art_tracks, "path", "left_semi")
-    folder = artwork.filter(F.col("kind") == art.FOLDER_KIND).join(
-        pairs.select(F.col("image_path").alias("path")).distinct(), "path", "left_semi"
-    )
-    new_images = art.store_images(embedded.unionByName(folder), existing=image_store, keep_content=True)
+    pairs = art.match_folder_art(applied.art_tracks, inventory, art_patterns)
+    pictures = art.relevant_artwork(applied.art_tracks, artwork, pairs)
+    new_images = art.store_images(pictures, existing=image_store, keep_content=True)
     store = new_images if image_store is None else image_store.unionByName(new_images.select(*image_store.columns))
     usage = art.prune_images(store.drop("content"), pruned.album, pruned.track)
 
