@@ -294,6 +294,15 @@ def build_text_index(catalog: Catalog, track: DataFrame | None = None) -> DataFr
     )
 
 
+def token_occurrences(catalog: Catalog) -> DataFrame:
+    """(token, field, uri) for every token occurrence, without positions or de-duplication."""
+    base = search_base(catalog, schemas.SEARCH_FIELDS)
+    cols = search_columns(schemas.SEARCH_FIELDS)
+    entries = F.array(*[F.struct(F.lit(f).alias("field"), tokens(c).alias("toks")) for f, c in cols.items()])
+    per_field = base.select("uri", F.explode(entries).alias("__e")).select("uri", "__e.field", "__e.toks")
+    return per_field.select(F.explode("toks").alias("token"), "field", "uri")
+
+
 def changed_tracks(old: Catalog, new: Catalog) -> DataFrame:
     """URIs whose fifteen search fields differ between two catalogs, or exist in only one."""
     old_v = search_view_struct(old).withColumnRenamed("__rec", "__old")
@@ -316,9 +325,10 @@ def refresh_text_index(old: Catalog, old_index: DataFrame, new: Catalog) -> Data
     :func:`build_text_index` of ``new``.
     """
     changed = changed_tracks(old, new)
-    kept = old_index.join(changed, "uri", "left_anti")
+    columns = ["token", "field", "uri", "positions"]
+    kept = old_index.join(changed, "uri", "left_anti").select(*columns)
     fresh = build_text_index(new, new.track.join(changed, "uri", "left_semi"))
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh.select(*columns))
 
 
 # ---------------------------------------------------------------- batch search
@@ -379,8 +389,14 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     # Full-text terms: every distinct token of the value must be found.
     text_terms = unique.filter(~F.col("exact")).withColumn("__toks", F.array_distinct(tokens(F.col("value"))))
     term_tokens = text_terms.select(*term_key, F.size("__toks").alias("__need"), F.explode("__toks").alias("token"))
-    postings = build_text_index(catalog) if index is None else index
-    by_field = term_tokens.filter(F.col("field") != "any").join(postings.select("token", "field", "uri"), ["token", "field"])
+    if index is None:
+        # Without a stored index, tokenise once and keep only occurrences of query tokens:
+        # positions are not needed, and the semi-join drops every other token early.
+        wanted = term_tokens.select("token").distinct()
+        postings = token_occurrences(catalog).join(wanted, "token", "left_semi").distinct()
+    else:
+        postings = index.select("token", "field", "uri")
+    by_field = term_tokens.filter(F.col("field") != "any").join(postings, ["token", "field"])
     by_any = term_tokens.filter(F.col("field") == "any").join(postings.select("token", "uri").distinct(), ["token"])
     token_hits = by_field.unionByName(by_any)
     text_hits = (
