@@ -8,7 +8,6 @@ letters, ASCII digits and any character at code point 128 or above.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,13 +42,6 @@ def py_tokens(text: str | None) -> list[str]:
     return _PY_TOKEN.findall(py_ascii_lower(text))
 
 
-def contains_all(token_array: Column, wanted: list[str]) -> Column:
-    """True when every wanted token is in the array; no wanted tokens matches nothing."""
-    if not wanted:
-        return F.lit(False)
-    return reduce(lambda a, b: a & b, [F.array_contains(token_array, t) for t in dict.fromkeys(wanted)])
-
-
 def like_prefix(col: Column, prefix: str) -> Column:
     """``col LIKE prefix || '%'`` with ASCII case ignored; ``%`` and ``_`` stay wildcards.
 

@@ -113,6 +113,12 @@ def prune_images(store: DataFrame, album: DataFrame, track: DataFrame) -> DataFr
     return joined.select(*store.columns, F.coalesce(F.col("__hit"), F.lit(False)).alias("used"))
 
 
+def prune_image_store(store: DataFrame, album: DataFrame, track: DataFrame) -> DataFrame:
+    """The store without pictures no surviving album uses: write it as the next version."""
+    usage = prune_images(store.select("uri"), album, track).filter("used").select("uri")
+    return store.join(usage, "uri", "left_semi")
+
+
 # ---------------------------------------------------------------- folder art
 
 

@@ -12,6 +12,7 @@ from tunevault.catalog import Catalog
 from tunevault.functions.dates import format_padded, padded_date
 from tunevault.functions.ordering import with_position
 from tunevault.functions.uris import directory_uri
+from tunevault.operators.search import exact_predicate, needed_fields
 from tunevault.operators.views import search_base, search_columns
 
 FIELD_ALIASES = {"track": "track_name"}
@@ -20,17 +21,19 @@ FIELD_ALIASES = {"track": "track_name"}
 def distinct_values(catalog: Catalog, field: str, terms: Iterable[tuple[str, str]] = ()) -> DataFrame:
     """Distinct non-null values of ``field`` among tracks meeting every exact term.
 
-    Invalid tracks are included. ``track`` names ``track_name``; ``any`` in a term
-    means any of the fifteen fields; an unknown field raises.
+    Invalid tracks are included. ``track`` names ``track_name`` for the output field
+    only; ``any`` in a term means any of the fifteen fields; an unknown field raises.
     """
-    from tunevault.operators.search import exact_predicate, needed_fields
-
     field = FIELD_ALIASES.get(field, field)
     if field not in schemas.SEARCH_FIELDS:
         raise ValueError(f"unknown search field {field!r}")
-    terms = [(FIELD_ALIASES.get(f, f), v) for f, v in terms]
-    base = search_base(catalog, needed_fields([field], terms))
-    cols = search_columns(schemas.SEARCH_FIELDS if any(f == "any" for f, _ in terms) else needed_fields([field], terms))
+    terms = list(terms)
+    for f, _ in terms:
+        if f != "any" and f not in schemas.SEARCH_FIELDS:
+            raise ValueError(f"unknown search field {f!r}")
+    needed = needed_fields([field], terms)
+    base = search_base(catalog, needed)
+    cols = search_columns(needed)
     predicate = F.lit(True)
     for f, v in terms:
         predicate = predicate & exact_predicate(f, v, cols)

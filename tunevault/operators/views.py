@@ -19,9 +19,7 @@ from tunevault import schemas
 from tunevault.catalog import Catalog
 from tunevault.functions.dates import valid_or_null
 
-ROLES = ("artist", "composer", "performer")
 ROLE_COLUMN = {"artist": "artists", "composer": "composers", "performer": "performers"}
-ALL_PARTS = ("album", "artist", "composer", "performer", "albumartist")
 
 
 def _artist_side(artist: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame:
