@@ -48,10 +48,12 @@ def exact_predicate(field: str, value: str, cols: Mapping[str, Column] | None =
     cols = cols if cols is not None else search_columns(schemas.SEARCH_FIELDS)
     number = int(value) if _INTEGER_TEXT.fullmatch(value or "") else None
 
+    # Plain comparisons (null where the field is null) stay pushable to the Parquet scan;
+    # these predicates are only ever used un-negated, where null filters like false.
     def one(f: str) -> Column:
         if f in schemas.INTEGER_FIELDS:
-            return F.lit(False) if number is None else F.coalesce(cols[f] == F.lit(number), F.lit(False))
-        return F.coalesce(cols[f] == F.lit(value), F.lit(False))
+            return F.lit(False) if number is None else cols[f] == F.lit(number)
+        return cols[f] == F.lit(value)
 
     if field == "any":
         out = F.lit(False)
