@@ -177,3 +177,13 @@ def test_plan_orders_by_path_components(spark):
         "path string, action string, mtime_ms long, last_modified long",
     )
     assert [r["path"] for r in ingest.scan_plan(diff).orderBy("rank").collect()] == ["a/a b", "a/b", "a b/c"]
+
+
+def test_quarantine_report_lists_gate_and_validation_rejects(spark, data_dir):
+    from tunevault import jobs
+
+    rows = jobs.quarantine_report(spark, f"{data_dir}/sf0.01").collect()
+    assert rows
+    assert {r["stage"] for r in rows} <= {"gate", "validate"}
+    assert all(r["reason"] for r in rows)
+    assert len({r["path"] for r in rows}) == len(rows)

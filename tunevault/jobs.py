@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tunevault.catalog import load_catalog, read_table
 from tunevault.operators import artwork as art
 from tunevault.operators import browse, facets, ingest, lookup, search, upkeep, views
+from tunevault.plans.sync import apply_results, planned_results, write_sync
 from tunevault.plans.sync import sync_catalog as run_sync
-from tunevault.plans.sync import write_sync
 from tunevault.session import fresh_dir
 from tunevault.sources import tables
 
@@ -223,6 +223,12 @@ def batch_search(spark: SparkSession, root: str) -> DataFrame:
     return result.results
 
 
+def batch_search_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of the search batch that name an unknown field: (request_id, field, reason)."""
+    result = search.batch_search(load_catalog(spark, root), read_table(spark, root, "search_terms"))
+    return result.errors
+
+
 def build_text_index(spark: SparkSession, root: str) -> DataFrame:
     return search.build_text_index(load_catalog(spark, root))
 
@@ -368,6 +374,13 @@ def track_artwork(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- whole runs and storage
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files the next rescan would reject: (path, seq, stage, reason), stage 'gate' or 'validate'."""
+    catalog, inventory, scan_results, artwork = _inputs(spark, root)
+    plan = ingest.scan_diff(inventory, catalog).filter(F.col("action").isin("add", "update"))
+    return apply_results(planned_results(scan_results, plan), artwork, inventory).quarantine
+
+
 def _sync(spark: SparkSession, root: str, label: str, **options) -> DataFrame:
     catalog, inventory, scan_results, artwork = _inputs(spark, root)
     result = run_sync(catalog, inventory, scan_results, artwork, **options)
