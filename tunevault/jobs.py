@@ -20,7 +20,7 @@ from tunevault.session import fresh_dir
 from tunevault.sources import tables
 
 # The moment the recency listings are measured from: 2027-01-01 00:00 UTC, epoch seconds.
-REFERENCE_NOW = 1798761600
+LISTING_NOW = 1798761600
 LAST_WEEK_SECONDS = 604800
 LAST_MONTH_SECONDS = 2592000
 MEDIA_ROOT = "/music"
@@ -109,16 +109,16 @@ def filter_date_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_max_age(spark: SparkSession, root: str) -> DataFrame:
-    tracks = browse.filtered_tracks(load_catalog(spark, root), {"max-age": 15552000}, now=REFERENCE_NOW)
+    tracks = browse.filtered_tracks(load_catalog(spark, root), {"max-age": 15552000}, now=LISTING_NOW)
     return tracks.select("uri", "last_modified")
 
 
 def updated_last_week(spark: SparkSession, root: str) -> DataFrame:
-    return browse.updated_within(load_catalog(spark, root), LAST_WEEK_SECONDS, REFERENCE_NOW)
+    return browse.updated_within(load_catalog(spark, root), LAST_WEEK_SECONDS, LISTING_NOW)
 
 
 def updated_last_month(spark: SparkSession, root: str) -> DataFrame:
-    return browse.updated_within(load_catalog(spark, root), LAST_MONTH_SECONDS, REFERENCE_NOW)
+    return browse.updated_within(load_catalog(spark, root), LAST_MONTH_SECONDS, LISTING_NOW)
 
 
 def date_facets(spark: SparkSession, root: str) -> DataFrame:
