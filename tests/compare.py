@@ -9,12 +9,12 @@ TABLES = ("artist", "album", "track", "inventory", "scan_results", "artwork", "s
 
 
 def normalize(value):
+    if hasattr(value, "asDict"):
+        return normalize(value.asDict(recursive=False))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return normalize(tuple(value))
     if isinstance(value, decimal.Decimal):
         return float(value)
     if isinstance(value, (bytes, bytearray, memoryview)):
@@ -25,7 +25,7 @@ def normalize(value):
 
 
 def rows_of_spark(df):
-    return sorted((normalize(tuple(r)) for r in df.collect()), key=repr)
+    return sorted((normalize(tuple(r[c] for c in df.columns)) for r in df.collect()), key=repr)
 
 
 def rows_of_duckdb(root, sql):
