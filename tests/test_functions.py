@@ -128,3 +128,26 @@ def test_group_positions_equal_a_brute_force_sort(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
         expected.update({r[1]: i + 1 for i, r in enumerate(members)})
     assert {r["uri"]: r["pos"] for r in ranked.collect()} == expected
+
+
+def test_token_postings_equal_a_brute_force_grouping(spark):
+    from tunevault.operators.search import with_token_postings
+
+    # Made-up texts: repeats, a single token, non-ASCII tokens and a long text.
+    texts = [
+        "b a b a c a",
+        "x",
+        "Night night NIGHT river",
+        "æøå zz æøå 9 9",
+        " ".join(f"w{i % 37}" for i in range(3000)),
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {
+        r["id"]: {p["token"]: list(p["positions"]) for p in r["p"]}
+        for r in with_token_postings(df.select("id", tokens(F.col("t")).alias("toks")), "toks", "p").collect()
+    }
+    for i, text in enumerate(texts):
+        expected = {}
+        for pos, tok in enumerate(py_tokens(text)):
+            expected.setdefault(tok, []).append(pos)
+        assert got[i] == expected

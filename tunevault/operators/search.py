@@ -227,9 +227,13 @@ def fulltext_near(catalog: Catalog, field: str, first: str, second: str, distanc
         for f in fields:
             toks = tokens(cols[f])
             pa, pb = _positions(toks, a[0]), _positions(toks, b[0])
+            # Every position within reach of an occurrence of the first term; the second
+            # term must occur at one of them. No lambda refers to the token array, so
+            # the field is tokenised once per row.
+            reach = F.flatten(F.transform(pa, lambda p: F.sequence(p - (distance + 1), p + (distance + 1))))
             folded = ascii_lower(cols[f].cast("string"))
             guard = F.coalesce(folded.contains(a[0]) & folded.contains(b[0]), F.lit(False))
-            out = out | (guard & F.exists(pa, lambda p: F.exists(pb, lambda q: F.abs(p - q) <= distance + 1)))
+            out = out | (guard & F.coalesce(F.arrays_overlap(reach, pb), F.lit(False)))
         return out
 
     return _matching(catalog, [field], build)
@@ -283,26 +287,74 @@ def search_page(
 # ---------------------------------------------------------------- postings index
 
 
-def build_text_index(catalog: Catalog, track: DataFrame | None = None) -> DataFrame:
-    """Postings (token, field, uri, positions) for every track row, invalid ones included."""
+def with_token_postings(df: DataFrame, toks: str, out: str) -> DataFrame:
+    """Add ``out``, array<struct<token, positions>> of the non-empty token array ``toks``:
+    each distinct token once, with its ascending positions.
+
+    Worked out inside the row: (token, position) pairs are sorted, a run of one token
+    starts where the token differs from its predecessor, and a run's positions are a
+    slice of the sorted pairs, so the cost is O(n log n) and long texts are indexed
+    whole. The sorted pairs and run starts are real columns: a lambda that indexed an
+    array expression would re-evaluate the expression for every element.
+    """
+    pairs, starts = F.col("__pairs"), F.col("__starts")
+    n = F.size(pairs)
+    staged = df.withColumn(
+        "__pairs", F.sort_array(F.transform(toks, lambda t, i: F.struct(t.alias("token"), i.alias("pos"))))
+    ).withColumn(
+        "__starts",
+        F.filter(
+            F.sequence(F.lit(0), n - 1),
+            lambda i: (i == 0) | (pairs[i]["token"] != pairs[F.greatest(i - 1, F.lit(0))]["token"]),
+        ),
+    )
+    runs = F.arrays_zip(starts.alias("s"), F.concat(F.slice(starts, 2, n), F.array(n)).alias("e"))
+    postings = F.transform(
+        runs,
+        lambda r: F.struct(
+            pairs[r["s"]]["token"].alias("token"),
+            F.transform(F.slice(pairs, r["s"] + 1, r["e"] - r["s"]), lambda p: p["pos"]).alias("positions"),
+        ),
+    )
+    return staged.withColumn(out, postings).drop("__pairs", "__starts")
+
+
+def _field_tokens(catalog: Catalog, track: DataFrame | None = None) -> DataFrame:
+    """(uri, field, toks): one row per track and search field with at least one token."""
     base = search_base(catalog, schemas.SEARCH_FIELDS, track)
     cols = search_columns(schemas.SEARCH_FIELDS)
     entries = F.array(*[F.struct(F.lit(f).alias("field"), tokens(c).alias("toks")) for f, c in cols.items()])
     per_field = base.select("uri", F.explode(entries).alias("__e")).select("uri", "__e.field", "__e.toks")
-    occurrences = per_field.select("uri", "field", F.posexplode("toks").alias("__pos", "token"))
-    # The grouping key holds the uri, so the hot tokens ('local', 'track') spread evenly.
-    return occurrences.groupBy("token", "field", "uri").agg(
-        F.array_sort(F.collect_list(F.col("__pos").cast("int"))).alias("positions")
-    )
+    return per_field.filter(F.size("toks") > 0)
+
+
+def build_text_index(catalog: Catalog, track: DataFrame | None = None) -> DataFrame:
+    """Postings (token, field, uri, positions) for every track row, invalid ones included.
+
+    A posting's key holds the uri, and one track row carries all of its tokens, so the
+    postings are grouped within each row: the build is a single map-only pass with no
+    shuffle, however hot a token ('local', 'track') is.
+    """
+    per_field = with_token_postings(_field_tokens(catalog, track), "toks", "__postings")
+    # Postings of a non-empty token array are never empty, so explode_outer gives the same
+    # rows as explode; it keeps the optimizer from copying the postings expression into
+    # an inferred non-empty filter below, where it would be evaluated per element.
+    entries = per_field.select("uri", "field", F.explode_outer("__postings").alias("__p"))
+    return entries.select("__p.token", "field", "uri", "__p.positions")
 
 
 def token_occurrences(catalog: Catalog) -> DataFrame:
-    """(token, field, uri) for every token occurrence, without positions or de-duplication."""
+    """(token, field, uri), each once: the postings without positions, also map-only."""
+    per_field = _field_tokens(catalog)
+    return per_field.select(F.explode(F.array_distinct("toks")).alias("token"), "field", "uri")
+
+
+def track_tokens(catalog: Catalog) -> DataFrame:
+    """(token, uri), each once: the distinct tokens of a track across all search fields."""
     base = search_base(catalog, schemas.SEARCH_FIELDS)
     cols = search_columns(schemas.SEARCH_FIELDS)
-    entries = F.array(*[F.struct(F.lit(f).alias("field"), tokens(c).alias("toks")) for f, c in cols.items()])
-    per_field = base.select("uri", F.explode(entries).alias("__e")).select("uri", "__e.field", "__e.toks")
-    return per_field.select(F.explode("toks").alias("token"), "field", "uri")
+    every = F.array_distinct(F.flatten(F.array(*[tokens(c) for c in cols.values()])))
+    return base.select(F.explode(every).alias("token"), "uri")
 
 
 def changed_tracks(old: Catalog, new: Catalog) -> DataFrame:
@@ -394,16 +446,21 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     if index is None:
         # Without a stored index, tokenise once and keep only occurrences of query tokens:
         # positions are not needed, and the semi-join drops every other token early.
+        # Both tables are built within each track row, so neither needs a shuffle.
         wanted = term_tokens.select("token").distinct()
-        postings = token_occurrences(catalog).join(wanted, "token", "left_semi").distinct()
+        postings = token_occurrences(catalog).join(wanted, "token", "left_semi")
+        anywhere = track_tokens(catalog).join(wanted, "token", "left_semi")
     else:
         postings = index.select("token", "field", "uri")
+        anywhere = postings.select("token", "uri").distinct()
     by_field = term_tokens.filter(F.col("field") != "any").join(postings, ["token", "field"])
-    by_any = term_tokens.filter(F.col("field") == "any").join(postings.select("token", "uri").distinct(), ["token"])
+    by_any = term_tokens.filter(F.col("field") == "any").join(anywhere, ["token"])
     token_hits = by_field.unionByName(by_any)
+    # A term's tokens are distinct and each (token, field, uri) occurs once, so a plain
+    # count of hits equals the number of distinct tokens found.
     text_hits = (
         token_hits.groupBy(*term_key, "uri", "__need")
-        .agg(F.count_distinct("token").alias("__found"))
+        .agg(F.count(F.lit(1)).alias("__found"))
         .filter(F.col("__found") == F.col("__need"))
         .select(*term_key, "uri")
     )
