@@ -185,6 +185,35 @@ def test_batch_search_equals_single_searches(spark, five):
     assert [r["request_id"] for r in result.errors.collect()] == [4]
 
 
+def test_batch_search_shares_terms_and_starts_from_the_rarest(spark, five):
+    # Made-up requests: one term shared by three requests, several terms where one
+    # matches nothing, and three terms of different sizes; answers are cut to two.
+    terms = {
+        10: [("any", "local", False)],
+        11: [("any", "local", False)],
+        12: [("any", "local", False)],
+        13: [("any", "local", False), ("any", "nomatch", False)],
+        14: [("any", "local", False), ("track_name", "track", False), ("track", "track #3", True)],
+        15: [("any", "local", False), ("track_name", "track", False)],
+    }
+    rows = [(rid, f, v, e) for rid, ts in terms.items() for f, v, e in ts]
+    requests = spark.createDataFrame(rows, schemas.SEARCH_TERMS)
+    got = {}
+    for r in search.batch_search(five, requests, limit=2).results.collect():
+        got.setdefault(r["request_id"], []).append((r["pos"], r["uri"]))
+
+    def single(field, value, exact):
+        found = search.search_exact(five, [(field, value)]) if exact else search.fulltext(five, [(field, value)])
+        return set(uris(found))
+
+    for rid, ts in terms.items():
+        expected = sorted(set.intersection(*[single(*t) for t in ts]))[:2]
+        answer = sorted(got.get(rid, []))
+        assert [u for _, u in answer] == expected
+        assert [pos for pos, _ in answer] == list(range(1, len(expected) + 1))
+    assert 13 not in got and len(got[10]) == 2
+
+
 def test_refresh_equals_rebuild(spark, five):
     before = search.build_text_index(five)
     renamed = five.artist.withColumn("name", F.when(F.col("uri") == art(0), "renamed").otherwise(F.col("name")))

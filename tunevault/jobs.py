@@ -225,8 +225,7 @@ def batch_search(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_search_errors(spark: SparkSession, root: str) -> DataFrame:
     """Requests of the search batch that name an unknown field: (request_id, field, reason)."""
-    result = search.batch_search(load_catalog(spark, root), read_table(spark, root, "search_terms"))
-    return result.errors
+    return search.request_errors(read_table(spark, root, "search_terms"))
 
 
 def build_text_index(spark: SparkSession, root: str) -> DataFrame:

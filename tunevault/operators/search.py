@@ -22,6 +22,7 @@ from tunevault.catalog import Catalog
 from tunevault.functions.text import ascii_lower, py_ascii_lower, py_tokens, tokens
 from tunevault.operators.facets_filter import FacetFrame, FacetValue
 from tunevault.operators.views import search_base, search_columns
+from tunevault.session import shared_dir
 
 FIELD_ALIASES = {"track": "track_name"}
 _INTEGER_TEXT = re.compile(r"[+-]?[0-9]+")
@@ -419,6 +420,25 @@ def _integer_key(value: Column) -> Column:
     return F.when(value.rlike("^[+-]?[0-9]+$"), value.try_cast("bigint").cast("string"))
 
 
+def _request_terms(requests: DataFrame) -> DataFrame:
+    """Distinct (request_id, field, value, exact) with field aliases resolved."""
+    field = F.col("field")
+    for alias, target in FIELD_ALIASES.items():
+        field = F.when(F.col("field") == alias, F.lit(target)).otherwise(field)
+    return requests.select("request_id", field.alias("field"), "value", "exact").distinct()
+
+
+def request_errors(requests: DataFrame) -> DataFrame:
+    """(request_id, field, reason) for each unknown field a search request names.
+
+    Such a request is reported instead of answered. Needs only the requests, so the
+    report never runs the matching.
+    """
+    fields_ok = F.col("field").isin(*schemas.SEARCH_FIELDS, "any")
+    bad = _request_terms(requests).filter(~fields_ok)
+    return bad.select("request_id", "field", F.lit("unknown field").alias("reason")).distinct()
+
+
 def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index: DataFrame | None = None) -> BatchSearchResult:
     """Answer a batch of searches given as rows (request_id, field, value, exact).
 
@@ -428,15 +448,9 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     first ``limit`` kept. Requests naming an unknown field are reported, not answered.
     """
     term_key = ["field", "value", "exact"]
-    fields_ok = F.col("field").isin(*schemas.SEARCH_FIELDS, "any")
-    field = F.col("field")
-    for alias, target in FIELD_ALIASES.items():
-        field = F.when(F.col("field") == alias, F.lit(target)).otherwise(field)
-    terms = requests.select("request_id", field.alias("field"), "value", "exact").distinct()
-
-    bad = terms.filter(~fields_ok)
-    errors = bad.select("request_id", "field", F.lit("unknown field").alias("reason")).distinct()
-    good = terms.join(bad.select("request_id").distinct(), "request_id", "left_anti")
+    terms = _request_terms(requests)
+    errors = request_errors(requests)
+    good = terms.join(errors.select("request_id").distinct(), "request_id", "left_anti")
     sizes = good.groupBy("request_id").agg(F.count(F.lit(1)).alias("__terms"))
     unique = good.select(*term_key).distinct()
 
@@ -488,17 +502,44 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     hits = text_hits.unionByName(exact_field_hits).unionByName(exact_any_hits).distinct()
 
     valid = search_base(catalog, []).filter("__valid").select("uri")
-    hits = hits.join(valid, "uri", "left_semi")
-
-    per_request = (
-        good.join(hits, term_key)
-        .groupBy("request_id", "uri")
+    # Every answer below reads the matches; they are written once to the shared folder
+    # instead of re-running the tokenising and joins behind them for each reader.
+    shared_dir(catalog.track.sparkSession)
+    hits = hits.join(valid, "uri", "left_semi").checkpoint(eager=True)
+
+    with_size = good.join(sizes, "request_id")
+
+    # A one-term request is answered by its term's first `limit` matches. Each distinct
+    # term is ranked once and shared by every request naming it, so a popular term
+    # costs `limit` rows per request, not all of its matches.
+    single = with_size.filter(F.col("__terms") == 1).select("request_id", *term_key)
+    by_term = Window.partitionBy(*term_key).orderBy("uri")
+    first = hits.withColumn("pos", F.row_number().over(by_term)).filter(F.col("pos") <= limit)
+    single_results = single.join(first, term_key).select("request_id", "pos", "uri")
+
+    # A request with several terms starts from its rarest term's matches and keeps those
+    # every other term also matches, so its work is bounded by its smallest match set.
+    term_sizes = hits.groupBy(*term_key).agg(F.count(F.lit(1)).alias("__hits"))
+    multi = (
+        with_size.filter(F.col("__terms") > 1)
+        .join(term_sizes, term_key, "left")
+        .withColumn("__hits", F.coalesce(F.col("__hits"), F.lit(0)))
+    )
+    rarest_first = Window.partitionBy("request_id").orderBy("__hits", *term_key)
+    ordered = multi.withColumn("__rank", F.row_number().over(rarest_first))
+    driving = ordered.filter(F.col("__rank") == 1).select("request_id", "__terms", *term_key)
+    others = ordered.filter(F.col("__rank") > 1).select("request_id", *term_key)
+    candidates = driving.join(hits, term_key).select("request_id", "uri", "__terms")
+    confirmed = (
+        candidates.join(others, "request_id")
+        .join(hits, [*term_key, "uri"], "left_semi")
+        .groupBy("request_id", "uri", "__terms")
         .agg(F.count(F.lit(1)).alias("__met"))
-        .join(sizes, "request_id")
-        .filter(F.col("__met") == F.col("__terms"))
+        .filter(F.col("__met") == F.col("__terms") - 1)
     )
     # row_number() <= limit per request lets Spark cut each partition to `limit` rows
     # per request before the shuffle, so a hot request never lands whole on one task.
-    ranked = per_request.withColumn("pos", F.row_number().over(Window.partitionBy("request_id").orderBy("uri")))
-    results = ranked.filter(F.col("pos") <= limit).select("request_id", "pos", "uri")
+    ranked = confirmed.withColumn("pos", F.row_number().over(Window.partitionBy("request_id").orderBy("uri")))
+    multi_results = ranked.filter(F.col("pos") <= limit).select("request_id", "pos", "uri")
+    results = single_results.unionByName(multi_results)
     return BatchSearchResult(results=results, errors=errors)
