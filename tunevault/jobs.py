@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunevault.catalog import load_catalog, read_table
 from tunevault.operators import artwork as art
 from tunevault.operators import browse, facets, ingest, lookup, search, upkeep, views
-from tunevault.plans.sync import apply_results, planned_results, write_sync
+from tunevault.plans.sync import planned_results, quarantine, write_sync
 from tunevault.plans.sync import sync_catalog as run_sync
 from tunevault.session import fresh_dir
 from tunevault.sources import tables
@@ -375,9 +375,9 @@ def track_artwork(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Files the next rescan would reject: (path, seq, stage, reason), stage 'gate' or 'validate'."""
-    catalog, inventory, scan_results, artwork = _inputs(spark, root)
+    catalog, inventory, scan_results, _ = _inputs(spark, root)
     plan = ingest.scan_diff(inventory, catalog).filter(F.col("action").isin("add", "update"))
-    return apply_results(planned_results(scan_results, plan), artwork, inventory).quarantine
+    return quarantine(planned_results(scan_results, plan))
 
 
 def _sync(spark: SparkSession, root: str, label: str, **options) -> DataFrame:

@@ -58,6 +58,32 @@ class AppliedResults:
     rows: DataFrame  # normalized rows, one per accepted path (see ingest.normalized_rows)
 
 
+def gate_and_validate(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gate the chosen results and validate the tracks built from the rest.
+
+    Returns the gate's rejects (path, seq, stage, reason) and every validated track
+    with its ``accepted`` flag and ``reason``.
+    """
+    gated = chosen.withColumn("reason", ingest.gate_reason(F.col("playable"), F.col("duration")))
+    gate_rejects = gated.filter(F.col("reason").isNotNull()).select("path", "seq", F.lit("gate").alias("stage"), "reason")
+    built = ingest.tags_to_tracks(gated.filter(F.col("reason").isNull()))
+    return gate_rejects, ingest.validate_tracks(built)
+
+
+def _quarantined(gate_rejects: DataFrame, checked: DataFrame) -> DataFrame:
+    valid_rejects = checked.filter(~F.col("accepted")).select("path", "seq", F.lit("validate").alias("stage"), "reason")
+    return gate_rejects.unionByName(valid_rejects)
+
+
+def quarantine(chosen: DataFrame) -> DataFrame:
+    """Results a rescan would reject, with the stage (gate or validate) and the reason.
+
+    Runs only the gate and validation; no artwork is read and nothing is normalized.
+    """
+    gate_rejects, checked = gate_and_validate(chosen)
+    return _quarantined(gate_rejects, checked)
+
+
 def apply_results(
     chosen: DataFrame,
     artwork: DataFrame,
@@ -65,16 +91,13 @@ def apply_results(
     art_patterns: Sequence[str] = art.DEFAULT_ART_PATTERNS,
 ) -> AppliedResults:
     """Gate, convert, validate and normalize one result per path; collect their art."""
-    gated = chosen.withColumn("reason", ingest.gate_reason(F.col("playable"), F.col("duration")))
-    gate_rejects = gated.filter(F.col("reason").isNotNull()).select("path", "seq", F.lit("gate").alias("stage"), "reason")
-    built = ingest.tags_to_tracks(gated.filter(F.col("reason").isNull()))
-    checked = _fixed(ingest.validate_tracks(built))
-    valid_rejects = checked.filter(~F.col("accepted")).select("path", "seq", F.lit("validate").alias("stage"), "reason")
+    gate_rejects, validated = gate_and_validate(chosen)
+    checked = _fixed(validated)
     accepted = checked.filter(F.col("accepted"))
     art_tracks = art.art_tracks(accepted)
     images = art.track_artwork(art_tracks, artwork, inventory, art_patterns)
     rows = _fixed(ingest.normalized_rows(accepted, images))
-    return AppliedResults(checked, gate_rejects.unionByName(valid_rejects), art_tracks, rows)
+    return AppliedResults(checked, _quarantined(gate_rejects, checked), art_tracks, rows)
 
 
 def sync_catalog(
