@@ -296,8 +296,9 @@ def assign_entity_ids(spark: SparkSession, root: str) -> DataFrame:
 def _normalized(spark: SparkSession, root: str):
     built = _built(spark, root)
     accepted = ingest.validate_tracks(built).filter("accepted")
+    # Pictures are profiled only for accepted tracks: rejected ones never reach an album.
     images = art.track_artwork(
-        art.art_tracks(built), read_table(spark, root, "artwork"), read_table(spark, root, "inventory")
+        art.art_tracks(accepted), read_table(spark, root, "artwork"), read_table(spark, root, "inventory")
     )
     return ingest.normalize_tracks(accepted, images)
 
