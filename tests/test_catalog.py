@@ -214,6 +214,15 @@ def test_batch_search_shares_terms_and_starts_from_the_rarest(spark, five):
     assert 13 not in got and len(got[10]) == 2
 
 
+def test_deep_pages_equal_small_pages(spark, five):
+    rows = lambda df: [(r["pos"], r["uri"]) for r in df.orderBy("pos").collect()]
+    for offset, limit in [(0, 2), (1, 2), (3, 5), (5, 1)]:
+        merged = search.search_page(five, [], limit=limit, offset=offset)
+        spread = search.search_page(five, [], limit=limit, offset=offset, single_task_rows=0)
+        assert rows(merged) == rows(spread)
+        assert [p for p, _ in rows(merged)] == list(range(offset + 1, min(offset + limit, 5) + 1))
+
+
 def test_refresh_equals_rebuild(spark, five):
     before = search.build_text_index(five)
     renamed = five.artist.withColumn("name", F.when(F.col("uri") == art(0), "renamed").otherwise(F.col("name")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tunevault import schemas
 from tunevault.catalog import Catalog
+from tunevault.functions.ordering import with_position
 from tunevault.functions.text import ascii_lower, py_ascii_lower, py_tokens, tokens
 from tunevault.operators.facets_filter import FacetFrame, FacetValue
 from tunevault.operators.views import search_base, search_columns
@@ -265,12 +266,19 @@ def search_scoped(
 
 
 def search_page(
-    catalog: Catalog, terms: Sequence[tuple[str, str]], exact: bool = False, limit: int = 100, offset: int = 0
+    catalog: Catalog,
+    terms: Sequence[tuple[str, str]],
+    exact: bool = False,
+    limit: int = 100,
+    offset: int = 0,
+    single_task_rows: int = 100_000,
 ) -> DataFrame:
     """One page of matches ordered by uri, with ``pos`` over all matches.
 
-    An empty query pages over all valid tracks. Only ``offset + limit`` rows ever
-    leave the per-partition top-k, so the page costs one scan and a small merge.
+    An empty query pages over all valid tracks. A page within the first
+    ``single_task_rows`` matches keeps only ``offset + limit`` rows from each partition's
+    top-k and ranks them in one small merge. A deeper page ranks every match with a
+    distributed sort instead, so no task ever holds more than its share.
     """
     terms = [(canonical_field(f), v) for f, v in terms]
     if not terms:
@@ -279,10 +287,13 @@ def search_page(
         matches = search_exact(catalog, terms)
     else:
         matches = fulltext(catalog, terms)
-    top = matches.orderBy("uri").limit(offset + limit)
-    # Bounded by offset + limit rows, so one ordered window is fine here.
-    ranked = top.withColumn("pos", F.row_number().over(Window.orderBy("uri")))
-    return ranked.filter(F.col("pos") > offset).select("pos", "uri", "name")
+    if offset + limit <= single_task_rows:
+        top = matches.orderBy("uri").limit(offset + limit)
+        ranked = top.withColumn("pos", F.row_number().over(Window.orderBy("uri")))
+    else:
+        ranked = with_position(matches, [F.col("uri")])
+    page = (F.col("pos") > offset) & (F.col("pos") <= offset + limit)
+    return ranked.filter(page).select("pos", "uri", "name")
 
 
 # ---------------------------------------------------------------- postings index
