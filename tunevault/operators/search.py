@@ -536,10 +536,14 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
         .join(term_sizes, term_key, "left")
         .withColumn("__hits", F.coalesce(F.col("__hits"), F.lit(0)))
     )
-    rarest_first = Window.partitionBy("request_id").orderBy("__hits", *term_key)
-    ordered = multi.withColumn("__rank", F.row_number().over(rarest_first))
-    driving = ordered.filter(F.col("__rank") == 1).select("request_id", "__terms", *term_key)
-    others = ordered.filter(F.col("__rank") > 1).select("request_id", *term_key)
+    # The rarest term by a partial min over (hits, term), so a request with very many
+    # terms is reduced map-side instead of being sorted whole in one task. A term with
+    # a null value matches nothing, so it is always the rarest and the answer is empty.
+    rarest = multi.groupBy("request_id", "__terms").agg(F.min(F.struct("__hits", *term_key)).alias("__d"))
+    driving = rarest.select("request_id", "__terms", *[F.col(f"__d.{c}").alias(c) for c in term_key])
+    others = multi.join(driving.select("request_id", *term_key), ["request_id", *term_key], "left_anti").select(
+        "request_id", *term_key
+    )
     candidates = driving.join(hits, term_key).select("request_id", "uri", "__terms")
     confirmed = (
         candidates.join(others, "request_id")
