@@ -234,3 +234,17 @@ def near_duplicates(
     by_copy = named.join(names, "component").select("copy", "class_id")
     joined = signed.select("doc_id", "copy").join(by_copy, "copy", "left")
     return joined.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "copy")
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one row per class: of the class's smallest doc_id, one row of those that repeat it.
+
+    Rows without a text, and rows without a doc_id whose class has none, all stay.
+    """
+    columns = docs.columns
+    classes = near_duplicates(docs, **options).filter("copy is not null")
+    kept = classes.filter("doc_id = class_id").groupBy("class_id").agg(F.min("copy").alias("__copy"))
+    keyed = docs.withColumn("__copy", F.unhex(F.md5("text")))
+    first = keyed.join(kept.withColumnRenamed("class_id", "doc_id"), ["doc_id", "__copy"], "left_semi").dropDuplicates(["doc_id"])
+    rest = keyed.filter(F.col("text").isNull() | F.col("doc_id").isNull())
+    return first.union(rest.select(first.columns)).select(*columns)

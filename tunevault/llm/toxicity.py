@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tunevault.llm.batches import map_texts
 from tunevault.llm.labelled import labelled_texts
+from tunevault.session import shared_dir
 
 PER_CLASS = 6_000
 MIN_TEXTS = 3
@@ -258,6 +259,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, threshold:
     admits are learned from. Null and empty texts score as texts without a match.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     model = spark.sparkContext.broadcast(train_lexicon(docs, labels, train))
 
     def scorer():
