@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def local_roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest node reachable from each row and column node inside one block of links."""
+    largest = np.iinfo(np.int64).max
+    while True:
+        down = np.minimum(columns, np.where(linked, rows[:, None], largest).min(axis=0))
+        across = np.minimum(rows, np.where(linked, down, largest).min(axis=1))
+        if (down == columns).all() and (across == rows).all():
+            return rows, columns
+        rows, columns = across, down
+
+
+def ordered(links: DataFrame) -> DataFrame:
+    """Distinct links ``a > b`` of the two columns ``a`` and ``b``, without links of a node to itself."""
+    return links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's neighbours to the smallest node of the neighbourhood.
 
@@ -19,7 +36,7 @@ def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         moved = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-    return moved.filter("a <> b").distinct()
+    return ordered(moved)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,8 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of long node ids, in any order and with repeats. Each pass is
     written to the checkpoint folder, so a lost executor repeats at most one pass.
     """
-    a, b = links.columns
-    edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct().checkpoint()
+    edges = ordered(links.toDF("a", "b")).checkpoint()
     state = None
     while True:
         edges = _towards_smallest(_towards_smallest(edges, larger=True), larger=False).checkpoint()

@@ -15,11 +15,12 @@ import math
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunevault.llm.batches import map_texts
-from tunevault.llm.components import connected_components
+from tunevault.llm.components import connected_components, local_roots
 from tunevault.session import shared_dir
 
 WORDS = 5
@@ -27,6 +28,8 @@ SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
 SMALL_BUCKET = 16
+BLOCK = 512
+MATRIX_COLUMNS = 4_096
 TEXTS_PER_PASS = 256
 WORD = re.compile(r"\w+")
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -160,45 +163,69 @@ def confirm(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFra
     return joined.filter(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _centres(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of every bucket member with its bucket's centre, a random member that changes by turn."""
-    salt = F.xxhash64("bucket", F.lit(turn))
-    centre = members.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(salt)).alias("drawn"))
-    joined = members.join(centre, "bucket").withColumn("centre", F.col("drawn").bitwiseXOR(salt))
+def _centres(members: DataFrame) -> DataFrame:
+    """Pairs of every bucket member with its bucket's centre: the member that meets most others over
+    all its buckets, as edited copies resemble their original more than each other."""
+    joined = members.join(members.groupBy("bucket").agg(F.max_by("node", "met").alias("centre")), "bucket")
     return joined.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).filter("a <> b").distinct()
 
 
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the given sets share, by products of bounded incidence matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = times > 1
+    number = np.cumsum(repeated) - 1
+    owner, column = owner[repeated[column]], number[column[repeated[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(repeated.sum()), MATRIX_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
+        present = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+        present[owner[a:b], column[a:b] - first] = 1
+        total += present @ present.T
+    return total
+
+
+def _compare_blocks(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join what is similar in large buckets, of which two blocks meet in a task."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        nodes, sets = block["node"].to_numpy(), block["shingles"].tolist()
+        sizes = np.array([len(s) for s in sets])
+        shared = shared_shingles(sets)
+        linked = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
+        roots, _ = local_roots(linked, nodes, nodes)
+        return pd.DataFrame({"a": nodes, "b": roots})[roots != nodes]
+
+    return dealt.join(shingles, "node").groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def link_classes(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """``node, component`` over the confirmed links among bucket mates (``bucket, node``).
+    """``node, component`` over the confirmed links among bucket mates (``bucket, node, met``).
 
-    First every member is compared with its bucket's centre. Buckets whose members are then
-    still in different components go on: small ones compare all members of different components,
-    large ones take another centre. What counts as small grows fourfold each turn, so every
-    pair that could join two components is compared in the end, yet a large group of copies,
-    which one turn joins, costs no more than its members.
+    First every member is compared with its bucket's centre, which joins most groups of copies
+    at the cost of their members. Where a bucket still holds different components, all its
+    members are compared: as pairs in a small bucket, block by block in a large one.
     """
-    links = confirm(_centres(members, 0), shingles, similarity).checkpoint()
-    turn, small = 0, SMALL_BUCKET
-    while True:
-        classes = connected_components(links)
-        turn += 1
-        placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = placed.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
-        )
-        left = placed.join(apart.filter("least < most").select("bucket", "size"), "bucket").checkpoint()
-        mates = left.filter(F.col("size") <= small)
-        other = mates.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        every = mates.join(other, "bucket").filter("node > b and component <> component_b").select(F.col("node").alias("a"), "b")
-        large = left.filter(F.col("size") > small).select("bucket", "node")
-        unfinished = not large.isEmpty()
-        pairs = every.union(_centres(large, turn)) if unfinished else every
-        found = confirm(pairs.distinct(), shingles, similarity).checkpoint()
-        joined = not found.isEmpty()
-        links = links.union(found) if joined else links
-        if not unfinished:
-            return connected_components(links) if joined else classes
-        members, small = large, small * 4
+    links = confirm(_centres(members), shingles, similarity).checkpoint()
+    classes = connected_components(links)
+    placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    left = placed.join(apart.filter("least < most").select("bucket", "size"), "bucket").select("bucket", "node", "component", "size").checkpoint()
+    mates = left.filter(F.col("size") <= SMALL_BUCKET)
+    other = mates.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
+    pairs = mates.join(other, "bucket").filter("node > b and component <> component_b").select(F.col("node").alias("a"), "b")
+    more = confirm(pairs.distinct(), shingles, similarity).checkpoint()
+    large = _compare_blocks(left.filter(F.col("size") > SMALL_BUCKET), shingles, similarity).checkpoint()
+    return connected_components(links.union(more).union(large))
 
 
 def near_duplicates(
@@ -222,8 +249,10 @@ def near_duplicates(
     texts = signed.filter("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
     nodes = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = banded.join(shared, "bucket").checkpoint()
+    shared = banded.join(banded.groupBy("bucket").count().filter("count > 1"), "bucket").checkpoint()
+    # Bucket mates met over all bands; the node's hash in the low digits settles ties.
+    met = shared.groupBy("node").agg((F.sum("count") * 1_000_000 + F.pmod(F.xxhash64("node"), F.lit(1_000_000))).alias("met"))
+    members = shared.select("bucket", "node").join(met, "node").checkpoint()
 
     wanted = members.select("node").distinct().join(nodes.select("node", "copy"), "node")
     bodies = docs.select("text", F.unhex(F.md5("text")).alias("copy")).join(wanted, "copy").dropDuplicates(["node"])

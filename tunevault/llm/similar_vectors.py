@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunevault.llm.components import connected_components
+from tunevault.llm.components import connected_components, local_roots
 from tunevault.session import shared_dir
 
 COSINE = 0.98
@@ -111,17 +111,6 @@ def read_vectors(vectors: DataFrame) -> DataFrame:
     return source.mapInArrow(pack, schema)
 
 
-def local_roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest node reachable from each row and column node inside one block of links."""
-    largest = np.iinfo(np.int64).max
-    while True:
-        down = np.minimum(columns, np.where(linked, rows[:, None], largest).min(axis=0))
-        across = np.minimum(rows, np.where(linked, down, largest).min(axis=1))
-        if (down == columns).all() and (across == rows).all():
-            return rows, columns
-        rows, columns = across, down
-
-
 def similar_vectors(vectors: DataFrame, cosine: float = COSINE, sample_rows: int = SAMPLE) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id, n_links, component_id, kept``.
 
