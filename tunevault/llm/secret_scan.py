@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -275,7 +276,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     @F.pandas_udf("string")
     def replaced(text, secrets):
-        return text.combine(secrets, lambda t, s: redact(t, [(x["start"], x["stop"]) for x in s], mark))
+        return pd.Series([redact(t or "", [(x["start"], x["stop"]) for x in s], mark) for t, s in zip(text, secrets)])
 
     changed = F.size("secrets") > 0
     text = F.when(changed, replaced("__kept", "secrets")).otherwise(F.col("__kept"))
