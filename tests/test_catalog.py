@@ -1,7 +1,7 @@
 """Lookups, browsing, search and upkeep on a five-track catalog built in the test.
 
 Artists a0, a1; albums b0, b1 (artist a0), b2 (artist a1); tracks t0-t4 with the
-dates, genres and roles of the classic small example (all names are made up).
+dates, genres and roles that the tests need.
 """
 
 import pytest
@@ -26,18 +26,18 @@ def trk(i):
 
 @pytest.fixture(scope="module")
 def five(spark):
-    artists = [(art(0), "artist #0", None, "mb-a0"), (art(1), "artist #1", None, None)]
+    artists = [(art(0), "choir #0", None, "mb-a0"), (art(1), "choir #1", None, None)]
     albums = [
-        (alb(0), "album #0", None, None, None, None, "mb-b0", None),
-        (alb(1), "album #1", art(0), None, None, None, None, ["/local/x-10x20.png"]),
-        (alb(2), "album #2", art(1), None, None, None, None, None),
+        (alb(0), "tape #0", None, None, None, None, "mb-b0", None),
+        (alb(1), "tape #1", art(0), None, None, None, None, ["/local/x-10x20.png"]),
+        (alb(2), "tape #2", art(1), None, None, None, None, None),
     ]
     tracks = [
-        (trk(0), "track #0", None, None, None, None, "Rock", None, None, "2015-03-15", None, None, None, None, 1),
-        (trk(1), "track #1", None, art(0), None, None, None, None, None, "2014", None, None, None, None, 1),
-        (trk(2), "track #2", alb(0), None, None, None, None, None, None, "2020-09-01", None, None, None, None, 1),
-        (trk(3), "track #3", alb(1), None, None, None, None, None, None, "2020-10-01", None, None, None, None, 1),
-        (trk(4), "track #4", alb(2), None, art(0), art(0), None, None, None, None, None, None, None, "mb-t4", 1),
+        (trk(0), "tune #0", None, None, None, None, "Rock", None, None, "2015-03-15", None, None, None, None, 1),
+        (trk(1), "tune #1", None, art(0), None, None, None, None, None, "2014", None, None, None, None, 1),
+        (trk(2), "tune #2", alb(0), None, None, None, None, None, None, "2020-09-01", None, None, None, None, 1),
+        (trk(3), "tune #3", alb(1), None, None, None, None, None, None, "2020-10-01", None, None, None, None, 1),
+        (trk(4), "tune #4", alb(2), None, art(0), art(0), None, None, None, None, None, None, None, "mb-t4", 1),
     ]
     return Catalog(
         artist=spark.createDataFrame(artists, schemas.ARTIST),
@@ -52,9 +52,9 @@ def uris(df, col="uri"):
 
 def test_counts_and_distinct(five):
     assert lookup.count_tracks(five).first()["tracks"] == 5
-    assert uris(facets.distinct_values(five, "album"), "value") == ["album #0", "album #1", "album #2"]
-    assert uris(facets.distinct_values(five, "albumartist"), "value") == ["artist #0", "artist #1"]
-    assert uris(facets.distinct_values(five, "composer"), "value") == ["artist #0"]
+    assert uris(facets.distinct_values(five, "album"), "value") == ["tape #0", "tape #1", "tape #2"]
+    assert uris(facets.distinct_values(five, "albumartist"), "value") == ["choir #0", "choir #1"]
+    assert uris(facets.distinct_values(five, "composer"), "value") == ["choir #0"]
     assert uris(facets.distinct_values(five, "genre"), "value") == ["Rock"]
     assert uris(facets.distinct_values(five, "track_no"), "value") == []
     with pytest.raises(ValueError):
@@ -79,12 +79,12 @@ def test_lookups(five):
 
 
 def test_exact_and_fulltext_search(five):
-    assert uris(search.search_exact(five, [("any", "artist #0")])) == [trk(1), trk(3), trk(4)]
-    assert uris(search.search_exact(five, [("track_name", "track #1"), ("track_name", "track #2")])) == []
-    assert uris(search.fulltext(five, [("track_name", "track")])) == [trk(i) for i in range(5)]
-    scoped = search.search_scoped(five, [("track_name", "track")], [{"artist": art(0)}])
+    assert uris(search.search_exact(five, [("any", "choir #0")])) == [trk(1), trk(3), trk(4)]
+    assert uris(search.search_exact(five, [("track_name", "tune #1"), ("track_name", "tune #2")])) == []
+    assert uris(search.fulltext(five, [("track_name", "tune")])) == [trk(i) for i in range(5)]
+    scoped = search.search_scoped(five, [("track_name", "tune")], [{"artist": art(0)}])
     assert uris(scoped) == [trk(1), trk(3)]
-    assert uris(search.search_scoped(five, [("track_name", "track")], [{}, {"bogus": "x"}])) == [trk(i) for i in range(5)]
+    assert uris(search.search_scoped(five, [("track_name", "tune")], [{}, {"bogus": "x"}])) == [trk(i) for i in range(5)]
     assert uris(search.fulltext(five, [("any", "local")])) == [trk(i) for i in range(5)]
 
 
@@ -118,12 +118,23 @@ def test_album_browse_differs_from_grouped_browse(spark):
 
 
 def test_cleanup_sequence(five):
-    expected = [(3, 2), (3, 2), (2, 2), (1, 2), (0, 0)]
+    # Track 4 holds the last album of artist 1; track 1 keeps artist 0 once the albums are gone.
+    expected = {4: (2, 1), 2: (1, 1), 0: (1, 1), 3: (0, 1), 1: (0, 0)}
     track = five.track
-    for i, (n_albums, n_artists) in enumerate(expected):
+    for i, left in expected.items():
         track = track.filter(F.col("uri") != trk(i))
         pruned = upkeep.prune_catalog(five.replace(track=track))
-        assert (pruned.album.count(), pruned.artist.count()) == (n_albums, n_artists)
+        assert (pruned.album.count(), pruned.artist.count()) == left
+
+
+def test_numbers_no_field_can_hold_match_nothing(five):
+    assert uris(search.search_exact(five, [("track_no", "9" * 20)])) == []
+    assert uris(search.search_exact(five, [("any", "9" * 20)])) == []
+
+
+def test_near_needs_two_places_for_a_repeated_term(five):
+    track = five.track.withColumn("comment", F.when(F.col("uri") == trk(0), "tide out tide in").when(F.col("uri") == trk(1), "one tide"))
+    assert uris(search.fulltext_near(five.replace(track=track), "comment", "tide", "tide", 1)) == [trk(0)]
 
 
 def test_invalid_rows_hidden_from_scan_but_counted(spark, five):
@@ -131,7 +142,7 @@ def test_invalid_rows_hidden_from_scan_but_counted(spark, five):
     catalog = five.replace(track=bad)
     assert trk(0) not in uris(views.scan_tracks(catalog))
     assert lookup.count_tracks(catalog).first()["tracks"] == 5
-    assert trk(0) not in uris(search.fulltext(catalog, [("track_name", "track")]))
+    assert trk(0) not in uris(search.fulltext(catalog, [("track_name", "tune")]))
     bad_album = five.album.withColumn("date", F.when(F.col("uri") == alb(0), "12-1996"))
     assert trk(2) not in uris(views.scan_tracks(five.replace(album=bad_album)))
 
@@ -141,7 +152,7 @@ def test_nested_records(five):
     assert rec[trk(0)]["album"] is None and rec[trk(0)]["artists"] == []
     assert rec[trk(3)]["album"]["artists"][0]["uri"] == art(0)
     assert rec[trk(2)]["album"]["artists"] == []
-    assert rec[trk(4)]["composers"][0]["name"] == "artist #0"
+    assert rec[trk(4)]["composers"][0]["name"] == "choir #0"
 
 
 def test_grouped_refs_and_drilldown(five, spark):
@@ -163,10 +174,10 @@ def test_batch_search_equals_single_searches(spark, five):
     # Made-up search requests: exact, full text, 'any', an alias and an unknown field.
     requests = spark.createDataFrame(
         [
-            (1, "any", "artist #0", True),
-            (2, "track_name", "TRACK", False),
-            (2, "track_name", "TRACK", False),
-            (3, "track", "track #3", True),
+            (1, "any", "choir #0", True),
+            (2, "track_name", "TUNE", False),
+            (2, "track_name", "TUNE", False),
+            (3, "track", "tune #3", True),
             (4, "bogus", "x", False),
             (5, "any", "local 4", False),
             (6, "track_no", "03", True),
@@ -177,8 +188,8 @@ def test_batch_search_equals_single_searches(spark, five):
     got = {}
     for r in result.results.collect():
         got.setdefault(r["request_id"], []).append((r["pos"], r["uri"]))
-    assert [u for _, u in sorted(got[1])] == uris(search.search_exact(five, [("any", "artist #0")]))
-    assert [u for _, u in sorted(got[2])] == uris(search.fulltext(five, [("track_name", "TRACK")]))
+    assert [u for _, u in sorted(got[1])] == uris(search.search_exact(five, [("any", "choir #0")]))
+    assert [u for _, u in sorted(got[2])] == uris(search.fulltext(five, [("track_name", "TUNE")]))
     assert [u for _, u in sorted(got[3])] == [trk(3)]
     assert [u for _, u in sorted(got[5])] == [trk(4)]
     assert 4 not in got and 6 not in got
@@ -193,8 +204,8 @@ def test_batch_search_shares_terms_and_starts_from_the_rarest(spark, five):
         11: [("any", "local", False)],
         12: [("any", "local", False)],
         13: [("any", "local", False), ("any", "nomatch", False)],
-        14: [("any", "local", False), ("track_name", "track", False), ("track", "track #3", True)],
-        15: [("any", "local", False), ("track_name", "track", False)],
+        14: [("any", "local", False), ("track_name", "tune", False), ("track", "tune #3", True)],
+        15: [("any", "local", False), ("track_name", "tune", False)],
     }
     rows = [(rid, f, v, e) for rid, ts in terms.items() for f, v, e in ts]
     requests = spark.createDataFrame(rows, schemas.SEARCH_TERMS)
@@ -214,13 +225,10 @@ def test_batch_search_shares_terms_and_starts_from_the_rarest(spark, five):
     assert 13 not in got and len(got[10]) == 2
 
 
-def test_deep_pages_equal_small_pages(spark, five):
-    rows = lambda df: [(r["pos"], r["uri"]) for r in df.orderBy("pos").collect()]
+def test_pages_number_all_matches(five):
     for offset, limit in [(0, 2), (1, 2), (3, 5), (5, 1)]:
-        merged = search.search_page(five, [], limit=limit, offset=offset)
-        spread = search.search_page(five, [], limit=limit, offset=offset, single_task_rows=0)
-        assert rows(merged) == rows(spread)
-        assert [p for p, _ in rows(merged)] == list(range(offset + 1, min(offset + limit, 5) + 1))
+        page = [(r["pos"], r["uri"]) for r in search.search_page(five, [], limit=limit, offset=offset).orderBy("pos").collect()]
+        assert page == [(i + 1, trk(i)) for i in range(offset, min(offset + limit, 5))]
 
 
 def test_refresh_equals_rebuild(spark, five):

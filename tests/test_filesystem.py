@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tunevault.sources.filesystem import extract_metadata, file_inventory
+from tunevault.sources.filesystem import extract_metadata, file_inventory, wav_extractor
 
 
 def listing(spark, root, follow=False):
@@ -57,3 +57,18 @@ def test_extraction_reports_each_file(spark):
     assert got["notes.txt"]["playable"] is False
     assert got["broken.wav"]["error"] is not None and got["broken.wav"]["playable"] is None
     assert got["absent.wav"]["error"].startswith("FileNotFoundError")
+
+
+def test_tags_after_long_audio_are_read(tmp_path):
+    title = b"INAM" + struct.pack("<I", 4) + b"Tide"
+    info = b"LIST" + struct.pack("<I", 4 + len(title)) + b"INFO" + title
+    (tmp_path / "long.wav").write_bytes(wav(20_000) + info)
+    assert wav_extractor(str(tmp_path / "long.wav")) == (True, 20_000, {"title": ["Tide"]})
+
+
+def test_a_name_that_is_not_utf8_is_an_error_row(spark, tmp_path):
+    (tmp_path / "good.wav").write_bytes(b"")
+    with open(os.path.join(os.fsencode(tmp_path), b"bad\xff.wav"), "wb"):
+        pass
+    rows = {r["path"]: r["error"] for r in file_inventory(spark, str(tmp_path)).collect()}
+    assert rows == {"good.wav": None, "bad\\xff.wav": "Name is not UTF-8"}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunevault.functions.dates import format_padded, padded_date
 from tunevault.functions.ordering import with_group_position, with_position
 from tunevault.functions.text import like_prefix, py_tokens, tokens
+from tunevault.functions.dates import valid_or_null
 from tunevault.functions.uris import directory_uri, encode_path, encode_query_value
 from tunevault.operators.ingest import catalog_path, resolve_locations
 
@@ -17,11 +18,11 @@ def one(spark, expr, value, schema="v string"):
 @pytest.mark.parametrize(
     "path, encoded",
     [
-        ("A/B.mp3", "A/B.mp3"),
-        ("A B.mp3", "A%20B.mp3"),
-        ("A+B.mp3", "A%2BB.mp3"),
-        ("æøå", "%C3%A6%C3%B8%C3%A5"),
-        ("\x00\x01\x02", "%00%01%02"),
+        ("Harbour/Tide.flac", "Harbour/Tide.flac"),
+        ("low tide.ogg", "low%20tide.ogg"),
+        ("salt+foam.ogg", "salt%2Bfoam.ogg"),
+        ("žlu", "%C5%BElu"),
+        ("\t\x7f", "%09%7F"),
         ("a~b_c-d.e*f(g)", "a~b_c-d.e%2Af%28g%29"),
     ],
 )
@@ -42,24 +43,24 @@ def test_directory_uri_keeps_first_seen_order_and_new_values(spark):
 
 def test_resolve_locations_errors(spark):
     rows = [
-        ("local:track:A/B.mp3",),
-        ("local:track:A+B.mp3",),
-        ("local:track:A%20B.mp3?x=1#y",),
-        ("local:directory:Some%20Dir",),
-        ("A/B",),
-        ("local:foo:A/B",),
+        ("local:track:Harbour/Tide.flac",),
+        ("local:track:salt+foam.ogg",),
+        ("local:track:low%20tide.ogg?x=1#y",),
+        ("local:directory:Old%20Tapes",),
+        ("Harbour/Tide",),
+        ("local:shelf:Harbour",),
         ("local:track:%FF%FE",),
         ("local:track:a/../b",),
         ("local:track:100%zz",),
     ]
     df = resolve_locations(spark.createDataFrame(rows, "uri string"), "/music")
     got = {r["uri"]: (r["path"], r["file_uri"], r["error"]) for r in df.collect()}
-    assert got["local:track:A/B.mp3"] == ("A/B.mp3", "file:///music/A/B.mp3", None)
-    assert got["local:track:A+B.mp3"] == ("A+B.mp3", "file:///music/A%2BB.mp3", None)
-    assert got["local:track:A%20B.mp3?x=1#y"][0] == "A B.mp3"
-    assert got["local:directory:Some%20Dir"][0] == "Some Dir"
-    assert got["A/B"][2] == "bad uri"
-    assert got["local:foo:A/B"][2] == "bad uri"
+    assert got["local:track:Harbour/Tide.flac"] == ("Harbour/Tide.flac", "file:///music/Harbour/Tide.flac", None)
+    assert got["local:track:salt+foam.ogg"] == ("salt+foam.ogg", "file:///music/salt%2Bfoam.ogg", None)
+    assert got["local:track:low%20tide.ogg?x=1#y"][0] == "low tide.ogg"
+    assert got["local:directory:Old%20Tapes"][0] == "Old Tapes"
+    assert got["Harbour/Tide"][2] == "bad uri"
+    assert got["local:shelf:Harbour"][2] == "bad uri"
     assert got["local:track:%FF%FE"] == (None, None, "not utf-8")
     assert got["local:track:a/../b"][2] == "outside root"
     assert got["local:track:100%zz"][0] == "100%zz"
@@ -151,3 +152,8 @@ def test_token_postings_equal_a_brute_force_grouping(spark):
         for pos, tok in enumerate(py_tokens(text)):
             expected.setdefault(tok, []).append(pos)
         assert got[i] == expected
+
+
+def test_a_trailing_newline_is_no_date(spark):
+    assert one(spark, valid_or_null, "2014") is True
+    assert one(spark, valid_or_null, "2014\n") is False

@@ -171,6 +171,12 @@ def test_scan_diff_classes(spark):
     assert [r["path"] for r in plan] == ["README", "_intro.mp3", "bad date.mp3"]
 
 
+def test_a_missing_media_root_removes_nothing(spark):
+    catalog = catalog_of(spark, [("local:track:Harbour/Tide.ogg", "Tide", None, None, 5)])
+    missing = spark.createDataFrame([("", None, "No such file or directory", 2)], schemas.INVENTORY)
+    assert [r["action"] for r in ingest.scan_diff(missing, catalog).collect()] == ["kept"]
+
+
 def test_plan_orders_by_path_components(spark):
     diff = spark.createDataFrame(
         [("a b/c", "add", 1, None), ("a/b", "add", 1, None), ("a/a b", "update", 1, None)],

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A stored date is YYYY, YYYY-MM or YYYY-MM-DD in ASCII digits.
-VALID_DATE = "^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
+VALID_DATE = "^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\\z"
 
 
 def valid_or_null(col: Column) -> Column:

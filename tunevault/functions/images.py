@@ -118,7 +118,7 @@ def image_size(content: Column, fmt: Column) -> tuple[Column, Column]:
 
 
 # A stored image name may carry its size: '<anything>-<w>x<h>.png|gif|jpeg'.
-NAME_SIZE_PATTERN = "-([0-9]+)x([0-9]+)\\.(png|gif|jpeg)$"
+NAME_SIZE_PATTERN = "-([0-9]+)x([0-9]+)\\.(png|gif|jpeg)\\z"
 
 
 def size_from_name(uri: Column) -> tuple[Column, Column]:

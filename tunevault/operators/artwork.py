@@ -145,7 +145,7 @@ def glob_to_regex(pattern: str) -> str:
 
 
 def parent_folder(path: Column) -> Column:
-    return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
+    return F.regexp_extract(path, "(?s)^(.*)/[^/]*\\z", 1)
 
 
 def art_tracks(built: DataFrame) -> DataFrame:

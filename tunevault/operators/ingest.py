@@ -89,7 +89,7 @@ def resolve_locations(uris: DataFrame, media_root: str) -> DataFrame:
     prefix = F.when(F.col("uri").startswith(TRACK_PREFIX), F.lit(TRACK_PREFIX)).when(
         F.col("uri").startswith(DIRECTORY_PREFIX), F.lit(DIRECTORY_PREFIX)
     )
-    rest = F.regexp_replace(F.substring(F.col("uri"), F.length(prefix) + 1, 1 << 30), "[?#].*$", "")
+    rest = F.regexp_replace(F.substring(F.col("uri"), F.length(prefix) + 1, 1 << 30), "(?s)[?#].*", "")
     decoded = decode_percent(rest)
     error = (
         F.when(prefix.isNull(), F.lit("bad uri"))
@@ -110,12 +110,12 @@ def resolve_locations(uris: DataFrame, media_root: str) -> DataFrame:
 
 
 def _proper_ancestors(path: Column) -> Column:
+    """Every folder above ``path``; the first is the media root, whose path is empty."""
     parts = F.split(path, "/")
     n = F.size(parts)
     idx = F.sequence(F.lit(1), n - 1)
-    return F.when(n > 1, F.transform(idx, lambda i: F.array_join(F.slice(parts, 1, i), "/"))).otherwise(
-        F.array().cast("array<string>")
-    )
+    folders = F.when(n > 1, F.transform(idx, lambda i: F.array_join(F.slice(parts, 1, i), "/")))
+    return F.concat(F.array(F.lit("")), F.coalesce(folders, F.array().cast("array<string>")))
 
 
 def scan_diff(
@@ -214,7 +214,7 @@ def _tag(key: str) -> Column:
 
 def _int_tag_ok(key: str) -> Column:
     raw = _tag(key)
-    return raw.isNull() | F.trim(raw).rlike("^[0-9]+$")
+    return raw.isNull() | F.trim(raw).rlike("^[0-9]+\\z")
 
 
 def _int_tag(key: str) -> Column:

@@ -49,6 +49,8 @@ def exact_predicate(field: str, value: str, cols: Mapping[str, Column] | None =
     field = canonical_field(field)
     cols = cols if cols is not None else search_columns(schemas.SEARCH_FIELDS)
     number = int(value) if _INTEGER_TEXT.fullmatch(value or "") else None
+    if number is not None and not -(2**31) <= number < 2**31:
+        number = None  # no integer field can hold it
 
     # Plain comparisons (null where the field is null) stay pushable to the Parquet scan;
     # these predicates are only ever used un-negated, where null filters like false.
@@ -229,10 +231,11 @@ def fulltext_near(catalog: Catalog, field: str, first: str, second: str, distanc
         for f in fields:
             toks = tokens(cols[f])
             pa, pb = _positions(toks, a[0]), _positions(toks, b[0])
-            # Every position within reach of an occurrence of the first term; the second
+            # Every other position within reach of an occurrence of the first term; the second
             # term must occur at one of them. No lambda refers to the token array, so
             # the field is tokenised once per row.
-            reach = F.flatten(F.transform(pa, lambda p: F.sequence(p - (distance + 1), p + (distance + 1))))
+            around = lambda p: F.concat(F.sequence(p - (distance + 1), p - 1), F.sequence(p + 1, p + (distance + 1)))
+            reach = F.flatten(F.transform(pa, around))
             folded = ascii_lower(cols[f].cast("string"))
             guard = F.coalesce(folded.contains(a[0]) & folded.contains(b[0]), F.lit(False))
             out = out | (guard & F.coalesce(F.arrays_overlap(reach, pb), F.lit(False)))
@@ -271,14 +274,11 @@ def search_page(
     exact: bool = False,
     limit: int = 100,
     offset: int = 0,
-    single_task_rows: int = 100_000,
 ) -> DataFrame:
     """One page of matches ordered by uri, with ``pos`` over all matches.
 
-    An empty query pages over all valid tracks. A page within the first
-    ``single_task_rows`` matches keeps only ``offset + limit`` rows from each partition's
-    top-k and ranks them in one small merge. A deeper page ranks every match with a
-    distributed sort instead, so no task ever holds more than its share.
+    An empty query pages over all valid tracks. Every match is ranked by a distributed sort,
+    so no task holds more than its share however deep the page.
     """
     terms = [(canonical_field(f), v) for f, v in terms]
     if not terms:
@@ -287,11 +287,7 @@ def search_page(
         matches = search_exact(catalog, terms)
     else:
         matches = fulltext(catalog, terms)
-    if offset + limit <= single_task_rows:
-        top = matches.orderBy("uri").limit(offset + limit)
-        ranked = top.withColumn("pos", F.row_number().over(Window.orderBy("uri")))
-    else:
-        ranked = with_position(matches, [F.col("uri")])
+    ranked = with_position(matches, [F.col("uri")])
     page = (F.col("pos") > offset) & (F.col("pos") <= offset + limit)
     return ranked.filter(page).select("pos", "uri", "name")
 
@@ -428,7 +424,7 @@ def field_values(catalog: Catalog) -> DataFrame:
 
 
 def _integer_key(value: Column) -> Column:
-    return F.when(value.rlike("^[+-]?[0-9]+$"), value.try_cast("bigint").cast("string"))
+    return F.when(value.rlike("^[+-]?[0-9]+\\z"), value.try_cast("bigint").cast("string"))
 
 
 def _request_terms(requests: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import struct
 import sys
 import wave
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -66,6 +67,12 @@ def _list_one(root: str, rel: str, ancestors: list[str], follow: bool) -> list[t
     except OSError as err:
         return [("error", rel, None, err.strerror or str(err), err.errno, None)]
     for entry in entries:
+        try:
+            entry.name.encode("utf-8")
+        except UnicodeEncodeError:  # a table of text cannot hold the name's raw bytes
+            shown = os.fsencode(entry.name).decode("utf-8", "backslashreplace")
+            out.append(("error", _join(rel, shown), None, "Name is not UTF-8", None, None))
+            continue
         path = _join(rel, entry.name)
         try:
             if entry.is_symlink() and not follow:
@@ -153,35 +160,36 @@ WAV_INFO_TAGS = {
 }
 
 
-def _riff_info(data: bytes) -> dict[str, list[str]]:
+def _riff_info(fh: BinaryIO) -> dict[str, list[str]]:
+    """Tags of all INFO lists of an open WAV file, wherever they stand; audio is skipped, not read."""
     tags: dict[str, list[str]] = {}
-    i = 12
-    while i + 8 <= len(data):
-        cid, size = data[i : i + 4], struct.unpack("<I", data[i + 4 : i + 8])[0]
-        body = data[i + 8 : i + 8 + size]
-        if cid == b"LIST" and body[:4] == b"INFO":
-            j = 4
+    at = 12
+    while True:
+        fh.seek(at)
+        header = fh.read(12)
+        if len(header) < 8:
+            return tags
+        size = struct.unpack("<I", header[4:8])[0]
+        if header[:4] == b"LIST" and header[8:12] == b"INFO":
+            body, j = fh.read(size - 4), 0
             while j + 8 <= len(body):
-                sid, ssize = body[j : j + 4], struct.unpack("<I", body[j + 4 : j + 8])[0]
-                value = body[j + 8 : j + 8 + ssize].rstrip(b"\x00").decode("utf-8", "replace")
-                if sid in WAV_INFO_TAGS:
-                    tags.setdefault(WAV_INFO_TAGS[sid], []).append(value)
-                j += 8 + ssize + (ssize & 1)
-        if cid == b"data":
-            break
-        i += 8 + size + (size & 1)
-    return tags
+                key, length = body[j : j + 4], struct.unpack("<I", body[j + 4 : j + 8])[0]
+                value = body[j + 8 : j + 8 + length].rstrip(b"\x00").decode("utf-8", "replace")
+                if key in WAV_INFO_TAGS:
+                    tags.setdefault(WAV_INFO_TAGS[key], []).append(value)
+                j += 8 + length + (length & 1)
+        at += 8 + size + (size & 1)
 
 
 def wav_extractor(full_path: str) -> tuple[bool, int | None, dict[str, list[str]]]:
     """(playable, duration_ms, tags) of a file; non-WAV files are not playable."""
     with open(full_path, "rb") as fh:
-        head = fh.read(1 << 16)
-    if head[:4] != b"RIFF" or head[8:12] != b"WAVE":
-        return False, None, {}
-    with wave.open(full_path, "rb") as w:
-        duration = (w.getnframes() * 1000) // w.getframerate()
-    return True, duration, _riff_info(head)
+        head = fh.read(12)
+        if head[:4] != b"RIFF" or head[8:12] != b"WAVE":
+            return False, None, {}
+        with wave.open(full_path, "rb") as w:
+            duration = (w.getnframes() * 1000) // w.getframerate()
+        return True, duration, _riff_info(fh)
 
 
 def _extract_batches(media_root: str, extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
