@@ -61,6 +61,14 @@ def test_packing_keeps_every_token_once(spark):
     assert sum(sequences.values()) > 0.85 * 64 * len(sequences)
 
 
+def test_packing_ids_equal_the_library_on_odd_texts():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as handle:
+        encoder = token_packing.ChunkEncoder(handle.read(), cache_entries=12)
+    texts = ["Don't I'LL x'S", "'sa ''s 'd'd''ll", "Straße, ẞß enß.", "ÀÉ'Ré!é÷×ß ÿŸ", "ＡＢ１２ 12ab34", "İ! ſ'ſ K's", "e\u0301a\u0301! A\u0301b", "µªº¿", "x\x00y\x7f", " a b\x85c\u00a0d\u200be", "क़! 夜の川", "a\x1cb", "a<|endoftext|>b", ""]
+    for text in [*texts, " ".join(texts), "\n".join(texts[:4])]:
+        assert encoder.encode(text) == encoder.ids(text)
+
+
 def test_secrets_and_redaction(spark):
     key = "AKIA" + "Q7" * 8
     texts = [None, "", f"é password = 'hunter22' and {key}.", "token: abc", "run " + "0f" * 12 + " end", "TOKEN=abcdef TOKEN=abcdef"]

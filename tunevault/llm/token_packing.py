@@ -10,7 +10,9 @@ Only the histogram, of at most ``capacity / grain`` rows, reaches the driver.
 
 from __future__ import annotations
 
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,21 @@ from tunevault.session import shared_dir
 CAPACITY = 2048
 GRAIN = 8
 END_ID = 1
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 600_000
 ROWS_PER_RANKED_GROUP = 1_000_000
 
 
+# Latin text whose lower case splits alike before and after the vocabulary's own normalisation.
+PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\s0-9a-zß-öø-ÿ]+")
+
+
 class ChunkEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes, equal to the library's.
 
-    The vocabulary's split pattern never crosses white space, so chunks between white space
-    encode independently and are remembered. Texts holding a special string, or one of the
+    The vocabulary splits a text into words, digits and runs of marks, which encode
+    independently and are remembered. Plain Latin text is split that way here; other text only
+    at white space, which no token crosses. Texts holding a special string, or one of the
     separators on which Python and the library disagree, are encoded whole.
     """
 
@@ -51,24 +59,33 @@ class ChunkEncoder:
     def encode(self, text: str) -> bytes:
         if any(mark in text for mark in self.whole):
             return self.ids(text)
-        chunks = text.split()
-        cache = self.cache
-        missing = [c for c in dict.fromkeys(chunks) if c not in cache]
+        if PLAIN.fullmatch(text):
+            parts = PARTS.findall(text.lower())
+        else:
+            chunks = text.split()
+            parts = [p for c in chunks for p in (PARTS.findall(c.lower()) if PLAIN.fullmatch(c) else (c,))]
+        missing = set(parts).difference(self.cache)
         if missing:
-            if len(cache) + len(missing) > self.cache_entries:
-                cache.clear()
-                missing = list(dict.fromkeys(chunks))
-            cache.update(self._encode_chunks(missing))
-        return b"".join(map(cache.__getitem__, chunks))
-
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        """Encode distinct chunks in one call and part the ids by where each token starts."""
-        found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
+            if len(self.cache) + len(missing) > self.cache_entries:
+                self.cache.clear()
+                missing = set(parts)
+            self.cache.update(self._encode_parts(list(missing)))
+        return b"".join(map(self.cache.__getitem__, parts))
+
+    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """Encode distinct parts in one call and divide the ids by where each token starts."""
+        found = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
         ids = np.asarray(found.ids, "<u4")
         starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(ids))
-        ends = np.cumsum([len(c) + 1 for c in chunks])
+        ends = np.cumsum([len(p) + 1 for p in parts])
         cuts = [0, *np.searchsorted(starts, ends).tolist()]
-        return {c: ids[a:b].tobytes() for c, a, b in zip(chunks, cuts, cuts[1:])}
+        return {p: ids[a:b].tobytes() for p, a, b in zip(parts, cuts, cuts[1:])}
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """One encoder per Python worker, so that its cache serves all tasks the worker runs."""
+    return ChunkEncoder(tokenizer_json)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
@@ -77,7 +94,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
     end = np.asarray([end_id], "<u4").tobytes()
 
     def cutter():
-        encoder = ChunkEncoder(files.value[0])
+        encoder = worker_encoder(files.value[0])
 
         def cut(texts):
             out = {"start": [], "length": [], "ids_crc32": [], "doc_tokens": [], "ids": []}
