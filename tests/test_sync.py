@@ -5,8 +5,10 @@ from compare import rows_of_spark
 from pyspark.sql import functions as F
 
 from tunevault.catalog import load_catalog, read_table
+from tunevault.operators.artwork import profile_images
 from tunevault.operators.search import build_text_index
-from tunevault.plans.sync import sync_catalog
+from tunevault.plans.sync import sync_catalog, write_sync
+from tunevault.session import fresh_dir
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +63,23 @@ def test_result_does_not_depend_on_partitioning(spark, inputs, synced):
     catalog, inventory, results, artwork = inputs
     spread = sync_catalog(catalog, inventory.repartition(7), results.repartition(3), artwork.repartition(5))
     assert rows_of_spark(spread.catalog.track) == rows_of_spark(synced.catalog.track)
+
+
+def test_image_store_lasts_across_rescans(spark, data_dir, inputs):
+    catalog, inventory, results, artwork = inputs
+    stored = read_table(spark, f"{data_dir}/sf0.001", "image_store")
+    # A made-up picture that no album uses.
+    unused = stored.limit(1).withColumn("uri", F.lit("/local/unused.png")).withColumn("digest", F.lit("unused"))
+    folder = fresh_dir(spark, "first")
+    first = write_sync(spark, sync_catalog(catalog, inventory, results, artwork, image_store=stored.union(unused)), folder)
+    store = read_table(spark, folder, "image_store")
+
+    found = {r["uri"] for r in profile_images(artwork).filter("uri is not null").collect()}
+    before = {r["uri"] for r in stored.collect()}
+    used = {uri for r in first.album.collect() for uri in r["images"] or []}
+    uris = [r["uri"] for r in store.collect()]
+    assert len(uris) == len(set(uris)) > 0
+    assert before & used <= set(uris) <= used & (before | found)
+
+    again = sync_catalog(first, inventory, results, artwork, image_store=store)
+    assert sorted(r["uri"] for r in again.image_store.collect()) == sorted(uris)

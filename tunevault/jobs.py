@@ -399,6 +399,18 @@ def sync_catalog_limited(spark: SparkSession, root: str) -> DataFrame:
     return _sync(spark, root, "sync-limited", limit=1000)
 
 
+def image_store_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The image store after a rescan: stored and new pictures that a remaining album uses.
+
+    The rescan's tables, the new store among them, are written to a fresh folder.
+    """
+    catalog, inventory, scan_results, artwork = _inputs(spark, root)
+    result = run_sync(catalog, inventory, scan_results, artwork, image_store=read_table(spark, root, "image_store"))
+    folder = fresh_dir(spark, "image-store")
+    write_sync(spark, result, folder)
+    return read_table(spark, folder, "image_store").drop("content")
+
+
 def refresh_text_index(spark: SparkSession, root: str) -> DataFrame:
     catalog, inventory, scan_results, artwork = _inputs(spark, root)
     before = search.build_text_index(catalog)

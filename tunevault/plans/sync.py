@@ -3,7 +3,7 @@
 diff the listing against the catalog -> plan add/update paths (optionally the first
 N in path order) -> pick each planned path's scan result (same mtime, highest seq,
 replays dropped) -> gate -> convert tags -> validate -> give albums and artists
-content URIs -> collect art -> upsert -> prune -> store new pictures, mark unused ones
+content URIs -> collect art -> upsert -> prune -> store new pictures, drop unused ones
 -> refresh the text index. Rejected files land in a quarantine table with a reason.
 """
 
@@ -38,8 +38,7 @@ class SyncResult:
     catalog: Catalog
     diff: DataFrame
     quarantine: DataFrame  # path, seq, stage, reason
-    new_images: DataFrame  # store rows (with content) for digests not stored before
-    image_usage: DataFrame  # every stored image with used true/false
+    image_store: DataFrame  # stored and newly found pictures that some album still uses
     text_index: DataFrame
 
 
@@ -137,37 +136,36 @@ def sync_catalog(
     # Pictures of applied tracks: embedded ones at the track path, folder art paired with it.
     pairs = art.match_folder_art(applied.art_tracks, inventory, art_patterns)
     pictures = art.relevant_artwork(applied.art_tracks, artwork, pairs)
-    new_images = art.store_images(pictures, existing=image_store, keep_content=True)
-    store = new_images if image_store is None else image_store.unionByName(new_images.select(*image_store.columns))
-    usage = art.prune_images(store.drop("content"), pruned.album, pruned.track)
+    store = art.store_images(pictures, keep_content=True)
+    if image_store is not None:
+        added = store.join(image_store.select("uri"), "uri", "left_anti")
+        store = image_store.unionByName(added, allowMissingColumns=True)
 
     index = build_text_index(pruned) if text_index is None else refresh_text_index(catalog, text_index, pruned)
     return SyncResult(
         catalog=pruned,
         diff=diff,
         quarantine=applied.quarantine,
-        new_images=new_images,
-        image_usage=usage,
+        image_store=art.prune_image_store(store, pruned.album, pruned.track),
         text_index=index,
     )
 
 
 def write_sync(spark: SparkSession, result: SyncResult, out_dir: str) -> Catalog:
-    """Write every table of a sync to a new folder and return the catalog read back.
+    """Write every table of a sync to a new folder, which the next rescan can start from.
 
-    Unused pictures are left out of the written store, which is how they are deleted.
+    Returns the catalog read back. Unused pictures are not in the written store, which is how
+    they are deleted.
     """
     from tunevault.sources.tables import read_catalog, write_tables
 
-    usage = result.image_usage.filter("used").select("digest")
-    store = result.new_images.join(usage, "digest", "left_semi")
     write_tables(
         {
             "artist": result.catalog.artist,
             "album": result.catalog.album,
             "track": result.catalog.track,
             "quarantine": result.quarantine,
-            "images": store,
+            "image_store": result.image_store,
             "fts": result.text_index,
         },
         out_dir,

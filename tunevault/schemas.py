@@ -117,6 +117,7 @@ TABLES = {
     "inventory": INVENTORY,
     "scan_results": SCAN_RESULTS,
     "artwork": ARTWORK,
+    "image_store": IMAGE_STORE,
     "search_terms": SEARCH_TERMS,
 }
 
