@@ -281,7 +281,10 @@ def tags_to_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Every built track with the verdict on it; rejected ones are also written to a quarantine table."""
     checked = ingest.validate_tracks(_built(spark, root))
+    rejected = checked.filter(~F.col("accepted")).select("path", "seq", "reason")
+    tables.write_tables({"quarantine": rejected}, fresh_dir(spark, "validated"))
     return checked.select("seq", "uri", "name", "has_album", "accepted", "reason")
 
 
@@ -356,8 +359,10 @@ def store_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prune_images(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored picture and whether it is used; the store without unused ones is written anew."""
     catalog = load_catalog(spark, root)
-    store = art.store_images(read_table(spark, root, "artwork"))
+    store = art.store_images(read_table(spark, root, "artwork"), keep_content=True)
+    tables.write_tables({"image_store": art.prune_image_store(store, catalog.album, catalog.track)}, fresh_dir(spark, "pruned"))
     return art.prune_images(store, catalog.album, catalog.track).select("uri", "used")
 
 
