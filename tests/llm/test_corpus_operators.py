@@ -121,6 +121,15 @@ def test_lexicon_automaton_equals_edit_distance():
         assert (found and found[1]) == expected, word
 
 
+def test_disguised_terms_are_found_in_texts():
+    finder = toxicity.TermFinder({"idiot": 1, "moron": 1, "scum": 0})
+    for word in ["idi0t", "(id*ot!)", "m0ron,", "1diot", "mor-on", "idi_ot"]:
+        assert [h[2] for h in finder.find(f"you {word} there")] == [1], word
+    for word in ["moron-like", "scum/dirt", "scum2", "«idiot»"]:
+        assert [h[2] for h in finder.find(f"you {word} there")] == [0], word
+    assert finder.find("1998 -- ... don't id-card r0n") == []
+
+
 def test_quoted_terms_weigh_less():
     finder = toxicity.TermFinder({"moron": 0})
     assert toxicity.strongest_kind(finder.find("you are a moron")) == "plain"

@@ -36,16 +36,21 @@ REPORTING = frozenset(
     "called calling said says wrote quoted word term slur nannte sagte schrieb wort dit disait écrit mot "
     "dijo llamó escribió palabra".split()
 )
+ENDS = re.compile(r"^[\W_]+|[\W_]+$")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def bare(word: str) -> str:
-    """The word in lower case without the marks around it."""
+def forms(word: str) -> tuple[str, ...]:
+    """The word in lower case without the marks around it, then the runs of letters in it.
+
+    Digits and marks inside stay in the first form, where they may stand for a letter; the
+    runs are the parts of compounds and of words with a number attached.
+    """
     word = word.lower()
     if word.isalpha():
-        return word
-    found = LETTERS.findall(word)
-    return max(found, key=len) if found else ""
+        return (word,)
+    word = ENDS.sub("", word)
+    return tuple(dict.fromkeys([word, *LETTERS.findall(word)])) if word else ()
 
 
 class LexiconAutomaton:
@@ -129,7 +134,8 @@ class TermFinder:
             if word in known:
                 match = known[word]
             else:
-                match = known[word] = self.automaton.match(bare(word))
+                found = filter(None, map(self.automaton.match, forms(word)))
+                match = known[word] = min(found, default=None)
             if match:
                 hits.append((position, match[1], match[0], self.quoted(words, position)))
         return hits
@@ -141,7 +147,7 @@ class TermFinder:
         word = words[position]
         opened = word[0] in QUOTE_MARKS or any(w[0] in QUOTE_MARKS for w in before)
         closed = word.rstrip(".,;:!?")[-1:] in (*QUOTE_MARKS,) or any(w.rstrip(".,;:!?")[-1:] in (*QUOTE_MARKS,) for w in after)
-        return (opened and closed) or any(bare(w) in REPORTING for w in before[-2:])
+        return (opened and closed) or any(not REPORTING.isdisjoint(forms(w)) for w in before[-2:])
 
 
 def origin(text: str) -> int:
@@ -189,7 +195,7 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
         def words(texts):
             out, source = [], []
             for row, text in enumerate(texts):
-                found = {w for w in map(bare, set(text.split())) if len(w) > 2}
+                found = {w for word in set(text.split()) for w in forms(word) if len(w) > 2}
                 found |= {w[:n] + "*" for w in found for n in STEM_LENGTHS if len(w) > n}
                 out += found
                 source += [row] * len(found)
