@@ -130,6 +130,16 @@ def test_disguised_terms_are_found_in_texts():
     assert finder.find("1998 -- ... don't id-card r0n") == []
 
 
+def test_a_clean_word_near_a_term_does_not_stop_its_misspellings(spark):
+    # Made-up insults and clean sentences.
+    toxic = [f"{' '.join(words(i, 6))} you loser" for i in range(40)]
+    clean = [f"{' '.join(words(i, 6))} come closer" for i in range(40, 80)]
+    asked = ["what a l0ser", "a step closer", "such a looser"]
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(frame(spark, toxic + clean + asked), labels, F.lit(True)).filter("doc_id >= 80")
+    assert [r["predicted"] for r in scored.orderBy("doc_id").collect()] == [1, 0, 1]
+
+
 def test_quoted_terms_weigh_less():
     finder = toxicity.TermFinder({"moron": 0})
     assert toxicity.strongest_kind(finder.find("you are a moron")) == "plain"

@@ -97,10 +97,13 @@ class LexiconAutomaton:
         found = [(e, *self.ends[n]) for n, e in states if self.ends[n] and e <= self.ends[n][1]]
         return tuple(min(((e, t) for e, t, _, stem in found if stem == wanted), default=None) for wanted in (False, True))
 
-    def match(self, word: str) -> tuple[int, str] | None:
-        """The nearest term as (edits, term); fewer edits first, then alphabetical order."""
+    def match(self, word: str) -> tuple[int, str, str] | None:
+        """The nearest term as (edits, term, spelling); fewer edits first, then alphabetical order.
+
+        The spelling is the word, or for the beginning of a word the part that matched and ``*``.
+        """
         states, best = self.start, None
-        for letter in word:
+        for length, letter in enumerate(word, 1):
             key = (states, letter)
             states = self.moves.get(key)
             if states is None:
@@ -112,21 +115,24 @@ class LexiconAutomaton:
             if states not in self.matches:
                 self.matches[states] = self._ended(states)
             stem = self.matches[states][1]
-            if stem and (best is None or stem < best):
-                best = stem
+            if stem and (best is None or stem < best[:2]):
+                best = (*stem, word[:length] + "*")
         whole = self.matches[states][0] if word else None
-        return min(whole, best) if whole and best else whole or best
+        return min(filter(None, (whole and (*whole, word), best)), default=None)
 
 
 class TermFinder:
-    """Matches of a text's words, each with its kind: edits and whether it reads as a quotation."""
+    """Matches of a text's words, each with its kind: edits and whether it reads as a quotation.
 
-    def __init__(self, terms: dict[str, int]):
-        self.automaton = LexiconAutomaton(terms)
-        self.known: dict[str, tuple[int, str] | None] = {}
+    ``confused`` holds spellings near a term that are words of their own; they match nothing.
+    """
+
+    def __init__(self, terms: dict[str, int], confused: frozenset[str] = frozenset()):
+        self.automaton, self.confused = LexiconAutomaton(terms), confused
+        self.known: dict[str, tuple[int, str, str] | None] = {}
 
-    def find(self, text: str) -> list[tuple[int, str, int, bool]]:
-        """(word position, term, edits, quoted) of every match in a whole text."""
+    def find(self, text: str) -> list[tuple[int, str, int, bool, str]]:
+        """(word position, term, edits, quoted, spelling) of every match in a whole text."""
         words, known, hits = text.split(), self.known, []
         if len(known) > CACHE_ENTRIES:
             known.clear()
@@ -135,9 +141,12 @@ class TermFinder:
                 match = known[word]
             else:
                 found = filter(None, map(self.automaton.match, forms(word)))
-                match = known[word] = min(found, default=None)
+                match = min(found, default=None)
+                if match and match[0] and match[2] in self.confused:
+                    match = None
+                known[word] = match
             if match:
-                hits.append((position, match[1], match[0], self.quoted(words, position)))
+                hits.append((position, match[1], match[0], self.quoted(words, position), match[2]))
         return hits
 
     @staticmethod
@@ -184,10 +193,11 @@ def choose_terms(texts: list[tuple[int, list[str]]], depth: int = EXPLAINED_BY)
 
 
 def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class: int = PER_CLASS):
-    """Terms with their tolerated edits, and the toxic share of texts by kind of match.
+    """Terms with their tolerated edits, the toxic share of texts by kind of match, and confused spellings.
 
-    Learned from about ``per_class`` labelled rows of each class. A term tolerates an edit if
-    no text of the other class matches it that way.
+    Terms and shares are learned from about ``per_class`` labelled rows of each class. Spellings
+    one edit from a term are looked up in all labelled rows: those that clean texts use too, such
+    as "closer" beside "loser", are words of their own, and the term keeps its other misspellings.
     """
     sample = labelled_texts(docs, labels.filter(F.col("toxic").isin(0, 1)), "toxic", per_class, train).checkpoint()
 
@@ -224,22 +234,25 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
 
     toxic = map_texts(sample.filter("label = 1"), told, "origin long, terms array<string>", keep=()).collect()
     chosen = choose_terms([(r["origin"], r["terms"]) for r in toxic])
-    trial = {t: int(len(t.rstrip("*")) >= FUZZY_LENGTH) for t in chosen}
+    terms = {t: int(len(t.rstrip("*")) >= FUZZY_LENGTH) for t in chosen}
 
-    def confusions():
-        finder = TermFinder(trial)
+    def misspellings():
+        finder = TermFinder(terms)
 
         def find(texts):
-            found = [(row, term) for row, t in enumerate(texts) for term in {h[1] for h in finder.find(t) if h[2]}]
-            return {"term": [term for _, term in found]}, [row for row, _ in found]
+            found = [(row, spelling) for row, t in enumerate(texts) for spelling in {h[4] for h in finder.find(t or "") if h[2]}]
+            return {"spelling": [spelling for _, spelling in found]}, [row for row, _ in found]
 
         return find
 
-    confused = map_texts(sample.filter("label = 0"), confusions, "term string", keep=()).distinct().collect()
-    terms = trial | {r["term"]: 0 for r in confused}
+    known = labels.filter(train & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    near = map_texts(docs, misspellings, "spelling string").join(known, "doc_id").groupBy("spelling").agg(
+        F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")
+    )
+    confused = frozenset(r["spelling"] for r in near.filter(F.col("bad") < MIN_PRECISION * F.col("n")).collect())
 
     def kinds():
-        finder = TermFinder(terms)
+        finder = TermFinder(terms, confused)
         return lambda texts: ({"kind": [strongest_kind(finder.find(t)) for t in texts]}, None)
 
     seen = map_texts(sample, kinds, "kind string", keep=("label",)).groupBy("kind").agg(
@@ -248,7 +261,7 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
     # Beliefs before any text was seen, worth two texts each.
     beliefs = {"plain": 0.95, "misspelled": 0.85, "quoted": 0.3, "none": 0.02}
     shares = {r["kind"]: (r["bad"], r["n"]) for r in seen.collect()}
-    return terms, {k: (shares.get(k, (0, 0))[0] + 2 * p) / (shares.get(k, (0, 0))[1] + 2) for k, p in beliefs.items()}
+    return terms, {k: (shares.get(k, (0, 0))[0] + 2 * p) / (shares.get(k, (0, 0))[1] + 2) for k, p in beliefs.items()}, confused
 
 
 def strongest_kind(hits: list) -> str:
@@ -269,8 +282,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, threshold:
     model = spark.sparkContext.broadcast(train_lexicon(docs, labels, train))
 
     def scorer():
-        terms, shares = model.value
-        finder = TermFinder(terms)
+        terms, shares, confused = model.value
+        finder = TermFinder(terms, confused)
 
         def score(texts):
             found = [finder.find(t or "") for t in texts]
