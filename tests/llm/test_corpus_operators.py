@@ -146,6 +146,25 @@ def test_quoted_terms_weigh_less():
     assert toxicity.strongest_kind(finder.find('they wrote "moron" on it')) == "quoted"
 
 
+def test_learned_shares_do_not_depend_on_the_sample_size(spark):
+    # Made-up texts: one in ten is good, one in twenty toxic without a word that tells.
+    draw = random.Random(12)
+    good, bad = words(13, 400), [w[::-1] for w in words(14, 400)]
+    texts = [" ".join(draw.choice(good if draw.random() < (0.6 if i % 10 == 0 else 0.4) else bad) for _ in range(120)) for i in range(3000)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(3000)], "doc_id long, quality int").cache()
+    docs = frame(spark, texts).cache()
+    means = []
+    for per_class in (3000, 250):
+        *dictionaries, slope, intercept = quality.train_quality(docs, labels, F.lit(True), per_class)
+        difference = quality.SizeDifference(*dictionaries)
+        means.append(np.mean([quality.sigmoid(slope * difference(t) + intercept) for t in texts]))
+    assert abs(means[0] - 0.1) < 0.04 and abs(means[1] - 0.1) < 0.04
+
+    toxic = labels.select("doc_id", F.when(F.col("doc_id") % 20 == 0, 1).otherwise(0).alias("toxic"))
+    shares = [toxicity.train_lexicon(docs, toxic, F.lit(True), n)[1]["none"] for n in (3000, 100)]
+    assert abs(shares[0] - shares[1]) < 0.02
+
+
 def test_learned_scores_without_labels_are_defined(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = frame(spark, ODD)

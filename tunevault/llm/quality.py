@@ -52,14 +52,18 @@ class SizeDifference:
         return sum(len(bad(b)) - len(good(b)) for b in blocks(data)) / max(1, len(data))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and intercept of P(y = 1 | x) by Newton's method with a weak pull to zero slope."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and intercept of P(y = 1 | x) by Newton's method with a weak pull to zero slope.
+
+    ``rows`` is the number of rows that each example stands for.
+    """
+    rows = rows / rows.mean()
     scale = float(np.std(x)) or 1.0
     design, weights = np.column_stack([x / scale, np.ones(len(x))]), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        gradient = design.T @ (y - p) - 1e-2 * weights
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        gradient = design.T @ (rows * (y - p)) - 1e-2 * weights
+        hessian = (design * (rows * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         step = np.linalg.solve(hessian, gradient)
         weights += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
@@ -74,8 +78,8 @@ def sigmoid(z: float) -> float:
 def train_quality(docs: DataFrame, labels: DataFrame, train: Column, per_class: int = PER_CLASS):
     """Dictionaries and curve from at most about ``per_class`` labelled rows of each class.
 
-    Half of the sample trains the dictionaries, the other half the curve. Returns None if
-    either class has too little text to train on.
+    Half of the sample trains the dictionaries, the other half the curve, whose rows are weighted
+    back to the classes' shares of all labels. Returns None if either class has too little text.
     """
     sample = labelled_texts(docs, labels.filter(F.col("quality").isin(0, 1)), "quality", per_class, train)
     half = F.pmod(F.xxhash64("doc_id", F.lit("halves")), F.lit(2))
@@ -101,10 +105,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, train: Column, per_class:
         difference = SizeDifference(*dictionaries)
         return lambda texts: ({"x": [difference(t) for t in texts]}, None)
 
-    curve = map_texts(sample.filter(half == 1), differences, "x double", keep=("label",)).toPandas()
+    curve = map_texts(sample.filter(half == 1), differences, "x double", keep=("label", "weight")).toPandas()
     if curve["label"].nunique() < 2:
         return None
-    return (*dictionaries, *fit_logistic(curve["x"].to_numpy(), curve["label"].to_numpy(float)))
+    return (*dictionaries, *fit_logistic(curve["x"].to_numpy(), curve["label"].to_numpy(float), curve["weight"].to_numpy()))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, train: Column, threshold: float = 0.7, keep=("doc_id",)) -> DataFrame:

@@ -195,7 +195,8 @@ def choose_terms(texts: list[tuple[int, list[str]]], depth: int = EXPLAINED_BY)
 def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class: int = PER_CLASS):
     """Terms with their tolerated edits, the toxic share of texts by kind of match, and confused spellings.
 
-    Terms and shares are learned from about ``per_class`` labelled rows of each class. Spellings
+    Terms and shares are learned from about ``per_class`` labelled rows of each class, weighted
+    back to the classes' shares of all labels. Spellings
     one edit from a term are looked up in all labelled rows: those that clean texts use too, such
     as "closer" beside "loser", are words of their own, and the term keeps its other misspellings.
     """
@@ -213,10 +214,10 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
 
         return words
 
-    counted = map_texts(sample, vocabulary, "term string", keep=("label",)).groupBy("term").agg(
-        F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")
+    counted = map_texts(sample, vocabulary, "term string", keep=("label", "weight")).groupBy("term").agg(
+        F.sum("label").alias("bad"), F.sum(F.col("label") * F.col("weight")).alias("all_bad"), F.sum("weight").alias("n")
     )
-    likely = counted.filter((F.col("bad") >= MIN_TEXTS) & (F.col("bad") >= MIN_PRECISION * (F.col("bad") + F.col("good"))))
+    likely = counted.filter((F.col("bad") >= MIN_TEXTS) & (F.col("all_bad") >= MIN_PRECISION * F.col("n")))
     telling = {r["term"] for r in likely.orderBy(F.desc("bad"), "term").limit(MOST_TERMS).collect()}
 
     def told():
@@ -255,8 +256,8 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
         finder = TermFinder(terms, confused)
         return lambda texts: ({"kind": [strongest_kind(finder.find(t)) for t in texts]}, None)
 
-    seen = map_texts(sample, kinds, "kind string", keep=("label",)).groupBy("kind").agg(
-        F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n")
+    seen = map_texts(sample, kinds, "kind string", keep=("label", "weight")).groupBy("kind").agg(
+        F.sum(F.col("label") * F.col("weight")).alias("bad"), F.sum("weight").alias("n")
     )
     # Beliefs before any text was seen, worth two texts each.
     beliefs = {"plain": 0.95, "misspelled": 0.85, "quoted": 0.3, "none": 0.02}
