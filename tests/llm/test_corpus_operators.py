@@ -140,6 +140,15 @@ def test_a_clean_word_near_a_term_does_not_stop_its_misspellings(spark):
     assert [r["predicted"] for r in scored.orderBy("doc_id").collect()] == [1, 0, 1]
 
 
+def test_terms_of_a_rare_language_are_learned(spark):
+    # Made-up insults: one toxic text in a hundred is in the second language.
+    insult = lambda i: "verkku olet" if i % 100 == 0 else "you moron"
+    texts = [f"{' '.join(words(i, 6))} {insult(i)}" for i in range(1000)] + [" ".join(words(i, 8)) for i in range(1000, 2000)]
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i in range(2000)], "doc_id long, toxic int")
+    terms = toxicity.train_lexicon(frame(spark, texts), labels, F.lit(True))[0]
+    assert "moron" in terms and {"verkku", "olet"} & set(terms)
+
+
 def test_quoted_terms_weigh_less():
     finder = toxicity.TermFinder({"moron": 0})
     assert toxicity.strongest_kind(finder.find("you are a moron")) == "plain"

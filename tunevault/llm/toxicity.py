@@ -20,8 +20,8 @@ from tunevault.llm.labelled import labelled_texts
 from tunevault.session import shared_dir
 
 PER_CLASS = 6_000
-MIN_TEXTS = 3
-MIN_SHARE = 0.02
+# Where one label in ten is toxic, a neutral word has five toxic texts and no clean one once in 100,000.
+MIN_TEXTS = 5
 EXPLAINED_BY = 3
 MIN_PRECISION = 0.95
 STEM_LENGTHS = (4, 5, 6)
@@ -173,7 +173,6 @@ def choose_terms(texts: list[tuple[int, list[str]]], depth: int = EXPLAINED_BY)
     that chance put beside the real terms drop out; copies of a text have one vote.
     """
     left = [(source, set(terms), [0]) for source, terms in texts]
-    least = max(MIN_TEXTS, MIN_SHARE * len({source for source, _ in texts}))
     chosen: list[str] = []
     while True:
         votes: dict[str, set[int]] = {}
@@ -181,7 +180,7 @@ def choose_terms(texts: list[tuple[int, list[str]]], depth: int = EXPLAINED_BY)
             for term in terms:
                 votes.setdefault(term, set()).add(source)
         best = min(votes, key=lambda t: (-len(votes[t]), t.endswith("*"), -len(t), t), default=None)
-        if best is None or len(votes[best]) < least:
+        if best is None or len(votes[best]) < MIN_TEXTS:
             return chosen
         chosen.append(best)
         for _, terms, explained in left:
@@ -196,9 +195,9 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
     """Terms with their tolerated edits, the toxic share of texts by kind of match, and confused spellings.
 
     Terms and shares are learned from about ``per_class`` labelled rows of each class, weighted
-    back to the classes' shares of all labels. Spellings
-    one edit from a term are looked up in all labelled rows: those that clean texts use too, such
-    as "closer" beside "loser", are words of their own, and the term keeps its other misspellings.
+    back to the classes' shares of all labels. Possible terms, and the spellings one edit from a
+    term, are then looked up in all labelled rows. Spellings that clean texts use too, such as
+    "closer" beside "loser", are words of their own; the term keeps its other misspellings.
     """
     sample = labelled_texts(docs, labels.filter(F.col("toxic").isin(0, 1)), "toxic", per_class, train).checkpoint()
 
@@ -220,19 +219,47 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
     likely = counted.filter((F.col("bad") >= MIN_TEXTS) & (F.col("all_bad") >= MIN_PRECISION * F.col("n")))
     telling = {r["term"] for r in likely.orderBy(F.desc("bad"), "term").limit(MOST_TERMS).collect()}
 
-    def told():
-        terms_of = vocabulary()
+    known = labels.filter(train & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+
+    def imprecise(make, column: str) -> frozenset[str]:
+        """Values that ``make`` finds in texts of which too few are toxic, over all labelled rows."""
+        found = map_texts(docs, make, f"{column} string").join(known, "doc_id").groupBy(column)
+        counts = found.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
+        return frozenset(r[column] for r in counts.filter(F.col("bad") < MIN_PRECISION * F.col("n")).collect())
+
+    def spotter():
+        told: dict[str, list[str]] = {}
+
+        def spot(text):
+            if len(told) > CACHE_ENTRIES:
+                told.clear()
+            found = set()
+            for word in set(text.split()):
+                if word not in told:
+                    whole = [w for w in forms(word) if len(w) > 2]
+                    stems = [w[:n] + "*" for w in whole for n in STEM_LENGTHS if len(w) > n]
+                    told[word] = [t for t in (*whole, *stems) if t in telling]
+                found.update(told[word])
+            return found
+
+        return spot
+
+    def present():
+        spot = spotter()
 
         def find(texts):
-            terms, source = terms_of(texts)
-            out = [[] for _ in texts]
-            for row, term in zip(source, terms["term"]):
-                if term in telling:
-                    out[row].append(term)
-            return {"terms": out, "origin": list(map(origin, texts))}, None
+            found = [(row, term) for row, t in enumerate(texts) for term in spot(t or "")]
+            return {"term": [term for _, term in found]}, [row for row, _ in found]
 
         return find
 
+    # A sample too small to hold a term's clean texts cannot tell it from a rare word.
+    telling -= imprecise(present, "term")
+
+    def told():
+        spot = spotter()
+        return lambda texts: ({"terms": [sorted(spot(t)) for t in texts], "origin": list(map(origin, texts))}, None)
+
     toxic = map_texts(sample.filter("label = 1"), told, "origin long, terms array<string>", keep=()).collect()
     chosen = choose_terms([(r["origin"], r["terms"]) for r in toxic])
     terms = {t: int(len(t.rstrip("*")) >= FUZZY_LENGTH) for t in chosen}
@@ -246,11 +273,7 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
 
         return find
 
-    known = labels.filter(train & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    near = map_texts(docs, misspellings, "spelling string").join(known, "doc_id").groupBy("spelling").agg(
-        F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")
-    )
-    confused = frozenset(r["spelling"] for r in near.filter(F.col("bad") < MIN_PRECISION * F.col("n")).collect())
+    confused = imprecise(misspellings, "spelling")
 
     def kinds():
         finder = TermFinder(terms, confused)
