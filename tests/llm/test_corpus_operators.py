@@ -87,6 +87,19 @@ def test_automaton_prefers_the_format_it_learned():
     assert not any(secret_scan.best_format(formats, v, 1.0) for v in ordinary[150:])
 
 
+def test_keys_without_a_keyword_are_found(spark):
+    # Made-up keys and addresses.
+    draw = random.Random(15)
+    key = lambda: "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40))
+    page = lambda i: "/".join(words(i, 3)) + f"/page-{i}"
+    texts = [f"see {page(i)} and {page(i + 5000)} now" + (f" secret = {key()}" if i % 4 == 0 else "") for i in range(1200)]
+    planted = [f"see {page(i)} then {key()} end" for i in range(9000, 9040)]
+    found = {r["doc_id"]: [s for s in r["secrets"] if not s["rule"]] for r in secret_scan.find_secrets(frame(spark, texts + planted)).collect()}
+    assert sum(len(found[i]) for i in range(1200)) <= 12
+    hits = [s for i in range(40) for s in found[1200 + i] if planted[i][s["start"] : s["stop"]].isalnum()]
+    assert len(hits) >= 36
+
+
 def test_viterbi_equals_every_path():
     scores = np.random.default_rng(4).normal(size=(9, 2))
     labels = languages.viterbi(scores, np.array([4, 0, 5]), 0.7)

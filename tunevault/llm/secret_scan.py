@@ -4,19 +4,23 @@ Three rules find assigned values, access keys and long hexadecimal runs. The val
 find are labelled credentials: a prefix tree of their character classes is generalised by
 merging states whose continuations are statistically compatible, which gives one
 probabilistic automaton per kind. Every other candidate string is scored by how much
-likelier an automaton makes it than an automaton of ordinary strings does.
+likelier an automaton makes it than an automaton of ordinary strings does; how much is
+enough is set for each kind on credentials and ordinary strings kept out of the training.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunevault.llm.batches import map_texts
+from tunevault.session import shared_dir
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -32,7 +36,10 @@ PER_KIND = 2_000
 TRAINING_ROWS = 20_000
 MERGE_CONFIDENCE = 0.05
 MIN_VISITS = 8
+# Asked of a kind whose held-out strings are too few to set its own threshold.
 MIN_BITS_PER_CHARACTER = 3.0
+HELD_OUT = 4  # one value or text in so many
+FALSE_ALARM_COST = 10  # an ordinary string redacted, against a credential missed
 LONGEST_TRAINED = 64
 
 
@@ -54,10 +61,14 @@ CLASS_SIZES = {"9": 10, "a": 6, "g": 20, "A": 6, "G": 20}
 
 
 class FormatAutomaton:
-    """A probabilistic automaton: per state, counts of moves by character class and of ends."""
+    """A probabilistic automaton: per state, counts of moves by character class and of ends.
+
+    ``least`` is the gain over ordinary strings, in bits a character, that a credential must have.
+    """
 
     def __init__(self, moves: list[dict[str, tuple[int, int]]], ends: list[int]):
         """``moves[state][class]`` is (next state, count); state 0 is the start."""
+        self.least = 0.0
         self.rows = []
         for state, ended in zip(moves, ends):
             total = ended + sum(n for _, n in state.values()) + 1.0
@@ -180,63 +191,105 @@ def candidates(text: str, spans: list) -> list[tuple[int, int, str]]:
     return found
 
 
+def held_out(value: str) -> bool:
+    return zlib.crc32(value.encode("utf-8", "replace")) % HELD_OUT == 0
+
+
+def gain(automaton: FormatAutomaton, ordinary: FormatAutomaton, value: str) -> float:
+    """How many bits a character likelier than ordinary ``automaton`` makes ``value``."""
+    return (automaton.bits(value) - ordinary.bits(value)) / len(value)
+
+
+def set_threshold(credentials: list[float], ordinary: list[float]) -> float:
+    """The gain that best parts held-out credentials from ordinary strings, given the gains of both."""
+    if min(len(credentials), len(ordinary)) < MIN_VISITS:
+        return MIN_BITS_PER_CHARACTER
+    gains = sorted({*credentials, *ordinary})
+    own, others = np.sort(credentials), np.sort(ordinary)
+    cuts = np.array([(a + b) / 2 for a, b in zip(gains, gains[1:])] + [gains[0], gains[-1] + 1e-6])
+    missed = np.searchsorted(own, cuts) / len(own)
+    alarms = 1 - np.searchsorted(others, cuts) / len(others)
+    # Nothing that is likelier to be ordinary counts as a credential.
+    return max(0.0, float(cuts[np.argmin(missed + FALSE_ALARM_COST * alarms)]))
+
+
 def train_formats(docs: DataFrame, rows: int = TRAINING_ROWS, per_kind: int = PER_KIND) -> dict[str, FormatAutomaton]:
-    """Automata per kind, and one of ordinary strings, from about ``rows`` rows of the whole table.
+    """Automata per kind, and one of ordinary strings.
 
-    At most ``per_kind`` distinct values of a kind are learned from; a kind with fewer than 8 has
-    no automaton. Ordinary strings are long words, numbers and addresses that no rule matches.
+    Of each kind at most ``per_kind`` distinct credentials are taken, by hash from all documents;
+    a kind with fewer than 8 has no automaton. Ordinary strings are long words, numbers and
+    addresses that no rule matches, from about ``rows`` rows of the whole table.
     """
     total = docs.count()
     if not total:
         return {}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("formats")), F.lit(1 << 30)) < int(min(1.0, rows / total) * (1 << 30))
 
-    def examples():
+    def credentials():
+        def find(texts):
+            found = [(row, kind, value) for row, t in enumerate(texts) for kind, value in {(s[1], s[3]) for s in rule_spans(t or "")}]
+            return {"kind": [KINDS[k] for _, k, _ in found], "value": [v for _, _, v in found]}, [row for row, _, _ in found]
+
+        return find
+
+    def others():
         def find(texts):
             out, source = [], []
             for row, text in enumerate(texts):
-                spans = rule_spans(text or "")
-                found = {(KINDS[kind], value) for _, kind, _, value in spans}
-                taken = [(start, end) for start, _, end, _ in spans]
-                for m in re.finditer(r"(?<!\S)\S{12,}", text or ""):
-                    if len(found) < 40 and not any(a < m.end() and m.start() < b for a, b in taken):
-                        found.add(("ordinary", m[0][:LONGEST_TRAINED]))
+                text = text or ""
+                spans = rule_spans(text)
+                found, kind = set(), "other" if held_out(text) else "ordinary"
+                for m in re.finditer(r"(?<!\S)\S{12,}", text):
+                    if len(found) < 40 and not any(a < m.end() and m.start() < b for a, _, b, _ in spans):
+                        found.add((kind, m[0][:LONGEST_TRAINED]))
+                if kind == "other":
+                    found |= {("candidate", value) for _, _, value in candidates(text, spans)[:40]}
                 out += found
                 source += [row] * len(found)
             return {"kind": [k for k, _ in out], "value": [v for _, v in out]}, source
 
         return find
 
-    found = map_texts(docs.filter(draw), examples, "kind string, value string", keep=()).distinct()
-    automata = {}
-    for kind in (*KINDS, "ordinary"):
+    columns = "kind string, value string"
+    ruled = map_texts(docs, credentials, columns, keep=()).distinct()
+    found = ruled.unionByName(map_texts(docs.filter(draw), others, columns, keep=()).distinct()).checkpoint()
+    values = {}
+    for kind in (*KINDS, "ordinary", "other", "candidate"):
         own = found.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(per_kind)
-        values = [r["value"] for r in own.collect()]
-        if len(values) >= 8:
-            automata[kind] = infer_automaton(values)
+        values[kind] = [r["value"] for r in own.collect()]
+    automata = {kind: infer_automaton(values[kind]) for kind in (*KINDS, "ordinary") if len(values[kind]) >= 8}
+    if "ordinary" in automata:
+        # Texts without any long mixed string are judged by their other long words.
+        usual = values["candidate"] if len(values["candidate"]) >= MIN_VISITS else values["other"]
+        for kind in automata.keys() - {"ordinary"}:
+            # The threshold is set with an automaton that has not seen the held-out credentials.
+            trial = infer_automaton([v for v in values[kind] if not held_out(v)])
+            tried = [v for v in values[kind] if held_out(v) and candidates(v, [])]
+            gains = [[gain(trial, automata["ordinary"], v) for v in some] for some in (tried, usual)]
+            automata[kind].least = set_threshold(*gains)
     return automata
 
 
-def best_format(automata: dict[str, FormatAutomaton], value: str, least: float) -> str | None:
-    """The kind whose automaton makes ``value`` likelier than ordinary by ``least`` bits a character."""
+def best_format(automata: dict[str, FormatAutomaton], value: str, margin: float = 0.0) -> str | None:
+    """The kind whose automaton makes ``value`` likelier than ordinary by its threshold and ``margin``."""
     if "ordinary" not in automata:
         return None
-    ordinary = automata["ordinary"].bits(value)
-    gains = {kind: (a.bits(value) - ordinary) / len(value) for kind, a in automata.items() if kind != "ordinary"}
+    gains = {kind: gain(a, automata["ordinary"], value) - a.least for kind, a in automata.items() if kind != "ordinary"}
     kind = max(sorted(gains), key=gains.get, default=None)
-    return kind if kind is not None and gains[kind] >= least else None
+    return kind if kind is not None and gains[kind] >= margin else None
 
 
 SPAN = "array<struct<kind: string, start: int, stop: int, rule: boolean>>"
 
 
-def find_secrets(docs: DataFrame, least_bits: float = MIN_BITS_PER_CHARACTER, keep=("doc_id",)) -> DataFrame:
+def find_secrets(docs: DataFrame, keep=("doc_id",)) -> DataFrame:
     """Columns ``keep`` plus ``secrets``: every credential of a whole text, in order of start.
 
     A secret has its ``kind``, the code points ``start`` to ``stop`` (exclusive), and whether a
     ``rule`` found it; the others (kinds ``assign_like``, ``access_like``, ``hex_like``) have the
     format of that kind and overlap no rule's span. A null or empty text has none.
     """
+    shared_dir(docs.sparkSession)
     automata = docs.sparkSession.sparkContext.broadcast(train_formats(docs))
 
     def scanner():
@@ -248,7 +301,7 @@ def find_secrets(docs: DataFrame, least_bits: float = MIN_BITS_PER_CHARACTER, ke
                 spans = rule_spans(text or "")
                 found = [(start, kind, {"kind": KINDS[kind], "start": start, "stop": stop, "rule": True}) for start, kind, stop, _ in spans]
                 for start, stop, value in candidates(text or "", spans):
-                    kind = best_format(formats, value, least_bits)
+                    kind = best_format(formats, value)
                     if kind:
                         found.append((start, 9, {"kind": f"{kind}_like", "start": start, "stop": stop, "rule": False}))
                 out.append([span for _, _, span in sorted(found, key=lambda f: f[:2])])
