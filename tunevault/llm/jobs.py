@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunevault.llm import (
-    decontamination, languages, near_duplicates, quality, secret_scan, similar_vectors, token_counts, token_packing, toxicity, web_archive,
+    decontamination, hard_negatives, languages, line_quality, near_duplicates, quality, secret_scan, similar_vectors, token_alignment,
+    token_counts, token_packing, toxicity, web_archive,
 )
 from tunevault.llm.labelled import in_fold
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 CAPTURED_AT = "2026-01-01T00:00:00Z"
 
 
@@ -94,3 +96,21 @@ def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return decontamination.find_items(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of words, symbols and repeats of every document, and whether the quality rules keep it."""
+    ruled = line_quality.filter_lines(read_corpus(spark, root, "documents"))
+    return ruled.select("doc_id", *line_quality.COUNTS, "base_failed", "kept", "n_removed_words")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    docs = read_corpus(spark, root, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_file(COUNTING_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; the label of every seventh is off by one, as noise."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_corpus(spark, root, "embeddings"), noisy, F.col("vec_id") % 100 == 0)
