@@ -27,7 +27,7 @@ NEGATIVES = 10
 LOWEST, HIGHEST = 30, 90
 REFERENCES = 8
 SAMPLE = 2_000
-ANCHOR_BLOCK = 2_048
+ANCHOR_BLOCK = 512
 ROW_BLOCK = 8_192
 # Angles near zero carry errors of about the root of a double's precision.
 SLACK = 1e-6
@@ -117,17 +117,34 @@ def best_first(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
+def with_angles(rows: DataFrame, references) -> DataFrame:
+    """``rows`` plus ``angles``, the packed angles to the broadcast reference directions."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dims = batch.column(3).to_numpy()
+            packed, out = batch.column(4).to_pylist(), [b""] * batch.num_rows
+            for n in np.unique(dims):
+                at = np.flatnonzero(dims == n)
+                for i, row in zip(at, angles(matrix([packed[i] for i in at]), references.value[int(n)])):
+                    out[i] = row.tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "angles"])
+
+    return rows.mapInArrow(add, f"{VECTOR}, angles binary")
+
+
 class Block:
     """Anchors and rows of one block pair, with the bounds of all their scores."""
 
-    def __init__(self, frame: pd.DataFrame, references: np.ndarray):
+    def __init__(self, frame: pd.DataFrame):
         asked = frame["asked"].to_numpy()
         self.anchors, self.rows = frame[asked], frame[~asked]
         if self.empty:
             return
         self.a, self.b = matrix(self.anchors["packed"].tolist()), matrix(self.rows["packed"].tolist())
         self.anchor_ids, self.row_ids = self.anchors["vec_id"].to_numpy(), self.rows["vec_id"].to_numpy()
-        self.low, self.high = score_bounds(angles(self.a, references), lengths(self.a), angles(self.b, references), lengths(self.b))
+        angles_a, angles_b = matrix(self.anchors["angles"].tolist()), matrix(self.rows["angles"].tolist())
+        self.low, self.high = score_bounds(angles_a, lengths(self.a), angles_b, lengths(self.b))
 
     @property
     def empty(self) -> bool:
@@ -191,12 +208,12 @@ def hard_negatives(
     for dims, in rows.select("dims").distinct().collect():
         drawn = rows.filter(F.col("dims") == dims).orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("packed").collect()
         references[dims] = reference_directions(matrix([r["packed"] for r in drawn]))
-    known = spark.sparkContext.broadcast(references)
-    columns = ["vec_id", "label", "dims", "packed"]
+    rows = with_angles(rows, spark.sparkContext.broadcast(references)).checkpoint()
+    columns = ["vec_id", "label", "dims", "packed", "angles"]
     anchors = rows.filter("anchor").select(*columns)
 
     def nearest(frame: pd.DataFrame) -> pd.DataFrame:
-        block, out = Block(frame, known.value[int(frame["dims"].iloc[0])]), []
+        block, out = Block(frame), []
         if not block.empty:
             other = block.anchor_ids[:, None] != block.row_ids
             # A row whose highest possible score lies below the wanted number of sure scores is out.
@@ -218,7 +235,7 @@ def hard_negatives(
     )
 
     def below(frame: pd.DataFrame) -> pd.DataFrame:
-        block, out = Block(frame, known.value[int(frame["dims"].iloc[0])]), []
+        block, out = Block(frame), []
         if not block.empty:
             wanted_by = [[(int(p["positive_score"]), int(p["positive_id"])) for p in found] for found in block.anchors["positives"]]
             windows = [[(-(-LOWEST * score // 100), HIGHEST * score // 100) for score, _ in found] for found in wanted_by]

@@ -325,16 +325,18 @@ def redact(text: str, spans: list[tuple[int, int]], mark: str = "[secret]") -> s
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with the same columns, every secret in ``text`` replaced and ``n_chars``, if there, updated."""
     columns = docs.columns
-    found = find_secrets(docs.select("*", F.col("text").alias("__kept")), keep=("__kept", *[c for c in columns if c != "text"]))
+    # The row travels as one column, so that no column's name can clash with the scan's own.
+    found = find_secrets(docs.select("text", F.struct(*columns).alias("row")), keep=("row",))
 
     @F.pandas_udf("string")
     def replaced(text, secrets):
         return pd.Series([redact(t or "", [(x["start"], x["stop"]) for x in s], mark) for t, s in zip(text, secrets)])
 
     changed = F.size("secrets") > 0
-    text = F.when(changed, replaced("__kept", "secrets")).otherwise(F.col("__kept"))
-    redacted = found.withColumn("text", text)
+    fields = {c: F.col("row")[c] for c in columns}
+    found = found.withColumn("redacted", F.when(changed, replaced("row.text", "secrets")).otherwise(F.col("row.text")))
+    fields["text"] = F.col("redacted")
     if "n_chars" in columns:
         kind = docs.schema["n_chars"].dataType
-        redacted = redacted.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return redacted.select(*columns)
+        fields["n_chars"] = F.when(changed, F.length("redacted").cast(kind)).otherwise(fields["n_chars"])
+    return found.select(*[value.alias(c) for c, value in fields.items()])

@@ -27,7 +27,8 @@ from tunevault.session import shared_dir
 CAPACITY = 2048
 GRAIN = 8
 END_ID = 1
-CACHE_ENTRIES = 600_000
+# Entries outlive a task, so this bounds what packing leaves in a worker: about 40 MB.
+CACHE_ENTRIES = 200_000
 ROWS_PER_RANKED_GROUP = 1_000_000
 
 
