@@ -15,7 +15,6 @@ import re
 import zlib
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -282,6 +281,17 @@ def best_format(automata: dict[str, FormatAutomaton], value: str, margin: float
 SPAN = "array<struct<kind: string, start: int, stop: int, rule: boolean>>"
 
 
+def spans_of(text: str, formats: dict[str, FormatAutomaton]) -> list[dict]:
+    """Every credential of a text, in order of start; those of the rules before others."""
+    spans = rule_spans(text)
+    found = [(start, kind, {"kind": KINDS[kind], "start": start, "stop": stop, "rule": True}) for start, kind, stop, _ in spans]
+    for start, stop, value in candidates(text, spans):
+        kind = best_format(formats, value)
+        if kind:
+            found.append((start, 9, {"kind": f"{kind}_like", "start": start, "stop": stop, "rule": False}))
+    return [span for _, _, span in sorted(found, key=lambda f: f[:2])]
+
+
 def find_secrets(docs: DataFrame, keep=("doc_id",)) -> DataFrame:
     """Columns ``keep`` plus ``secrets``: every credential of a whole text, in order of start.
 
@@ -294,20 +304,7 @@ def find_secrets(docs: DataFrame, keep=("doc_id",)) -> DataFrame:
 
     def scanner():
         formats = automata.value
-
-        def scan(texts):
-            out = []
-            for text in texts:
-                spans = rule_spans(text or "")
-                found = [(start, kind, {"kind": KINDS[kind], "start": start, "stop": stop, "rule": True}) for start, kind, stop, _ in spans]
-                for start, stop, value in candidates(text or "", spans):
-                    kind = best_format(formats, value)
-                    if kind:
-                        found.append((start, 9, {"kind": f"{kind}_like", "start": start, "stop": stop, "rule": False}))
-                out.append([span for _, _, span in sorted(found, key=lambda f: f[:2])])
-            return {"secrets": out}, None
-
-        return scan
+        return lambda texts: ({"secrets": [spans_of(t or "", formats) for t in texts]}, None)
 
     return map_texts(docs, scanner, f"secrets {SPAN}", keep=keep)
 
@@ -324,19 +321,23 @@ def redact(text: str, spans: list[tuple[int, int]], mark: str = "[secret]") -> s
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with the same columns, every secret in ``text`` replaced and ``n_chars``, if there, updated."""
-    columns = docs.columns
+    shared_dir(docs.sparkSession)
+    automata = docs.sparkSession.sparkContext.broadcast(train_formats(docs))
+
+    def redactor():
+        formats = automata.value
+
+        def clean(texts):
+            found = [[(x["start"], x["stop"]) for x in spans_of(t or "", formats)] for t in texts]
+            return {"redacted": [redact(t, spans, mark) if spans else None for t, spans in zip(texts, found)]}, None
+
+        return clean
+
     # The row travels as one column, so that no column's name can clash with the scan's own.
-    found = find_secrets(docs.select("text", F.struct(*columns).alias("row")), keep=("row",))
-
-    @F.pandas_udf("string")
-    def replaced(text, secrets):
-        return pd.Series([redact(t or "", [(x["start"], x["stop"]) for x in s], mark) for t, s in zip(text, secrets)])
-
-    changed = F.size("secrets") > 0
-    fields = {c: F.col("row")[c] for c in columns}
-    found = found.withColumn("redacted", F.when(changed, replaced("row.text", "secrets")).otherwise(F.col("row.text")))
-    fields["text"] = F.col("redacted")
-    if "n_chars" in columns:
-        kind = docs.schema["n_chars"].dataType
-        fields["n_chars"] = F.when(changed, F.length("redacted").cast(kind)).otherwise(fields["n_chars"])
+    found = map_texts(docs.select("text", F.struct(*docs.columns).alias("row")), redactor, "redacted string", keep=("row",))
+    fields = {c: F.col("row")[c] for c in docs.columns}
+    fields["text"] = F.coalesce("redacted", "row.text")
+    if "n_chars" in docs.columns:
+        length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        fields["n_chars"] = F.when(F.col("redacted").isNotNull(), length).otherwise(fields["n_chars"])
     return found.select(*[value.alias(c) for c, value in fields.items()])
