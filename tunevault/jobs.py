@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunevault.catalog import load_catalog, read_table
 from tunevault.operators import artwork as art
-from tunevault.operators import browse, facets, ingest, lookup, search, upkeep, views
+from tunevault.operators import browse, changes, facets, ingest, lookup, search, text_index, upkeep, views
 from tunevault.plans.sync import planned_results, quarantine, write_sync
 from tunevault.plans.sync import sync_catalog as run_sync
 from tunevault.session import fresh_dir
@@ -423,6 +423,25 @@ def refresh_text_index(spark: SparkSession, root: str) -> DataFrame:
     return result.text_index
 
 
+def search_after_rescan(spark: SparkSession, root: str) -> DataFrame:
+    """Answers to the batch of user searches on the rescanned catalog, from its stored text index.
+
+    The rescan's tables and the requests that name an unknown field are written to a fresh folder.
+    """
+    catalog, inventory, scan_results, artwork = _inputs(spark, root)
+    folder = fresh_dir(spark, "searched")
+    after = write_sync(spark, run_sync(catalog, inventory, scan_results, artwork), folder)
+    requests = read_table(spark, root, "search_terms")
+    tables.write_tables({"search_errors": search.request_errors(requests)}, folder)
+    return text_index.search_text_index(after, f"{folder}/fts.parquet", requests)
+
+
+def rescan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the next rescan adds, removes and changes, with the names of the changed fields."""
+    catalog, inventory, scan_results, artwork = _inputs(spark, root)
+    return changes.track_changes(catalog, run_sync(catalog, inventory, scan_results, artwork).catalog)
+
+
 def write_catalog(spark: SparkSession, root: str) -> DataFrame:
     return tables.write_catalog(spark, load_catalog(spark, root), fresh_dir(spark, "catalog"))
 

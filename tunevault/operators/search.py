@@ -21,6 +21,7 @@ from tunevault import schemas
 from tunevault.catalog import Catalog
 from tunevault.functions.ordering import with_position
 from tunevault.functions.text import ascii_lower, py_ascii_lower, py_tokens, tokens
+from tunevault.operators.changes import track_changes
 from tunevault.operators.facets_filter import FacetFrame, FacetValue
 from tunevault.operators.views import search_base, search_columns
 from tunevault.session import shared_dir
@@ -365,20 +366,6 @@ def track_tokens(catalog: Catalog) -> DataFrame:
     return base.select(F.explode(every).alias("token"), "uri")
 
 
-def changed_tracks(old: Catalog, new: Catalog) -> DataFrame:
-    """URIs whose fifteen search fields differ between two catalogs, or exist in only one."""
-    old_v = search_view_struct(old).withColumnRenamed("__rec", "__old")
-    new_v = search_view_struct(new).withColumnRenamed("__rec", "__new")
-    both = old_v.join(new_v, "uri", "full_outer")
-    return both.filter(~F.col("__old").eqNullSafe(F.col("__new"))).select("uri")
-
-
-def search_view_struct(catalog: Catalog) -> DataFrame:
-    base = search_base(catalog, schemas.SEARCH_FIELDS)
-    cols = search_columns(schemas.SEARCH_FIELDS)
-    return base.select("uri", F.struct(*[c.alias(f) for f, c in cols.items()]).alias("__rec"))
-
-
 def refresh_text_index(old: Catalog, old_index: DataFrame, new: Catalog) -> DataFrame:
     """Bring postings built from ``old`` in step with ``new``, touching only changed tracks.
 
@@ -386,7 +373,7 @@ def refresh_text_index(old: Catalog, old_index: DataFrame, new: Catalog) -> Data
     renamed album or artist; removed tracks lose their postings. The result equals
     :func:`build_text_index` of ``new``.
     """
-    changed = changed_tracks(old, new)
+    changed = track_changes(old, new, schemas.SEARCH_FIELDS).select("uri")
     columns = ["token", "field", "uri", "positions"]
     kept = old_index.join(changed, "uri", "left_anti").select(*columns)
     fresh = build_text_index(new, new.track.join(changed, "uri", "left_semi"))
@@ -423,11 +410,11 @@ def field_values(catalog: Catalog) -> DataFrame:
     return exploded.select("__e.kind", "__e.field", "__e.key", "uri").filter(F.col("key").isNotNull())
 
 
-def _integer_key(value: Column) -> Column:
+def integer_key(value: Column) -> Column:
     return F.when(value.rlike("^[+-]?[0-9]+\\z"), value.try_cast("bigint").cast("string"))
 
 
-def _request_terms(requests: DataFrame) -> DataFrame:
+def request_terms(requests: DataFrame) -> DataFrame:
     """Distinct (request_id, field, value, exact) with field aliases resolved."""
     field = F.col("field")
     for alias, target in FIELD_ALIASES.items():
@@ -442,7 +429,7 @@ def request_errors(requests: DataFrame) -> DataFrame:
     report never runs the matching.
     """
     fields_ok = F.col("field").isin(*schemas.SEARCH_FIELDS, "any")
-    bad = _request_terms(requests).filter(~fields_ok)
+    bad = request_terms(requests).filter(~fields_ok)
     return bad.select("request_id", "field", F.lit("unknown field").alias("reason")).distinct()
 
 
@@ -455,7 +442,7 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     first ``limit`` kept. Requests naming an unknown field are reported, not answered.
     """
     term_key = ["field", "value", "exact"]
-    terms = _request_terms(requests)
+    terms = request_terms(requests)
     errors = request_errors(requests)
     good = terms.join(errors.select("request_id").distinct(), "request_id", "left_anti")
     sizes = good.groupBy("request_id").agg(F.count(F.lit(1)).alias("__terms"))
@@ -493,7 +480,7 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     one_field = exact_terms.filter(F.col("field") != "any").select(
         *term_key,
         F.when(is_int_field, F.lit("int")).otherwise(F.lit("text")).alias("kind"),
-        F.when(is_int_field, _integer_key(F.col("value"))).otherwise(F.col("value")).alias("key"),
+        F.when(is_int_field, integer_key(F.col("value"))).otherwise(F.col("value")).alias("key"),
     )
     exact_field_hits = one_field.join(values, ["kind", "field", "key"]).select(*term_key, "uri")
     any_keys = exact_terms.filter(F.col("field") == "any").select(
@@ -501,7 +488,7 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
         F.explode(
             F.array(
                 F.struct(F.lit("text").alias("kind"), F.col("value").alias("key")),
-                F.struct(F.lit("int").alias("kind"), _integer_key(F.col("value")).alias("key")),
+                F.struct(F.lit("int").alias("kind"), integer_key(F.col("value")).alias("key")),
             )
         ).alias("__k"),
     ).select(*term_key, "__k.kind", "__k.key")

@@ -157,6 +157,7 @@ def write_sync(spark: SparkSession, result: SyncResult, out_dir: str) -> Catalog
     Returns the catalog read back. Unused pictures are not in the written store, which is how
     they are deleted.
     """
+    from tunevault.operators.text_index import write_text_index
     from tunevault.sources.tables import read_catalog, write_tables
 
     write_tables(
@@ -166,8 +167,9 @@ def write_sync(spark: SparkSession, result: SyncResult, out_dir: str) -> Catalog
             "track": result.catalog.track,
             "quarantine": result.quarantine,
             "image_store": result.image_store,
-            "fts": result.text_index,
         },
         out_dir,
     )
-    return read_catalog(spark, out_dir)
+    written = read_catalog(spark, out_dir)
+    write_text_index(result.text_index, f"{out_dir.rstrip('/')}/fts.parquet", written.track.count())
+    return written
