@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunevault.catalog import load_catalog, read_table
+from tunevault.catalog import Catalog, load_catalog, read_table
 from tunevault.operators import artwork as art
 from tunevault.operators import browse, changes, facets, ingest, lookup, search, text_index, upkeep, views
 from tunevault.plans.sync import planned_results, quarantine, write_sync
@@ -296,24 +296,32 @@ def assign_entity_ids(spark: SparkSession, root: str) -> DataFrame:
     return ingest.assign_entity_ids(_accepted(spark, root))
 
 
-def _normalized(spark: SparkSession, root: str):
-    built = _built(spark, root)
-    accepted = ingest.validate_tracks(built).filter("accepted")
+def _normalized(spark: SparkSession, root: str, folder: str) -> Catalog:
+    """Write the accepted tracks' stored rows, and their albums and artists, and read them back."""
+    accepted = _accepted(spark, root)
     # Pictures are profiled only for accepted tracks: rejected ones never reach an album.
     images = art.track_artwork(
         art.art_tracks(accepted), read_table(spark, root, "artwork"), read_table(spark, root, "inventory")
     )
-    return ingest.normalize_tracks(accepted, images)
+    # All three tables come from one written batch, so the scan log and artwork are read once.
+    tables.write_tables({"batch": ingest.normalized_rows(accepted, images)}, folder)
+    rows = spark.read.parquet(f"{folder}/batch.parquet")
+    tables.write_tables({"artist": ingest.artist_rows(rows), "album": ingest.album_rows(rows), "track": rows.select(*ingest.TRACK_COLUMNS)}, folder)
+    return load_catalog(spark, folder)
 
 
 def normalize_tracks(spark: SparkSession, root: str) -> DataFrame:
-    track, _, _ = _normalized(spark, root)
-    return track
+    """Stored rows of the scan log's accepted tracks; their albums and artists are written beside them."""
+    return _normalized(spark, root, fresh_dir(spark, "normalized")).track
 
 
 def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
-    track, album, artist = _normalized(spark, root)
-    return upkeep.upsert_catalog(load_catalog(spark, root), track, album, artist).track
+    """The track table with the scan log's tracks in it; all three tables are written to a fresh folder."""
+    batch = _normalized(spark, root, fresh_dir(spark, "normalized"))
+    folder = fresh_dir(spark, "upserted")
+    after = upkeep.upsert_catalog(load_catalog(spark, root), batch.track, batch.album, batch.artist)
+    tables.write_tables({"artist": after.artist, "album": after.album, "track": after.track}, folder)
+    return read_table(spark, folder, "track")
 
 
 def delete_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +363,13 @@ def profile_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_images(spark: SparkSession, root: str) -> DataFrame:
-    return art.store_images(read_table(spark, root, "artwork"))
+    """Every distinct picture found; those the store lacks are written to a fresh folder, to be added to it."""
+    folder = fresh_dir(spark, "pictures")
+    tables.write_tables({"found": art.store_images(read_table(spark, root, "artwork"), keep_content=True)}, folder)
+    found = spark.read.parquet(f"{folder}/found.parquet")
+    stored = read_table(spark, root, "image_store").select("digest")
+    tables.write_tables({"added": found.join(stored, "digest", "left_anti")}, folder)
+    return found.drop("content")
 
 
 def prune_images(spark: SparkSession, root: str) -> DataFrame:

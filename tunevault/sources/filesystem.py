@@ -15,6 +15,7 @@ extractor reads WAV headers (duration) and RIFF INFO tags with the standard libr
 from __future__ import annotations
 
 import errno as errno_codes
+import multiprocessing
 import os
 import stat
 import struct
@@ -192,27 +193,94 @@ def wav_extractor(full_path: str) -> tuple[bool, int | None, dict[str, list[str]
         return True, duration, _riff_info(fh)
 
 
-def _extract_batches(media_root: str, extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+class LimitReached(Exception):
+    """A file was given up because reading it took longer than the limit."""
+
+
+def _serve(pipe, read) -> None:
+    while True:
+        path = pipe.recv()
+        try:
+            pipe.send((read(path), None))
+        except Exception as err:
+            pipe.send((None, f"{type(err).__name__}: {err}"))
+
+
+class LimitedReader:
+    """Runs ``read`` in a child process, which is ended if a file takes longer than the limit.
+
+    No signal or thread can stop a read that hangs inside the system or a decoder; ending its process can.
+    The child serves file after file and is only replaced after it was ended or died.
+    """
+
+    def __init__(self, read: Callable[[str], tuple], limit_ms: int):
+        self.read, self.limit_ms = read, limit_ms
+        self.child = None
+
+    def __call__(self, path: str) -> tuple[tuple | None, str | None]:
+        """The result of reading ``path``, or what went wrong."""
+        if self.child is None:
+            context = multiprocessing.get_context("fork")
+            self.pipe, theirs = context.Pipe()
+            self.child = context.Process(target=_serve, args=(theirs, self.read), daemon=True)
+            self.child.start()
+            theirs.close()
+        try:
+            self.pipe.send(path)
+            if self.pipe.poll(self.limit_ms / 1000):
+                return self.pipe.recv()
+            error = f"{LimitReached.__name__}: not read within {self.limit_ms} ms"
+        except (EOFError, OSError):
+            error = "ChildDied: the reading process ended by itself"
+        self.close()
+        return None, error
+
+    def close(self) -> None:
+        if self.child is not None:
+            self.child.kill()
+            self.child.join(1)  # a process stuck in the system may outlive its end; nothing waits for it
+            self.pipe.close()
+            self.child = None
+
+
+def _extract_batches(media_root: str, extractor, limit_ms: int | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def direct(path: str) -> tuple[tuple | None, str | None]:
+        try:
+            return extractor(path), None
+        except Exception as err:  # one bad file must not stop the job
+            return None, f"{type(err).__name__}: {err}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path, mtime in zip(batch["path"], batch["mtime_ms"]):
-                try:
-                    playable, duration, tags = extractor(os.path.join(media_root, path))
-                    rows.append((path, mtime, playable, duration, tags, None))
-                except Exception as err:  # one bad file must not stop the job
-                    rows.append((path, mtime, None, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(rows, columns=[f.name for f in _RESULT.fields])
+        limited = None if limit_ms is None else LimitedReader(extractor, limit_ms)
+        try:
+            for batch in batches:
+                rows = []
+                for path, mtime in zip(batch["path"], batch["mtime_ms"]):
+                    found, error = (limited or direct)(os.path.join(media_root, path))
+                    rows.append((path, mtime, *(found or (None, None, None)), error))
+                yield pd.DataFrame(rows, columns=[f.name for f in _RESULT.fields])
+        finally:
+            if limited:
+                limited.close()
 
     return run
 
 
-def extract_metadata(plan: DataFrame, media_root: str, extractor=wav_extractor, partitions: int | None = None) -> DataFrame:
+def extract_metadata(
+    plan: DataFrame, media_root: str, extractor=wav_extractor, partitions: int | None = None, limit_ms: int | None = None
+) -> DataFrame:
     """Run ``extractor`` on every planned file (columns path, mtime_ms).
 
     Returns path, mtime_ms, playable, duration, tags and error. The plan is spread
-    over ``partitions`` tasks so slow files do not serialise the job.
+    over ``partitions`` tasks so slow files do not serialise the job. With ``limit_ms`` a file
+    that takes longer is given up and reported, and the files after it are read as usual.
     """
     parts = partitions or plan.sparkSession.sparkContext.defaultParallelism
     spread = plan.select("path", "mtime_ms").repartition(parts, "path")
-    return spread.mapInPandas(_extract_batches(media_root, extractor), _RESULT)
+    return spread.mapInPandas(_extract_batches(media_root, extractor, limit_ms), _RESULT)
+
+
+def read_outcomes(results: DataFrame) -> DataFrame:
+    """(path, outcome) of extracted files: 'timeout' if given up at the limit, 'failed' or 'done'."""
+    given_up = F.col("error").startswith(f"{LimitReached.__name__}:")
+    return results.select("path", F.when(given_up, F.lit("timeout")).when(F.col("error").isNotNull(), F.lit("failed")).otherwise(F.lit("done")).alias("outcome"))
