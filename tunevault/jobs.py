@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunevault.catalog import Catalog, load_catalog, read_table
 from tunevault.operators import artwork as art
-from tunevault.operators import browse, changes, facets, ingest, lookup, search, text_index, upkeep, views
+from tunevault.operators import browse, changes, duplicates, facets, ingest, lookup, pages, search, text_index, upkeep, views
 from tunevault.plans.sync import planned_results, quarantine, write_sync
 from tunevault.plans.sync import sync_catalog as run_sync
 from tunevault.session import fresh_dir
@@ -218,6 +218,26 @@ def search_page(spark: SparkSession, root: str) -> DataFrame:
     return search.search_page(load_catalog(spark, root), [("any", "love")], limit=100, offset=100)
 
 
+def search_library(spark: SparkSession, root: str) -> DataFrame:
+    """The second page of a search for 'night' among a genre's tracks of one century and all compilations."""
+    uris = ["local:directory?type=album&genre=Rock&date=19", "local:directory", "local:track:x"]
+    scopes = [*search.uri_scopes(uris), {"artist": _compilation_keys(spark, root)}]
+    return search.search_library(load_catalog(spark, root), [("any", "night")], scopes, limit=50, offset=10)
+
+
+def open_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The pages of the artists and albums that users' searches name."""
+    return pages.open_pages(load_catalog(spark, root), read_table(spark, root, "search_terms"))
+
+
+def facet_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.facet_pages(load_catalog(spark, root))
+
+
+def duplicate_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.duplicate_tracks(load_catalog(spark, root))
+
+
 def batch_search(spark: SparkSession, root: str) -> DataFrame:
     result = search.batch_search(load_catalog(spark, root), read_table(spark, root, "search_terms"))
     return result.results

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tunevault.catalog import Catalog
 from tunevault.functions.ordering import with_position
 from tunevault.functions.text import ascii_lower, py_ascii_lower, py_tokens, tokens
 from tunevault.operators.changes import track_changes
-from tunevault.operators.facets_filter import FacetFrame, FacetValue
+from tunevault.operators.facets_filter import KNOWN_FACETS, FacetFrame, FacetValue
 from tunevault.operators.views import search_base, search_columns
 from tunevault.session import shared_dir
 
@@ -293,6 +294,41 @@ def search_page(
     return ranked.filter(page).select("pos", "uri", "name")
 
 
+def uri_scopes(uris: Iterable[str]) -> list[dict[str, str]]:
+    """The facets that scope URIs stand for; URIs that name none are dropped.
+
+    A directory URI carries facets as its query, an artist URI is that artist.
+    """
+    groups = []
+    for uri in uris:
+        if uri.startswith("local:artist:"):
+            groups.append({"artist": uri})
+        elif uri.startswith("local:directory?"):
+            facets = {k: v for k, v in parse_qsl(uri.partition("?")[2], keep_blank_values=True) if k in KNOWN_FACETS}
+            groups += [facets] if facets else []
+    return groups
+
+
+def search_library(
+    catalog: Catalog,
+    terms: Sequence[tuple[str, str]],
+    scopes: Sequence[Mapping[str, FacetValue]] | None = None,
+    limit: int = 100,
+    offset: int = 0,
+) -> DataFrame:
+    """One page of a full-text search within scopes: (pos, uri, name), by uri, ``pos`` over all matches.
+
+    A track counts once however many scopes hold it. Without ``scopes`` the whole library is
+    searched; an empty list of them holds nothing.
+    """
+    if scopes is not None and not scopes:
+        matches = fulltext(catalog, terms).limit(0)
+    else:
+        matches = fulltext(catalog, terms, scopes)
+    ranked = with_position(matches, [F.col("uri")])
+    return ranked.filter((F.col("pos") > offset) & (F.col("pos") <= offset + limit)).select("pos", "uri", "name")
+
+
 # ---------------------------------------------------------------- postings index
 
 
