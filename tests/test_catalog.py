@@ -1,7 +1,8 @@
-"""Lookups, browsing, search and upkeep on a five-track catalog built in the test.
+"""Lookups, browsing, search and upkeep on a small made-up catalog, with results worked out by hand.
 
-Artists a0, a1; albums b0, b1 (artist a0), b2 (artist a1); tracks t0-t4 with the
-dates, genres and roles that the tests need.
+Ana sings most of "Dawn Chorus" (two discs; Bo has one song on it), the Lamps made "Ferry Songs".
+"Market Day" has a malformed date, which makes its track invalid. "Unplayed" has no track, and
+nobody plays with Cy. Two songs are on no album; one of them has a malformed date.
 """
 
 import pytest
@@ -9,233 +10,277 @@ from pyspark.sql import functions as F
 
 from tunevault import schemas
 from tunevault.catalog import Catalog
-from tunevault.operators import browse, facets, lookup, search, upkeep, views
+from tunevault.operators import browse, changes, duplicates, facets, lookup, pages, search, text_index, upkeep, views
+from tunevault.session import fresh_dir, shared_dir
+
+ANA, BO, CY, LAMPS = (f"local:artist:{n}" for n in ("ana", "bo", "cy", "lamps"))
+DAWN, FERRY, MARKET, UNPLAYED = (f"local:album:{n}" for n in ("dawn", "ferry", "market", "unplayed"))
+LIGHT, GULLS, DUSK, BOAT, STALL, DEMO, BELL = (
+    f"local:track:{n}.ogg" for n in ("dawn/1", "dawn/2", "dawn/3", "ferry/1", "market/1", "demo", "bell")
+)
+ARTISTS = [
+    (ANA, "Ana Quill", "Quill, Ana", "id-ana"),
+    (BO, "Bo Tarn", None, None),
+    (CY, "Cy", None, None),
+    (LAMPS, "The Lamps", "Lamps, The", None),
+]
+ALBUMS = [
+    (DAWN, "Dawn Chorus", ANA, 3, 2, "1998", "id-dawn", ["/local/aa-30x20.png"]),
+    (FERRY, "Ferry Songs", LAMPS, 1, 1, "2004-05", None, None),
+    (MARKET, "Market Day", None, None, None, "12-1996", None, []),
+    (UNPLAYED, "Unplayed", BO, None, None, None, None, None),
+]
+# uri, name, album, artist, composer, performer, genre, track, disc, date, length, bitrate, comment, id, modified
+TRACKS = [
+    (LIGHT, "First Light", DAWN, ANA, None, None, "Folk", 1, 1, "1998-03", 61000, 192, None, "id-light", 5000),
+    (GULLS, "Gulls", DAWN, BO, ANA, None, "Folk", 2, 1, "1998-03-09", 62000, 192, "tide out, tide in", None, 6000),
+    (DUSK, "last light", DAWN, ANA, None, LAMPS, "Rock", 1, 2, "2001", 63000, 192, None, None, 7000),
+    (BOAT, "Night Boat", FERRY, LAMPS, None, None, "Rock", 7, None, None, 64000, 256, "one slow tide", None, 8000),
+    (STALL, "Stall 9", MARKET, BO, None, None, None, None, None, "2003", 65000, 128, None, None, 9000),
+    (DEMO, "first light!", None, ANA, None, None, "folk", None, None, "1999-02-30", 66000, 96, None, None, 10000),
+    (BELL, "Bell", None, None, None, LAMPS, "Folk", None, None, "31-12-2006", 67000, 96, None, None, None),
+]
 
 
-def art(i):
-    return f"local:artist:{i}"
+@pytest.fixture(scope="module")
+def small(spark):
+    shared_dir(spark)
+    return Catalog(
+        artist=spark.createDataFrame(ARTISTS, schemas.ARTIST),
+        album=spark.createDataFrame(ALBUMS, schemas.ALBUM),
+        track=spark.createDataFrame(TRACKS, schemas.TRACK),
+    )
 
 
-def alb(i):
-    return f"local:album:{i}"
+def uris(df, col="uri"):
+    return [r[col] for r in (df.orderBy("pos") if "pos" in df.columns else df.orderBy(col)).collect()]
 
 
-def trk(i):
-    return f"local:track:{i}"
+def as_set(df):
+    return {tuple(r) for r in df.collect()}
 
 
-@pytest.fixture(scope="module")
-def five(spark):
-    artists = [(art(0), "choir #0", None, "mb-a0"), (art(1), "choir #1", None, None)]
-    albums = [
-        (alb(0), "tape #0", None, None, None, None, "mb-b0", None),
-        (alb(1), "tape #1", art(0), None, None, None, None, ["/local/x-10x20.png"]),
-        (alb(2), "tape #2", art(1), None, None, None, None, None),
-    ]
-    tracks = [
-        (trk(0), "tune #0", None, None, None, None, "Rock", None, None, "2015-03-15", None, None, None, None, 1),
-        (trk(1), "tune #1", None, art(0), None, None, None, None, None, "2014", None, None, None, None, 1),
-        (trk(2), "tune #2", alb(0), None, None, None, None, None, None, "2020-09-01", None, None, None, None, 1),
-        (trk(3), "tune #3", alb(1), None, None, None, None, None, None, "2020-10-01", None, None, None, None, 1),
-        (trk(4), "tune #4", alb(2), None, art(0), art(0), None, None, None, None, None, None, None, "mb-t4", 1),
-    ]
-    return Catalog(
-        artist=spark.createDataFrame(artists, schemas.ARTIST),
-        album=spark.createDataFrame(albums, schemas.ALBUM),
-        track=spark.createDataFrame(tracks, schemas.TRACK),
-    )
+def with_comment(catalog, **comments):
+    """The catalog with other comments, by the track's constant name."""
+    column = F.lit("x")
+    for name, text in comments.items():
+        column = F.when(F.col("uri") == globals()[name], text).otherwise(column)
+    return catalog.replace(track=catalog.track.withColumn("comment", column))
 
 
-def uris(df, col="uri"):
-    return sorted(r[col] for r in df.collect())
+# ---------------------------------------------------------------- facets and lookups
 
 
-def test_counts_and_distinct(five):
-    assert lookup.count_tracks(five).first()["tracks"] == 5
-    assert uris(facets.distinct_values(five, "album"), "value") == ["tape #0", "tape #1", "tape #2"]
-    assert uris(facets.distinct_values(five, "albumartist"), "value") == ["choir #0", "choir #1"]
-    assert uris(facets.distinct_values(five, "composer"), "value") == ["choir #0"]
-    assert uris(facets.distinct_values(five, "genre"), "value") == ["Rock"]
-    assert uris(facets.distinct_values(five, "track_no"), "value") == []
+def test_counts_and_distinct_values(small):
+    assert lookup.count_tracks(small).first()["tracks"] == 7
+    assert uris(facets.distinct_values(small, "genre"), "value") == ["Folk", "Rock", "folk"]
+    assert uris(facets.distinct_values(small, "album", [("genre", "Folk")]), "value") == ["Dawn Chorus"]
+    assert uris(facets.distinct_values(small, "albumartist"), "value") == ["Ana Quill", "The Lamps"]
+    assert uris(facets.distinct_values(small, "track_no"), "value") == ["1", "2", "7"]
     with pytest.raises(ValueError):
-        facets.distinct_values(five, "bogus")
+        facets.distinct_values(small, "label")
+
+
+def test_dates_are_padded_and_must_exist(small):
+    assert uris(facets.date_facets(small), "value") == ["1998-03-01", "1998-03-09", "2001-01-01", "2003-01-01"]
+    assert uris(facets.release_years(small), "value") == ["1998", "2001", "2003"]
+
+
+def test_lookups_leave_invalid_tracks_out(small):
+    assert as_set(lookup.album_tracks(small)) == {(DAWN, LIGHT), (DAWN, GULLS), (DAWN, DUSK), (FERRY, BOAT)}
+    assert as_set(lookup.artist_tracks(small)) == {
+        (ANA, LIGHT), (ANA, GULLS), (ANA, DUSK), (ANA, DEMO), (BO, GULLS), (LAMPS, BOAT),
+    }
+    assert {r["uri"] for r in views.scan_tracks(small).collect()} == {LIGHT, GULLS, DUSK, BOAT, DEMO}
+
+
+def test_nested_records(small):
+    rec = {r["uri"]: r for r in views.nest_tracks(small).collect()}
+    assert rec[GULLS]["album"]["artists"][0]["name"] == "Ana Quill" and rec[GULLS]["composers"][0]["uri"] == ANA
+    assert rec[STALL]["album"]["artists"] == [] and rec[STALL]["album"]["date"] == "12-1996"
+    assert rec[BELL]["album"] is None and rec[BELL]["artists"] == []
 
 
-def test_dates(five):
-    assert [r["value"] for r in facets.date_facets(five).orderBy("pos").collect()] == [
-        "2014-01-01",
-        "2015-03-15",
-        "2020-09-01",
-        "2020-10-01",
+# ---------------------------------------------------------------- browsing
+
+
+def test_browse_by_role_and_facet(small):
+    assert uris(browse.browse_artists(small, roles=None)) == [ANA, BO, CY, LAMPS]
+    assert uris(browse.browse_artists(small, roles=["albumartist"])) == [ANA, BO, LAMPS]
+    assert uris(browse.browse_artists(small, roles=["composer"])) == [ANA]
+    assert uris(browse.browse_tracks(small, {"artist": ANA})) == [LIGHT, DEMO, DUSK]
+    assert uris(browse.browse_tracks(small, {"albumartist": ANA, "genre": "Folk"})) == [LIGHT, GULLS]
+    assert uris(browse.browse_tracks(small, {"date": "1998"})) == [LIGHT, GULLS]
+    assert uris(browse.browse_albums(small, {})) == [DAWN, FERRY, MARKET]
+
+
+def test_an_album_may_meet_filters_by_different_tracks(small):
+    # Bo's song is Folk, the Rock song is Ana's; no track is both.
+    both = {"artist": BO, "genre": "Rock"}
+    assert uris(browse.browse_albums(small, both)) == [DAWN]
+    assert uris(browse.browse_grouped(small, both)) == []
+    assert [(r["type"], r["uri"]) for r in browse.browse_grouped(small, {"genre": "Folk"}).orderBy("pos").collect()] == [("album", DAWN), ("track", BELL)]
+
+
+def test_drilldown_carries_the_facets(small):
+    assert uris(browse.drilldown_albums(small, {"genre": "Rock"})) == [
+        f"local:directory?genre=Rock&type=track&album={DAWN}", f"local:directory?genre=Rock&type=track&album={FERRY}",
     ]
-    assert [r["value"] for r in facets.date_facets(five, "%Y").orderBy("pos").collect()] == ["2014", "2015", "2020"]
-
-
-def test_lookups(five):
-    pairs = sorted(tuple(r) for r in lookup.album_tracks(five).collect())
-    assert pairs == [(alb(0), trk(2)), (alb(1), trk(3)), (alb(2), trk(4))]
-    by_artist = sorted(tuple(r) for r in lookup.artist_tracks(five).collect())
-    assert by_artist == [(art(0), trk(1)), (art(0), trk(3)), (art(1), trk(4))]
-
-
-def test_exact_and_fulltext_search(five):
-    assert uris(search.search_exact(five, [("any", "choir #0")])) == [trk(1), trk(3), trk(4)]
-    assert uris(search.search_exact(five, [("track_name", "tune #1"), ("track_name", "tune #2")])) == []
-    assert uris(search.fulltext(five, [("track_name", "tune")])) == [trk(i) for i in range(5)]
-    scoped = search.search_scoped(five, [("track_name", "tune")], [{"artist": art(0)}])
-    assert uris(scoped) == [trk(1), trk(3)]
-    assert uris(search.search_scoped(five, [("track_name", "tune")], [{}, {"bogus": "x"}])) == [trk(i) for i in range(5)]
-    assert uris(search.fulltext(five, [("any", "local")])) == [trk(i) for i in range(5)]
-
-
-def test_browse(five):
-    assert uris(browse.browse_artists(five, roles=None)) == [art(0), art(1)]
-    assert uris(browse.browse_artists(five, roles=["albumartist"])) == [art(0), art(1)]
-    for role in ("artist", "composer", "performer"):
-        assert uris(browse.browse_artists(five, roles=[role])) == [art(0)]
-    assert uris(browse.browse_albums(five, {})) == [alb(0), alb(1), alb(2)]
-    assert uris(browse.browse_albums(five, {"artist": art(0)})) == []
-    assert uris(browse.browse_albums(five, {"albumartist": art(0)})) == [alb(1)]
-    assert uris(browse.browse_tracks(five, {"artist": art(0)})) == [trk(1)]
-    assert uris(browse.browse_tracks(five, {"album": alb(0)})) == [trk(2)]
-    assert uris(browse.browse_tracks(five, {"albumartist": art(0)})) == [trk(3)]
-    assert uris(browse.browse_tracks(five, {"composer": art(0), "performer": art(0)})) == [trk(4)]
-
-
-def test_album_browse_differs_from_grouped_browse(spark):
-    # One track of the album has the genre, another has the date.
-    album = spark.createDataFrame([(alb(9), "Split", None, None, None, None, None, None)], schemas.ALBUM)
-    tracks = spark.createDataFrame(
-        [
-            (trk(90), "a", alb(9), None, None, None, "Jazz", None, None, "1999", None, None, None, None, 1),
-            (trk(91), "b", alb(9), None, None, None, "Rock", None, None, "2005", None, None, None, None, 1),
-        ],
-        schemas.TRACK,
-    )
-    catalog = Catalog(artist=spark.createDataFrame([], schemas.ARTIST), album=album, track=tracks)
-    assert uris(browse.browse_albums(catalog, {"genre": "Jazz", "date": "20"})) == [alb(9)]
-    assert uris(browse.browse_grouped(catalog, {"genre": "Jazz", "date": "20"})) == []
-
-
-def test_cleanup_sequence(five):
-    # Track 4 holds the last album of artist 1; track 1 keeps artist 0 once the albums are gone.
-    expected = {4: (2, 1), 2: (1, 1), 0: (1, 1), 3: (0, 1), 1: (0, 0)}
-    track = five.track
-    for i, left in expected.items():
-        track = track.filter(F.col("uri") != trk(i))
-        pruned = upkeep.prune_catalog(five.replace(track=track))
-        assert (pruned.album.count(), pruned.artist.count()) == left
-
-
-def test_numbers_no_field_can_hold_match_nothing(five):
-    assert uris(search.search_exact(five, [("track_no", "9" * 20)])) == []
-    assert uris(search.search_exact(five, [("any", "9" * 20)])) == []
-
-
-def test_near_needs_two_places_for_a_repeated_term(five):
-    track = five.track.withColumn("comment", F.when(F.col("uri") == trk(0), "tide out tide in").when(F.col("uri") == trk(1), "one tide"))
-    assert uris(search.fulltext_near(five.replace(track=track), "comment", "tide", "tide", 1)) == [trk(0)]
-
-
-def test_invalid_rows_hidden_from_scan_but_counted(spark, five):
-    bad = five.track.withColumn("date", F.when(F.col("uri") == trk(0), "31-12-2006").otherwise(F.col("date")))
-    catalog = five.replace(track=bad)
-    assert trk(0) not in uris(views.scan_tracks(catalog))
-    assert lookup.count_tracks(catalog).first()["tracks"] == 5
-    assert trk(0) not in uris(search.fulltext(catalog, [("track_name", "tune")]))
-    bad_album = five.album.withColumn("date", F.when(F.col("uri") == alb(0), "12-1996"))
-    assert trk(2) not in uris(views.scan_tracks(five.replace(album=bad_album)))
-
-
-def test_nested_records(five):
-    rec = {r["uri"]: r for r in views.nest_tracks(five).collect()}
-    assert rec[trk(0)]["album"] is None and rec[trk(0)]["artists"] == []
-    assert rec[trk(3)]["album"]["artists"][0]["uri"] == art(0)
-    assert rec[trk(2)]["album"]["artists"] == []
-    assert rec[trk(4)]["composers"][0]["name"] == "choir #0"
-
-
-def test_grouped_refs_and_drilldown(five, spark):
-    refs = browse.grouped_refs(five, {"album": alb(0)}).collect()
-    assert [(r["type"], r["uri"]) for r in refs] == [("album", alb(0))]
-    uri = browse.drilldown_albums(five, {"album": alb(0)}).collect()
-    assert sorted(r["uri"] for r in uri)[0].startswith("local:directory?album=")
-
-
-def test_phrase_never_spans_fields(spark, five):
-    track = five.track.withColumn("comment", F.when(F.col("uri") == trk(1), "one two").otherwise(F.lit("x")))
-    catalog = five.replace(track=track)
-    assert uris(search.fulltext_phrase(catalog, "comment", "one two")) == [trk(1)]
-    assert uris(search.fulltext_phrase(catalog, "any", "1 one")) == []
-    assert uris(search.fulltext_near(catalog, "comment", "two", "one", 0)) == [trk(1)]
-
-
-def test_batch_search_equals_single_searches(spark, five):
-    # Made-up search requests: exact, full text, 'any', an alias and an unknown field.
-    requests = spark.createDataFrame(
-        [
-            (1, "any", "choir #0", True),
-            (2, "track_name", "TUNE", False),
-            (2, "track_name", "TUNE", False),
-            (3, "track", "tune #3", True),
-            (4, "bogus", "x", False),
-            (5, "any", "local 4", False),
-            (6, "track_no", "03", True),
-        ],
-        schemas.SEARCH_TERMS,
+
+
+def test_pages_open_by_name(spark, small):
+    # Made-up search terms: the first names an artist, the second an album, the others nothing.
+    terms = spark.createDataFrame(
+        [(1, "composer", "Bo Tarn", True), (2, "album", "Dawn Chorus", False), (3, "artist", "bo tarn", True), (4, "any", "Cy", True)], schemas.SEARCH_TERMS
     )
-    result = search.batch_search(five, requests)
-    got = {}
-    for r in result.results.collect():
-        got.setdefault(r["request_id"], []).append((r["pos"], r["uri"]))
-    assert [u for _, u in sorted(got[1])] == uris(search.search_exact(five, [("any", "choir #0")]))
-    assert [u for _, u in sorted(got[2])] == uris(search.fulltext(five, [("track_name", "TUNE")]))
-    assert [u for _, u in sorted(got[3])] == [trk(3)]
-    assert [u for _, u in sorted(got[5])] == [trk(4)]
-    assert 4 not in got and 6 not in got
-    assert [r["request_id"] for r in result.errors.collect()] == [4]
-
-
-def test_batch_search_shares_terms_and_starts_from_the_rarest(spark, five):
-    # Made-up requests: one term shared by three requests, several terms where one
-    # matches nothing, and three terms of different sizes; answers are cut to two.
-    terms = {
-        10: [("any", "local", False)],
-        11: [("any", "local", False)],
-        12: [("any", "local", False)],
-        13: [("any", "local", False), ("any", "nomatch", False)],
-        14: [("any", "local", False), ("track_name", "tune", False), ("track", "tune #3", True)],
-        15: [("any", "local", False), ("track_name", "tune", False)],
+    guest = f"local:directory?type=track&album={DAWN}&artist={BO}"
+    assert as_set(pages.open_pages(small, terms)) == {
+        (BO, 1, "directory", guest, "Dawn Chorus"), (BO, 2, "directory", f"local:directory?type=track&album={MARKET}&artist={BO}", "Market Day"),
+        (BO, 3, "album", UNPLAYED, "Unplayed"),
+        (DAWN, 1, "track", LIGHT, "First Light"), (DAWN, 2, "track", GULLS, "Gulls"), (DAWN, 3, "track", DUSK, "last light"),
+    }
+
+
+def test_facet_pages_list_albums_once(small):
+    listed = {}
+    for r in pages.facet_pages(small).orderBy("page_uri", "pos").collect():
+        listed.setdefault(r["page_uri"].removeprefix("local:directory?"), []).append((r["type"], r["name"]))
+    assert listed == {
+        "genre=Folk": [("directory", "Dawn Chorus"), ("track", "Bell")],
+        "genre=Rock": [("directory", "Dawn Chorus"), ("directory", "Ferry Songs")],
+        "genre=folk": [("track", "first light!")],
+        "date=1998": [("directory", "Dawn Chorus")],
+        "date=2001": [("directory", "Dawn Chorus")],
+        "date=2003": [("directory", "Market Day")],
     }
-    rows = [(rid, f, v, e) for rid, ts in terms.items() for f, v, e in ts]
-    requests = spark.createDataFrame(rows, schemas.SEARCH_TERMS)
-    got = {}
-    for r in search.batch_search(five, requests, limit=2).results.collect():
-        got.setdefault(r["request_id"], []).append((r["pos"], r["uri"]))
-
-    def single(field, value, exact):
-        found = search.search_exact(five, [(field, value)]) if exact else search.fulltext(five, [(field, value)])
-        return set(uris(found))
-
-    for rid, ts in terms.items():
-        expected = sorted(set.intersection(*[single(*t) for t in ts]))[:2]
-        answer = sorted(got.get(rid, []))
-        assert [u for _, u in answer] == expected
-        assert [pos for pos, _ in answer] == list(range(1, len(expected) + 1))
-    assert 13 not in got and len(got[10]) == 2
-
-
-def test_pages_number_all_matches(five):
-    for offset, limit in [(0, 2), (1, 2), (3, 5), (5, 1)]:
-        page = [(r["pos"], r["uri"]) for r in search.search_page(five, [], limit=limit, offset=offset).orderBy("pos").collect()]
-        assert page == [(i + 1, trk(i)) for i in range(offset, min(offset + limit, 5))]
-
-
-def test_refresh_equals_rebuild(spark, five):
-    before = search.build_text_index(five)
-    renamed = five.artist.withColumn("name", F.when(F.col("uri") == art(0), "renamed").otherwise(F.col("name")))
-    after = five.replace(artist=renamed, track=five.track.filter(F.col("uri") != trk(0)))
-    refreshed = search.refresh_text_index(five, before, after)
-    rebuilt = search.build_text_index(after)
+
+
+def test_duplicates_ignore_case_and_marks_but_not_accents(spark, small):
+    assert as_set(duplicates.duplicate_tracks(small).select("title", "artist", "copies")) == {("first light", "ana quill", 2)}
+    accented = small.track.withColumn("name", F.when(F.col("uri") == DEMO, "Fïrst light").otherwise(F.col("name")))
+    assert duplicates.duplicate_tracks(small.replace(track=accented)).count() == 0
+
+
+# ---------------------------------------------------------------- search
+
+
+def test_exact_and_fulltext_search(small):
+    assert uris(search.search_exact(small, [("any", "Ana Quill")])) == [LIGHT, GULLS, DUSK, DEMO]
+    assert uris(search.search_exact(small, [("track_name", "first light")])) == []
+    assert uris(search.fulltext(small, [("track_name", "LIGHT first")])) == [LIGHT, DEMO]
+    assert uris(search.fulltext(small, [("any", "lamps")])) == [DUSK, BOAT]
+    assert uris(search.fulltext(small, [("date", "2004")])) == [BOAT]
+    assert uris(search.search_exact(small, [("track_no", "01")])) == [LIGHT, DUSK]
+    assert uris(search.search_exact(small, [("track_no", "9" * 20)])) == []
+
+
+def test_scopes(small):
+    tide = [("comment", "tide")]
+    assert uris(search.search_scoped(small, tide, [{"artist": ANA}])) == [GULLS]  # by its album artist
+    assert uris(search.search_scoped(small, tide, [{}, {"bogus": "x"}])) == [GULLS, BOAT]
+    scopes = search.uri_scopes([f"{BO}", "local:directory?type=album&genre=Rock&date=20", "local:directory", "local:track:x", "local:directory?type=album"])
+    assert scopes == [{"artist": BO}, {"genre": "Rock", "date": "20"}]
+    assert as_set(search.search_library(small, [("any", "local")], scopes)) == {(1, GULLS, "Gulls"), (2, DUSK, "last light")}
+    assert as_set(search.search_library(small, [("any", "local")], scopes, limit=5, offset=1)) == {(2, DUSK, "last light")}
+    assert search.search_library(small, [("any", "local")], []).count() == 0
+
+
+def test_phrases_and_near_terms_stay_in_one_field(small):
+    assert uris(search.fulltext_phrase(small, "comment", "slow tide")) == [BOAT]
+    assert uris(search.fulltext_phrase(small, "any", "boat one")) == []
+    # A term near itself needs two places.
+    assert uris(search.fulltext_near(small, "comment", "tide", "tide", 1)) == [GULLS]
+    assert uris(search.fulltext_near(with_comment(small, BOAT="sea wind"), "comment", "wind", "sea", 0)) == [BOAT]
+
+
+def test_result_pages_number_all_matches(small):
+    valid = sorted([LIGHT, GULLS, DUSK, BOAT, DEMO])
+    for offset, limit in [(0, 2), (1, 3), (4, 5), (5, 1)]:
+        page = as_set(search.search_page(small, [], limit=limit, offset=offset).select("pos", "uri"))
+        assert page == {(i + 1, valid[i]) for i in range(offset, min(offset + limit, 5))}
+
+
+# Made-up requests, each with the answer cut to two tracks. Request 6 names an unknown field; 7 has
+# no token; 8 and 9 need a rare and a common term; 10 mixes exact and full-text terms.
+REQUESTS = {
+    1: ([("any", "local", False)], [LIGHT, GULLS]),
+    2: ([("any", "LOCAL", False), ("any", "local", False)], [LIGHT, GULLS]),
+    3: ([("track", "Night Boat", True)], [BOAT]),
+    4: ([("any", "Ana Quill", True)], [LIGHT, GULLS]),
+    5: ([("any", "07", True)], [BOAT]),
+    6: ([("label", "x", False), ("any", "local", False)], []),
+    7: ([("any", "?!", False), ("any", "local", False)], []),
+    8: ([("any", "local", False), ("comment", "tide", False), ("artist", "tarn", False)], [GULLS]),
+    9: ([("any", "local", False), ("any", "nowhere", False)], []),
+    10: ([("genre", "Rock", True), ("album", "chorus dawn", False)], [DUSK]),
+    11: ([("any", "stall", False)], []),
+}
+
+
+def request_rows(spark):
+    rows = [(i, field, value, exact) for i, (terms, _) in REQUESTS.items() for field, value, exact in terms]
+    return spark.createDataFrame(rows + rows[:2], schemas.SEARCH_TERMS)
+
+
+def answered(results):
+    return {(r["request_id"], r["pos"], r["uri"]) for r in results.collect()}
+
+
+EXPECTED = {(i, pos, uri) for i, (_, found) in REQUESTS.items() for pos, uri in enumerate(found, 1)}
+
+
+def test_batch_search(spark, small):
+    result = search.batch_search(small, request_rows(spark), limit=2)
+    # A full-text value without a token matches nothing on its own and with others.
+    assert answered(result.results) == EXPECTED
+    assert as_set(result.errors) == {(6, "label", "unknown field")}
+
+
+def test_search_of_the_stored_index(spark, small):
+    path = f"{fresh_dir(spark, 'index')}/fts.parquet"
+    text_index.write_text_index(search.build_text_index(small), path, tracks=3_000_000)
+    assert answered(text_index.search_text_index(small, path, request_rows(spark), limit=2)) == EXPECTED
+    key = lambda df: sorted((r["token"], r["field"], r["uri"], tuple(r["positions"])) for r in df.collect())
+    assert key(text_index.read_text_index(spark, path)) == key(search.build_text_index(small))
+    wanted = spark.createDataFrame([("tide",)], "token string")
+    part = text_index.read_text_index(spark, path, wanted)
+    assert part.filter("token = 'tide'").count() == 2
+    assert part.select("token").distinct().count() < text_index.read_text_index(spark, path).select("token").distinct().count() / 4
+
+
+# ---------------------------------------------------------------- changes and upkeep
+
+
+def renamed(small):
+    """The Lamps have another name, a track is gone, another has moved, one differs in two fields, and all file times differ."""
+    artist = small.artist.withColumn("name", F.when(F.col("uri") == LAMPS, "The Lamp").otherwise(F.col("name")))
+    track = small.track.filter(F.col("uri") != STALL).withColumn("uri", F.when(F.col("uri") == BELL, "local:track:new.ogg").otherwise(F.col("uri")))
+    track = track.withColumn("genre", F.when(F.col("uri") == LIGHT, "folk").otherwise(F.col("genre")))
+    track = track.withColumn("length", F.when(F.col("uri") == LIGHT, None).otherwise(F.col("length")))
+    return small.replace(artist=artist, track=track.withColumn("last_modified", F.lit(1).cast("long")))
+
+
+def test_changes_name_the_differing_fields(small):
+    found = {(r["uri"], r["change"], tuple(r["fields"])) for r in changes.track_changes(small, renamed(small)).collect()}
+    assert found == {
+        (STALL, "removed", ()), (BELL, "removed", ()), ("local:track:new.ogg", "added", ()),
+        (LIGHT, "changed", ("genre", "length")), (DUSK, "changed", ("performer",)), (BOAT, "changed", ("albumartist", "artist")),
+    }
+    assert changes.track_changes(small, small).count() == 0
+
+
+def test_refreshed_index_equals_a_new_one(small):
+    after = renamed(small)
+    refreshed = search.refresh_text_index(small, search.build_text_index(small), after)
     key = lambda df: sorted((r["token"], r["field"], r["uri"], tuple(r["positions"])) for r in df.collect())
-    assert key(refreshed) == key(rebuilt)
+    assert key(refreshed) == key(search.build_text_index(after))
+
+
+def test_pruning_follows_the_tracks(small):
+    left = lambda catalog: (set(uris(catalog.album)), set(uris(catalog.artist)))
+    assert left(upkeep.prune_catalog(small)) == ({DAWN, FERRY, MARKET}, {ANA, BO, LAMPS})
+    # The Lamps still perform on two tracks when their album is gone; Bo still has a song.
+    fewer = small.track.filter(~F.col("uri").isin(BOAT, STALL))
+    assert left(upkeep.prune_catalog(small.replace(track=fewer))) == ({DAWN}, {ANA, BO, LAMPS})
+    alone = small.track.filter(F.col("uri") == BELL)
+    assert left(upkeep.prune_catalog(small.replace(track=alone))) == (set(), {LAMPS})

@@ -3,10 +3,11 @@
 import os
 import struct
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
-from tunevault.sources.filesystem import extract_metadata, file_inventory, wav_extractor
+from tunevault.sources.filesystem import extract_metadata, file_inventory, read_outcomes, wav_extractor
 
 
 def listing(spark, root, follow=False):
@@ -72,3 +73,26 @@ def test_a_name_that_is_not_utf8_is_an_error_row(spark, tmp_path):
         pass
     rows = {r["path"]: r["error"] for r in file_inventory(spark, str(tmp_path)).collect()}
     assert rows == {"good.wav": None, "bad\\xff.wav": "Name is not UTF-8"}
+
+
+def test_a_file_that_never_ends_is_given_up(spark, tmp_path):
+    for name in ("a.wav", "c.wav", "z.wav"):
+        (tmp_path / name).write_bytes(wav(100))
+    (tmp_path / "broken.wav").write_bytes(b"RIFF\x04\x00\x00\x00WAVE")
+    for name in ("b.wav", "d.wav"):
+        os.mkfifo(tmp_path / name)  # nobody writes to it, so opening it never ends
+    (tmp_path / "ends.wav").write_bytes(b"")
+
+    def read(path):
+        if path.endswith("ends.wav"):
+            os._exit(1)  # as a decoder that crashes
+        return wav_extractor(path)
+
+    plan = spark.createDataFrame([(n, 1) for n in sorted(os.listdir(tmp_path))], "path string, mtime_ms long")
+    start = time.monotonic()
+    results = extract_metadata(plan, str(tmp_path), read, partitions=1, limit_ms=500).collect()
+    assert time.monotonic() - start < 20
+    outcomes = {r["path"]: r["outcome"] for r in read_outcomes(spark.createDataFrame([(r["path"], r["error"]) for r in results], "path string, error string")).collect()}
+    done = dict.fromkeys(("a.wav", "c.wav", "z.wav"), "done")
+    assert outcomes == {**done, "b.wav": "timeout", "d.wav": "timeout", "broken.wav": "failed", "ends.wav": "failed"}
+    assert {r["path"]: r["duration"] for r in results if r["error"] is None} == dict.fromkeys(done, 100)

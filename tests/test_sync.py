@@ -4,11 +4,13 @@ import pytest
 from compare import rows_of_spark
 from pyspark.sql import functions as F
 
-from tunevault.catalog import load_catalog, read_table
+from tunevault import jobs, schemas
+from tunevault.catalog import Catalog, load_catalog, read_table
 from tunevault.operators.artwork import profile_images
 from tunevault.operators.search import build_text_index
 from tunevault.plans.sync import sync_catalog, write_sync
 from tunevault.session import fresh_dir
+from tunevault.streaming.ingest import MicrobatchIngest, microbatch_ingest
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +56,89 @@ def test_second_sync_changes_nothing(inputs, synced):
     assert rows_of_spark(again.catalog.album) == rows_of_spark(synced.catalog.album)
 
 
-def test_rejected_files_are_quarantined_with_a_reason(synced):
-    rows = synced.quarantine.collect()
-    assert all(r["reason"] in ("not playable", "no duration", "too short", "nameless artist", "no uri") for r in rows)
+def rescan_rows(spark):
+    """Made-up rescan of five files: one newer, one replayed, one too short, one of unknown length and one gone."""
+    stored = [("kept.ogg", 10), ("newer.ogg", 10), ("gone.ogg", 10)]
+    track = [(f"local:track:{p}", f"old {p}", None, None, None, None, "Folk", None, None, None, None, None, "old note", None, m) for p, m in stored]
+    inventory = [("kept.ogg", 10), ("newer.ogg", 20), ("new.ogg", 5), ("short.ogg", 5), ("unread.ogg", 5)]
+    tags = lambda title: {"title": [title], "artist": ["Ana Quill"]}
+    results = [
+        (1, "newer.ogg", 20, True, 900, tags("first read"), None, None),
+        (4, "newer.ogg", 20, True, 900, tags("last read"), None, None),
+        (2, "newer.ogg", 20, True, 900, tags("second read"), None, None),
+        (9, "newer.ogg", 10, True, 900, tags("read before the file changed"), None, None),
+        (3, "new.ogg", 5, True, 100, tags("new"), None, None),
+        (3, "new.ogg", 5, True, 100, tags("new"), None, None),
+        (5, "short.ogg", 5, True, 99, tags("short"), None, None),
+        (6, "unread.ogg", 5, True, None, tags("unread"), None, None),
+    ]
+    catalog = Catalog(
+        artist=spark.createDataFrame([], schemas.ARTIST), album=spark.createDataFrame([], schemas.ALBUM), track=spark.createDataFrame(track, schemas.TRACK)
+    )
+    listed = spark.createDataFrame([(p, m, None, None) for p, m in inventory], schemas.INVENTORY)
+    return catalog, listed, spark.createDataFrame(results, schemas.SCAN_RESULTS), spark.createDataFrame([], schemas.ARTWORK)
+
+
+def test_rescan_rules_by_hand(spark):
+    catalog, inventory, results, artwork = rescan_rows(spark)
+    result = sync_catalog(catalog, inventory, results, artwork)
+    rows = {r["uri"].removeprefix("local:track:"): (r["name"], r["genre"], r["comment"]) for r in result.catalog.track.collect()}
+    # The highest seq of the listed mtime wins, and no old value survives in a replaced row.
+    assert rows == {"kept.ogg": ("old kept.ogg", "Folk", "old note"), "newer.ogg": ("last read", None, None), "new.ogg": ("new", None, None)}
+    rejected = {(r["path"], r["seq"], r["stage"], r["reason"]) for r in result.quarantine.collect()}
+    assert rejected == {("short.ogg", 5, "gate", "too short"), ("unread.ogg", 6, "gate", "no duration")}
+    # Only the first planned file in path order is applied; the removal is not left out.
+    limited = sync_catalog(catalog, inventory, results, artwork, limit=1).catalog.track
+    assert {r["name"] for r in limited.collect()} == {"old kept.ogg", "old newer.ogg", "new"}
+
+
+def test_a_stopped_stream_goes_on_where_it_was(spark):
+    catalog, inventory, results, artwork = rescan_rows(spark)
+    log, out, progress = (fresh_dir(spark, name) for name in ("log", "stream", "progress"))
+
+    def run(*seqs):
+        """Add log files of the given rows, one each, and run the stream until it has read them."""
+        for seq in seqs:
+            results.filter(F.col("seq") == seq).coalesce(1).write.mode("append").parquet(log)
+        final = microbatch_ingest(spark, catalog, inventory, artwork, log, out, progress)
+        return {r["uri"].removeprefix("local:track:"): r["name"] for r in final.track.collect()}, final
+
+    assert run(4)[0] == {"kept.ogg": "old kept.ogg", "newer.ogg": "last read"}
+    # Earlier results that arrive late, and a replayed row, change nothing.
+    found, final = run(1, 3, 3, 5)
+    assert found == {"kept.ogg": "old kept.ogg", "newer.ogg": "last read", "new.ogg": "new"}
+    assert rows_of_spark(final.track) == rows_of_spark(sync_catalog(catalog, inventory, results, artwork).catalog.track)
+    assert [r["name"] for r in final.artist.collect()] == ["Ana Quill"]
+    # A batch holds its own changes only; the last version is the pruned one that was returned.
+    state = MicrobatchIngest(spark, catalog, inventory, artwork, out)
+    commits = state._commits()
+    changes = [spark.read.parquet(f"{c['folder']}/winners.parquet").count() for c in commits if c["kind"] == "changes"]
+    assert sorted(changes) == [0, 0, 1, 1, 1] and commits[-1]["batch_id"] == 4
+    last = [c for c in commits if c["kind"] == "final"][-1]
+    assert rows_of_spark(read_table(spark, last["folder"], "track")) == rows_of_spark(final.track)
+
+
+def test_merged_changes_replace_those_before(spark):
+    catalog, inventory, results, artwork = rescan_rows(spark)
+    out = fresh_dir(spark, "merged")
+    state = MicrobatchIngest(spark, catalog, inventory, artwork, out, merge_every=2)
+    state.start()
+    for batch_id, seq in enumerate((1, 3, 2)):
+        state.apply(results.filter(F.col("seq") == seq), batch_id)
+    state.apply(results.filter(F.col("seq") == 2), 2)  # a batch replayed after a stop
+    assert [c["kind"] for c in state._commits()].count("merged") == 1
+    assert {r["path"]: r["name"] for r in state.winners().collect()} == {"newer.ogg": "second read", "new.ogg": "new"}
+    assert {r["path"]: r["name"] for r in state.winners(before=1).collect()} == {"newer.ogg": "first read"}
+
+
+def test_a_batch_is_written_as_three_tables(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    batch = jobs._normalized(spark, root, fresh_dir(spark, "batch"))
+    albums, artists = ({r["uri"] for r in t.collect()} for t in (batch.album, batch.artist))
+    track = batch.track.collect()
+    assert {r["album"] for r in track} - {None} == albums and len(albums) > 1
+    assert {r[role] for r in track for role in ("artists", "composers", "performers")} - {None} <= artists
+    assert {r["artists"] for r in batch.album.collect()} - {None} <= artists
 
 
 def test_result_does_not_depend_on_partitioning(spark, inputs, synced):
