@@ -168,6 +168,29 @@ def test_quoted_terms_weigh_less():
     assert toxicity.strongest_kind(finder.find('they wrote "moron" on it')) == "quoted"
 
 
+def test_only_terms_between_a_mark_and_its_closing_mark_are_quoted():
+    # Made-up sentences.
+    finder = toxicity.TermFinder({"moron": 0})
+    long = "one two three four five six seven eight"
+    for text in [f'"{long} moron {long}", they read', "(«you moron»)", "„du moron“ stand dort", '"a ‘small’ moron" again']:
+        assert [h[3] for h in finder.find(text)] == [True], text
+    for text in ['He said "hi" then you moron "bye" now', "I said you moron get out", 'a 12" disc you moron', '"never closed you moron', '" moron']:
+        assert [h[3] for h in finder.find(text)] == [False], text
+
+
+def test_words_around_a_term_are_weighed(spark):
+    # Made-up insults, and clean texts that explain the word.
+    toxic = [f"{' '.join(words(i, 6))} you blockhead {' '.join(words(-i, 6))}" for i in range(1, 301)]
+    clean = [f"{' '.join(words(i, 6))} the term blockhead means {' '.join(words(-i, 6))}" for i in range(301, 313)]
+    plain = [" ".join(words(i, 12)) for i in range(313, 613)]
+    asked = ["get out you blockhead now", "here the term blockhead means a fool", "the term blockhead means you - now go away and leave us you blockhead"]
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(612)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(frame(spark, toxic + clean + plain + asked), labels, F.lit(True)).filter("doc_id >= 612")
+    rows = scored.orderBy("doc_id").collect()
+    assert [r["predicted"] for r in rows] == [1, 0, 1]
+    assert 0.02 < rows[1]["score"] < 0.7 < rows[0]["score"] < 1
+
+
 def test_learned_shares_do_not_depend_on_the_sample_size(spark):
     # Made-up texts: one in ten is good, one in twenty toxic without a word that tells.
     draw = random.Random(12)

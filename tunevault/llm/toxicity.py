@@ -2,14 +2,18 @@
 
 Words and word beginnings that mark labelled toxic texts form a trie. Levenshtein automata
 are run against it as one lazily built deterministic automaton, so a misspelled term costs
-no more than a lookup per letter. Each match is weighed by its context: a term inside
-quotation marks or after a reporting word says less than a term addressed to someone.
+no more than a lookup per letter. Each match is weighed by its context: whether it lies in
+somebody else's words, that is between an opening and its closing quotation mark, and what
+the words around it say. Their weights are learned from the labelled texts that use a term
+without being toxic.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +34,13 @@ MOST_TERMS = 5_000
 CONTEXT_WORDS = 4
 CACHE_ENTRIES = 200_000
 
-QUOTE_MARKS = "\"“”„«»‹›‘’"
-# Words that introduce somebody else's words, in the languages of the corpus.
-REPORTING = frozenset(
-    "called calling said says wrote quoted word term slur nannte sagte schrieb wort dit disait écrit mot "
-    "dijo llamó escribió palabra".split()
-)
+# How far the words around a term can move its evidence, in log-odds, and how many texts of
+# average toxicity stand beside those seen with a word.
+CONTEXT_LIMIT = 4.0
+CONTEXT_PRIOR = 10
+
+# Opening quotation marks, each with the marks that close it.
+QUOTATION = {'"': '"', "“": "”", "„": "“”", "”": "”", "«": "»", "»": "«", "‹": "›", "›": "‹", "‘": "’"}
 ENDS = re.compile(r"^[\W_]+|[\W_]+$")
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -121,6 +126,23 @@ class LexiconAutomaton:
         return min(filter(None, (whole and (*whole, word), best)), default=None)
 
 
+def quotations(words: list[str]) -> list[tuple[int, int]]:
+    """First and last word of every quotation, in order.
+
+    A mark opens one at the beginning of a word and closes it at the end of a word. A mark that
+    opens again before it was closed starts anew, so a stray mark quotes nothing.
+    """
+    spans, mark, start = [], "", 0
+    for position, word in enumerate(words):
+        first = word.lstrip("([{")[:1]
+        if first in QUOTATION and (not mark or first == mark):
+            mark, start = first, position
+        if mark and len(word) > 1 and word.rstrip(".,;:!?)]}")[-1:] in (*QUOTATION[mark],):
+            spans.append((start, position))
+            mark = ""
+    return spans
+
+
 class TermFinder:
     """Matches of a text's words, each with its kind: edits and whether it reads as a quotation.
 
@@ -131,8 +153,8 @@ class TermFinder:
         self.automaton, self.confused = LexiconAutomaton(terms), confused
         self.known: dict[str, tuple[int, str, str] | None] = {}
 
-    def find(self, text: str) -> list[tuple[int, str, int, bool, str]]:
-        """(word position, term, edits, quoted, spelling) of every match in a whole text."""
+    def find(self, text: str) -> list[tuple[int, str, int, bool, str, frozenset[str]]]:
+        """(word position, term, edits, quoted, spelling, words around it) of every match in a whole text."""
         words, known, hits = text.split(), self.known, []
         if len(known) > CACHE_ENTRIES:
             known.clear()
@@ -146,17 +168,20 @@ class TermFinder:
                     match = None
                 known[word] = match
             if match:
-                hits.append((position, match[1], match[0], self.quoted(words, position), match[2]))
-        return hits
+                hits.append((position, match))
+        spans = quotations(words) if hits else []
+        return [(p, term, edits, in_spans(spans, p), spelling, around(words, p)) for p, (edits, term, spelling) in hits]
+
 
-    @staticmethod
-    def quoted(words: list[str], position: int) -> bool:
-        before = words[max(0, position - CONTEXT_WORDS) : position]
-        after = words[position + 1 : position + 1 + CONTEXT_WORDS]
-        word = words[position]
-        opened = word[0] in QUOTE_MARKS or any(w[0] in QUOTE_MARKS for w in before)
-        closed = word.rstrip(".,;:!?")[-1:] in (*QUOTE_MARKS,) or any(w.rstrip(".,;:!?")[-1:] in (*QUOTE_MARKS,) for w in after)
-        return (opened and closed) or any(not REPORTING.isdisjoint(forms(w)) for w in before[-2:])
+def in_spans(spans: list[tuple[int, int]], position: int) -> bool:
+    at = bisect_right(spans, (position, math.inf)) - 1
+    return at >= 0 and position <= spans[at][1]
+
+
+def around(words: list[str], position: int) -> frozenset[str]:
+    """The words within ``CONTEXT_WORDS`` of a position, without the word there."""
+    near = words[max(0, position - CONTEXT_WORDS) : position] + words[position + 1 : position + 1 + CONTEXT_WORDS]
+    return frozenset(form for word in near for form in forms(word)[:1])
 
 
 def origin(text: str) -> int:
@@ -192,7 +217,7 @@ def choose_terms(texts: list[tuple[int, list[str]]], depth: int = EXPLAINED_BY)
 
 
 def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class: int = PER_CLASS):
-    """Terms with their tolerated edits, the toxic share of texts by kind of match, and confused spellings.
+    """Terms with their tolerated edits, toxic shares by kind of match, confused spellings, and context weights.
 
     Terms and shares are learned from about ``per_class`` labelled rows of each class, weighted
     back to the classes' shares of all labels. Possible terms, and the spellings one edit from a
@@ -275,17 +300,53 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
 
     confused = imprecise(misspellings, "spelling")
 
-    def kinds():
+    def evidence():
         finder = TermFinder(terms, confused)
-        return lambda texts: ({"kind": [strongest_kind(finder.find(t)) for t in texts]}, None)
 
-    seen = map_texts(sample, kinds, "kind string", keep=("label", "weight")).groupBy("kind").agg(
-        F.sum(F.col("label") * F.col("weight")).alias("bad"), F.sum("weight").alias("n")
+        def find(texts):
+            found = []
+            for row, text in enumerate(texts):
+                hits = finder.find(text)
+                found.append((row, True, strongest_kind(hits)))
+                found += [(row, False, word) for word in frozenset().union(*(h[5] for h in hits if not h[3]))]
+            return {"is_kind": [k for _, k, _ in found], "value": [v for _, _, v in found]}, [row for row, _, _ in found]
+
+        return find
+
+    seen = map_texts(sample, evidence, "is_kind boolean, value string", keep=("label", "weight")).groupBy("is_kind", "value").agg(
+        F.sum(F.col("label") * F.col("weight")).alias("bad"), F.sum("weight").alias("n"), F.sum(1 - F.col("label")).alias("clean")
     )
+    # A word speaks for a harmless use only if several clean texts have it beside a term.
+    seen = seen.filter(F.col("is_kind") | (F.col("clean") >= MIN_TEXTS)).collect()
     # Beliefs before any text was seen, worth two texts each.
     beliefs = {"plain": 0.95, "misspelled": 0.85, "quoted": 0.3, "none": 0.02}
-    shares = {r["kind"]: (r["bad"], r["n"]) for r in seen.collect()}
-    return terms, {k: (shares.get(k, (0, 0))[0] + 2 * p) / (shares.get(k, (0, 0))[1] + 2) for k, p in beliefs.items()}, confused
+    counts = {r["value"]: (r["bad"], r["n"]) for r in seen if r["is_kind"]}
+    shares = {k: (counts.get(k, (0, 0))[0] + 2 * p) / (counts.get(k, (0, 0))[1] + 2) for k, p in beliefs.items()}
+    usual = shares["plain"]
+    context = {
+        r["value"]: log_odds((r["bad"] + CONTEXT_PRIOR * usual) / (r["n"] + CONTEXT_PRIOR)) - log_odds(usual)
+        for r in seen if not r["is_kind"]
+    }
+    return terms, shares, confused, context
+
+
+def log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
+
+
+def toxic_share(hits: list, shares: dict[str, float], context: dict[str, float]) -> float:
+    """How likely a text with these matches is toxic, by its most telling match.
+
+    A match starts from the share of toxic texts of its kind; the words around it then raise or lower that.
+    """
+    if not hits:
+        return shares["none"]
+
+    def weigh(hit):
+        moved = sum(context.get(word, 0.0) for word in hit[5])
+        return log_odds(shares[strongest_kind([hit])]) + max(-CONTEXT_LIMIT, min(CONTEXT_LIMIT, moved))
+
+    return 1 / (1 + math.exp(-max(map(weigh, hits))))
 
 
 def strongest_kind(hits: list) -> str:
@@ -306,12 +367,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, threshold:
     model = spark.sparkContext.broadcast(train_lexicon(docs, labels, train))
 
     def scorer():
-        terms, shares, confused = model.value
+        terms, shares, confused, context = model.value
         finder = TermFinder(terms, confused)
 
         def score(texts):
             found = [finder.find(t or "") for t in texts]
-            scores = [shares[strongest_kind(hits)] for hits in found]
+            scores = [toxic_share(hits, shares, context) for hits in found]
             matches = [[{"term": t, "n": n} for t, n in sorted(Counter(h[1] for h in hits).items())] for hits in found]
             return {"score": scores, "predicted": [int(s >= threshold) for s in scores], "matches": matches}, None
 
