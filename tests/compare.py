@@ -5,7 +5,7 @@ import decimal
 
 import duckdb
 
-TABLES = ("artist", "album", "track", "inventory", "scan_results", "artwork", "search_terms")
+TABLES = ("artist", "album", "track", "inventory", "scan_results", "artwork", "image_store", "search_terms")
 
 
 def normalize(value):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunevault.catalog import Catalog, load_catalog, read_table
 from tunevault.operators import artwork as art
-from tunevault.operators import browse, changes, duplicates, facets, ingest, lookup, pages, search, text_index, upkeep, views
+from tunevault.operators import browse, changes, duplicates, facets, health, ingest, lookup, pages, search, text_index, upkeep, views
 from tunevault.plans.sync import planned_results, quarantine, write_sync
 from tunevault.plans.sync import sync_catalog as run_sync
 from tunevault.session import fresh_dir
@@ -238,6 +238,25 @@ def duplicate_tracks(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_tracks(load_catalog(spark, root))
 
 
+def merge_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists after merging, with their numbers of tracks and albums; the merged catalog is written to a fresh folder."""
+    folder = fresh_dir(spark, "merged")
+    catalog = load_catalog(spark, root)
+    tables.write_tables({"groups": duplicates.artist_groups(catalog.artist)}, folder)
+    groups = spark.read.parquet(f"{folder}/groups.parquet")
+    merged = duplicates.merge_artists(catalog, groups)
+    tables.write_tables({"artist": merged.artist, "album": merged.album, "track": merged.track}, folder)
+    return duplicates.artist_uses(load_catalog(spark, folder), groups)
+
+
+def check_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return health.check_catalog(load_catalog(spark, root), read_table(spark, root, "image_store"))
+
+
+def collection_summary(spark: SparkSession, root: str) -> DataFrame:
+    return health.collection_summary(load_catalog(spark, root))
+
+
 def batch_search(spark: SparkSession, root: str) -> DataFrame:
     result = search.batch_search(load_catalog(spark, root), read_table(spark, root, "search_terms"))
     return result.results
