@@ -168,6 +168,24 @@ def test_quoted_terms_weigh_less():
     assert toxicity.strongest_kind(finder.find('they wrote "moron" on it')) == "quoted"
 
 
+def test_a_rare_language_keeps_its_letter_groups(spark):
+    # Made-up languages: thirty with many long texts, and one with three short ones.
+    def word(language, draw):
+        letters = random.Random(language).sample("abcdefghijklmnopqrstuvwxyz", 8)
+        return "".join(draw.choice(letters) for _ in range(6))
+
+    def text(language, seed, n):
+        draw = random.Random(seed)
+        return " ".join(word(language, draw) for _ in range(n))
+
+    rows = [(i, text(i % 30, i, 80), f"l{i % 30}") for i in range(600)] + [(600 + i, text(99, i, 8), "rare") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    names, grams, *_ = languages.train_languages(docs, F.lit(True), grams_per_language=40)
+    assert len(names) == 31 and "rare" in names and len(grams) <= 31 * 40
+    asked = docs.unionByName(spark.createDataFrame([(700, text(99, 77, 30), None)], docs.schema))
+    assert languages.label_languages(asked, F.lit(True)).filter("doc_id = 700").first()["lang_pred"] == "rare"
+
+
 def test_only_terms_between_a_mark_and_its_closing_mark_are_quoted():
     # Made-up sentences.
     finder = toxicity.TermFinder({"moron": 0})

@@ -12,7 +12,7 @@ from collections import Counter
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunevault.llm.batches import map_texts
@@ -29,7 +29,7 @@ SCRIPTS = [
 _STARTS = [start for start, _ in SCRIPTS]
 
 PER_LANGUAGE = 2_000
-MOST_GRAMS = 200_000
+GRAMS_PER_LANGUAGE = 50_000
 SWITCH_PENALTY = 8.0
 WORD_CLIP = 6.0
 WRONG_SCRIPT = -50.0
@@ -130,8 +130,11 @@ def viterbi(emissions: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     return labels
 
 
-def train_languages(docs: DataFrame, train: Column, per_language: int = PER_LANGUAGE):
-    """N-gram scores from about ``per_language`` rows of each language that ``train`` admits."""
+def train_languages(docs: DataFrame, train: Column, per_language: int = PER_LANGUAGE, grams_per_language: int = GRAMS_PER_LANGUAGE):
+    """N-gram scores from about ``per_language`` rows of each language that ``train`` admits.
+
+    Every language keeps its own ``grams_per_language`` commonest n-grams, however rare it is.
+    """
     sample = class_sample(docs.filter(train).select("doc_id", "text", "lang"), "lang", per_language)
 
     def counter():
@@ -153,7 +156,8 @@ def train_languages(docs: DataFrame, train: Column, per_language: int = PER_LANG
         return count
 
     counted = map_texts(sample, counter, "gram string, n long", keep=("lang",)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "lang", "gram").limit(MOST_GRAMS).toPandas()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    rows = counted.withColumn("rank", rank).filter(F.col("rank") <= grams_per_language).drop("rank").toPandas()
     languages = sorted(rows["lang"].unique())
     index = {name: k for k, name in enumerate(languages)}
     counts: dict[str, np.ndarray] = {}
