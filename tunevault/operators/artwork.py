@@ -141,7 +141,7 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + "\\z"
 
 
 def parent_folder(path: Column) -> Column:
