@@ -268,6 +268,26 @@ def test_decontamination_finds_items_in_long_documents(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(frame(spark, texts), items).collect()) == [1, 2, 3, 4]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["So it was too, short!", "too very short", "short", None, "", "a b c d e", "Too short? too short."]
+    items = spark.createDataFrame([(1, "Too short"), (2, "short"), (3, "b c d e"), (4, ""), (5, "..."), (6, None)], "item_id long, text string")
+    found = decontamination.find_items(frame(spark, texts), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (0, 2), (1, 2), (2, 2), (5, 3), (6, 1), (6, 2)]
+    assert {(r["shared"], r["shingles"], r["containment"]) for r in found} == {(1, 1, 1.0)}
+    assert decontamination.drop_contaminated(frame(spark, texts), items).count() == len(texts)
+
+
+def test_found_items_equal_brute_force(spark):
+    passages = [" ".join(words(700 + i, 6 + 9 * i)) for i in range(12)]
+    cut = lambda text, share: " ".join(text.split()[: int(len(text.split()) * share)])
+    texts = [" ".join(words(800 + i, 40 * i)) + " " + cut(passages[i % 12], (1, 0.9, 0.7)[i % 3]) + " " + " ".join(words(900 + i, 30)) for i in range(36)]
+    runs = lambda text: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)}
+    share = lambda text, item: len(runs(text) & runs(item)) / len(runs(item))
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(frame(spark, texts), items).collect()}
+    assert got == {(d, i) for d, text in enumerate(texts) for i, item in enumerate(passages) if share(text, item) >= 0.8} != set()
+
+
 def test_similar_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(13)
     centres = draw.normal(size=(12, 16))

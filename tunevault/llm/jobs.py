@@ -16,6 +16,7 @@ from tunevault.llm import (
     token_counts, token_packing, toxicity, web_archive,
 )
 from tunevault.llm.labelled import in_fold
+from tunevault.session import fresh_dir
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -87,6 +88,21 @@ def archive_records(spark: SparkSession, root: str) -> DataFrame:
     return web_archive.derive_records(web_archive.response_records(read_corpus(spark, root, "pages"), CAPTURED_AT))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Text and metadata records of every page with a url.
+
+    The records are also written as WARC files, and the ids of pages without a url, which the
+    format cannot hold, as a table; both lie with the records in one fresh folder.
+    """
+    folder = fresh_dir(spark, "page-archive")
+    pages = read_corpus(spark, root, "pages")
+    pages.filter("url is null").select("page_id").write.parquet(f"{folder}/without_url.parquet")
+    web_archive.page_records(pages, CAPTURED_AT).write.parquet(f"{folder}/records.parquet")
+    records = spark.read.parquet(f"{folder}/records.parquet")
+    web_archive.write_warc(records, f"{folder}/warc", compression="none")
+    return records.select("page_id", F.col("record_type").alias("type"), "record_id", "refers_to", "target_uri", "block")
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-equal texts that each document belongs to."""
     classes = near_duplicates.near_duplicates(read_corpus(spark, root, "documents"))

@@ -10,6 +10,7 @@ enough is set for each kind on credentials and ordinary strings kept out of the
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 import zlib
@@ -178,14 +179,31 @@ def rule_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
+def merged(spans: list) -> list[tuple[int, int]]:
+    """(start, end) of the runs of overlapping spans, which are sorted by start."""
+    runs = []
+    for start, _, end, _ in spans:
+        if runs and start < runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(runs[-1][1], end))
+        else:
+            runs.append((start, end))
+    return runs
+
+
+def overlaps(runs: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the sorted, separate ``runs`` shares a character with ``start`` to ``end``."""
+    at = bisect.bisect_left(runs, (end,)) - 1
+    return at >= 0 and runs[at][1] > start
+
+
 def candidates(text: str, spans: list) -> list[tuple[int, int, str]]:
     """(start, end, value) of long mixed strings that overlap no span."""
-    found = []
+    found, runs = [], merged(spans)
     for m in CANDIDATE.finditer(text):
         value = m[0]
         if value.isalpha() or value.isdigit() or not any("0" <= c <= "9" for c in value):
             continue
-        if not any(start < m.end() and m.start() < end for start, _, end, _ in spans):
+        if not overlaps(runs, m.start(), m.end()):
             found.append((m.start(), m.end(), value))
     return found
 
@@ -237,9 +255,10 @@ def train_formats(docs: DataFrame, rows: int = TRAINING_ROWS, per_kind: int = PE
             for row, text in enumerate(texts):
                 text = text or ""
                 spans = rule_spans(text)
+                runs = merged(spans)
                 found, kind = set(), "other" if held_out(text) else "ordinary"
                 for m in re.finditer(r"(?<!\S)\S{12,}", text):
-                    if len(found) < 40 and not any(a < m.end() and m.start() < b for a, _, b, _ in spans):
+                    if len(found) < 40 and not overlaps(runs, m.start(), m.end()):
                         found.add((kind, m[0][:LONGEST_TRAINED]))
                 if kind == "other":
                     found |= {("candidate", value) for _, _, value in candidates(text, spans)[:40]}

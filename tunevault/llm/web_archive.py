@@ -3,43 +3,31 @@
 Every response gives two records that name it in WARC-Refers-To: a ``metadata`` record with
 the source's HTTP headers, digest, title and language, and a ``conversion`` record with the
 page's text. The two name each other, so any of the three leads to the others.
+Pages whose responses are not kept are archived as a conversion record and a metadata record
+that refers to it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import html
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunevault.llm.batches import map_texts
+from tunevault.llm.html_text import on_one_line, read_page
 
 END = "\r\n"
 HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)")
-BLOCK_TAG = re.compile(
-    r"(?i)</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|aside|main|form|pre|blockquote|body|head|html)\b[^<>]*>"
-)
-TAG = re.compile(r"""<[/!?a-zA-Z](?:"[^"<]*"|'[^'<]*'|[^'"<>])*+>""")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-LANGUAGE = re.compile(r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([A-Za-z0-9-]+)""")
 
-
-def plain_text(page: str) -> str:
-    """Visible text of an HTML page: one line per block, entities decoded, white space collapsed."""
-    text = TAG.sub("", BLOCK_TAG.sub("\n", HIDDEN.sub(" ", page)))
-    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
+def plain_text(text: str) -> str:
+    """A page's text with one line per block and white space collapsed."""
+    lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
-def title_of(page: str) -> str:
-    found = TITLE.search(page)
-    return " ".join(html.unescape(found[1]).split()) if found else ""
-
-
 def record_id(*parts: Column) -> Column:
     """A record id that depends only on ``parts``, so repeated runs name records alike."""
     digest = F.md5(F.concat_ws("\n", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]))
@@ -77,11 +65,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     def reader():
         def read(pages):
-            languages = [LANGUAGE.search(p) for p in pages]
+            found = [read_page(p) for p in pages]
             return {
-                "title": [title_of(p) for p in pages],
-                "language": [found[1] if found else "" for found in languages],
-                "converted": [plain_text(p) for p in pages],
+                "title": [" ".join(p.title.split()) for p in found],
+                "language": [" ".join(p.language.split()) for p in found],
+                "converted": [plain_text(p.text) for p in found],
                 "digest": [hashed(p) for p in pages],
             }, None
 
@@ -114,6 +102,43 @@ def derive_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_records(pages: DataFrame, captured_at: str) -> DataFrame:
+    """Two records per page that has a url: ``page_id, record_type, record_id, refers_to, target_uri,
+    date, content_type, content_length, block_digest, block``.
+
+    The ``conversion`` record holds the page's text on one line, the ``metadata`` record its title
+    and language and refers to the conversion. Null html counts as empty, which gives two empty
+    blocks. Ids depend on the page alone, so a repeated run names records alike, and wholly equal
+    rows share theirs. Other columns of ``pages`` are left out.
+    """
+
+    def reader():
+        def read(pages):
+            found = [read_page(p) for p in pages]
+            # A line break would end the metadata field that holds the language.
+            fields = [(("title", on_one_line(p.title)), ("language", re.sub(r"[\r\n]+", " ", p.language))) for p in found]
+            return {
+                "converted": [on_one_line(p.text) for p in found],
+                "described": ["".join(f"{name}: {value}{END}" for name, value in page if value) for page in fields],
+            }, None
+
+        return read
+
+    held = pages.filter(F.col("url").isNotNull())
+    own = record_id(F.lit("page"), F.col("page_id"), F.col("url"), F.coalesce("html", F.lit("")))
+    held = held.select("page_id", F.col("url").alias("target_uri"), own.alias("page"), F.coalesce("html", F.lit("")).alias("payload"))
+    parsed = map_texts(held, reader, "converted string, described string", keep=("page_id", "target_uri", "page"), text="payload")
+    conversion_id = record_id(F.lit("conversion"), F.col("page"))
+    kinds = F.array(
+        _record("conversion", conversion_id, F.lit(None).cast("string"), "text/plain; charset=utf-8", F.col("converted")),
+        _record("metadata", record_id(F.lit("metadata"), F.col("page")), conversion_id, "application/warc-fields", F.col("described")),
+    )
+    return parsed.select("page_id", "target_uri", F.inline(kinds)).select(
+        "page_id", "record_type", "record_id", F.col("related_id").alias("refers_to"), "target_uri", F.lit(captured_at).alias("date"),
+        "content_type", F.octet_length("block").cast("long").alias("content_length"), sha256(F.col("block")).alias("block_digest"), "block",
+    )
+
+
 def hashed(text: str) -> str:
     return "sha256:" + hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
 
@@ -143,6 +168,10 @@ def serialised(records: DataFrame) -> DataFrame:
     return records.select(F.concat(head, F.lit(END * 2), "block", F.lit(END + "\r")).alias("record"))
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzip-compressed WARC files, one per partition, to a new folder."""
-    serialised(records).write.option("lineSep", "\n").option("compression", "gzip").text(path)
+def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write records as WARC files, one per partition, to a new folder.
+
+    With gzip a file is compressed as a whole. Readers that seek to single records need files
+    without compression ("none").
+    """
+    serialised(records).write.option("lineSep", "\n").option("compression", compression).text(path)
