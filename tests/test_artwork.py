@@ -111,3 +111,16 @@ def test_sizes_from_names(spark):
         ("b1", "/local/abc.png", None, None),
         ("b1", "/local/d-1x2.PNG", None, None),
     ]
+
+
+def test_flat_folder_gives_every_track_all_pictures_without_pairing_rows(spark):
+    n_tracks, n_pictures = 40, 30
+    tracks = spark.createDataFrame([(f"flat/{i}.mp3",) for i in range(n_tracks)] + [("flat/0.mp3",), ("bare/x.mp3",)], "path string")
+    names = [f"flat/cover{i}.png" for i in range(n_pictures)]
+    inventory = spark.createDataFrame([(name, None) for name in names], "path string, error string")
+    rows = [(i, name, "folder", png(i + 1, 7)) for i, name in enumerate(names)] + [(99, "flat/1.mp3", "image", png(99, 7))]
+    artwork = spark.createDataFrame(rows, "art_id long, path string, kind string, content binary")
+    got = {r["path"]: r["images"] for r in art.track_artwork(tracks, artwork, inventory, ["cover*.png"]).collect()}
+    assert sorted(got) == sorted(f"flat/{i}.mp3" for i in range(n_tracks))
+    assert all(len(images) == n_pictures + (path == "flat/1.mp3") and images == sorted(images) for path, images in got.items())
+    assert art.match_folder_art(tracks, inventory, ["cover*.png"]).count() == n_tracks * n_pictures

@@ -154,13 +154,19 @@ def art_tracks(built: DataFrame) -> DataFrame:
     return built.filter(named).select("path").distinct()
 
 
-def match_folder_art(tracks: DataFrame, inventory: DataFrame, patterns: Sequence[str] = DEFAULT_ART_PATTERNS) -> DataFrame:
-    """(path, image_path): listed image files in exactly the track's own folder."""
+def folder_pictures(tracks: DataFrame, inventory: DataFrame, patterns: Sequence[str] = DEFAULT_ART_PATTERNS) -> DataFrame:
+    """(folder, image_path): listed image files in the folders of ``tracks``, each once."""
     regex = "|".join(f"(?:{glob_to_regex(p)})" for p in patterns)
     files = inventory.filter(F.col("error").isNull()).select(F.col("path").alias("image_path"))
-    images = files.filter(last_component(F.col("image_path")).rlike(regex)).withColumn("__dir", parent_folder(F.col("image_path")))
-    keyed = tracks.select("path").withColumn("__dir", parent_folder(F.col("path")))
-    return keyed.join(images, "__dir").select("path", "image_path").distinct()
+    images = files.filter(last_component(F.col("image_path")).rlike(regex)).distinct()
+    folders = tracks.select(parent_folder(F.col("path")).alias("folder")).distinct()
+    return images.withColumn("folder", parent_folder(F.col("image_path"))).join(folders, "folder", "left_semi").select("folder", "image_path")
+
+
+def match_folder_art(tracks: DataFrame, inventory: DataFrame, patterns: Sequence[str] = DEFAULT_ART_PATTERNS) -> DataFrame:
+    """(path, image_path): listed image files in exactly the track's own folder."""
+    keyed = tracks.select("path").distinct().withColumn("folder", parent_folder(F.col("path")))
+    return keyed.join(folder_pictures(tracks, inventory, patterns), "folder").select("path", "image_path")
 
 
 def art_index(artwork: DataFrame) -> DataFrame:
@@ -173,12 +179,15 @@ def art_index(artwork: DataFrame) -> DataFrame:
     return profiled.filter(F.col("format") != "unknown").select("path", "kind", "uri")
 
 
-def relevant_artwork(tracks: DataFrame, artwork: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Artwork rows that belong to ``tracks``: embedded at their paths, or folder art paired with them."""
-    embedded = artwork.filter(F.col("kind").isin(*EMBEDDED_KINDS)).join(tracks.select("path"), "path", "left_semi")
-    folder_paths = pairs.select(F.col("image_path").alias("path")).distinct()
-    folder = artwork.filter(F.col("kind") == FOLDER_KIND).join(folder_paths, "path", "left_semi")
-    return embedded.unionByName(folder)
+def embedded_artwork(tracks: DataFrame, artwork: DataFrame) -> DataFrame:
+    """Artwork rows embedded at the paths of ``tracks``."""
+    return artwork.filter(F.col("kind").isin(*EMBEDDED_KINDS)).join(tracks.select("path"), "path", "left_semi")
+
+
+def folder_artwork(artwork: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Folder-art rows of the image files that ``pictures`` (folder, image_path) lists."""
+    listed = pictures.select(F.col("image_path").alias("path"))
+    return artwork.filter(F.col("kind") == FOLDER_KIND).join(listed, "path", "left_semi")
 
 
 def track_artwork(
@@ -186,19 +195,16 @@ def track_artwork(
 ) -> DataFrame:
     """(path, images): each track's embedded pictures and folder art as sorted store URIs.
 
-    Only the pictures that belong to ``tracks`` are read and profiled, each once; the
-    result is then spread to its tracks by joining small (path, uri) rows.
+    Only the pictures that belong to ``tracks`` are read and profiled, each once. Folder art is
+    gathered once per folder and then given to the folder's tracks, so a flat folder of many
+    tracks and pictures never becomes a row for each pair. Tracks without a picture have no row.
     """
-    pairs = match_folder_art(tracks, inventory, patterns)
-    owners = tracks.select(
-        F.col("path").alias("art_path"), F.col("path").alias("track_path"), F.lit(True).alias("embedded")
-    ).unionByName(
-        pairs.select(F.col("image_path").alias("art_path"), F.col("path").alias("track_path"), F.lit(False).alias("embedded"))
-    )
-    wanted = owners.select(F.col("art_path").alias("path")).distinct()
-    pictures = artwork.filter(F.col("kind").isin(*EMBEDDED_KINDS, FOLDER_KIND)).join(wanted, "path", "left_semi")
-    profiled = art_index(pictures).withColumn("embedded", F.col("kind").isin(*EMBEDDED_KINDS))
-    placed = profiled.join(
-        owners, (profiled["path"] == owners["art_path"]) & (profiled["embedded"] == owners["embedded"])
-    )
-    return placed.groupBy(F.col("track_path").alias("path")).agg(F.array_sort(F.collect_set("uri")).alias("images"))
+    pictures = folder_pictures(tracks, inventory, patterns)
+    own = art_index(embedded_artwork(tracks, artwork)).groupBy("path").agg(F.collect_set("uri").alias("own"))
+    placed = art_index(folder_artwork(artwork, pictures)).withColumn("folder", parent_folder(F.col("path")))
+    shared = placed.groupBy("folder").agg(F.collect_set("uri").alias("shared"))
+    keyed = tracks.select("path").distinct().withColumn("folder", parent_folder(F.col("path")))
+    joined = keyed.join(own, "path", "left").join(shared, "folder", "left")
+    images = F.array_union(F.coalesce("own", F.array().cast("array<string>")), F.coalesce("shared", F.array().cast("array<string>")))
+    found = joined.filter(F.col("own").isNotNull() | F.col("shared").isNotNull())
+    return found.select("path", F.array_sort(images).alias("images"))

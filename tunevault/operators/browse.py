@@ -50,8 +50,8 @@ def browse_tracks(catalog: Catalog, filters: Mapping[str, FacetValue], now: int
     return with_position(refs, name_order()).select("pos", "type", "uri", "name")
 
 
-def browse_albums(catalog: Catalog, filters: Mapping[str, FacetValue], now: int | None = None) -> DataFrame:
-    """Album references where each track filter is met by some track of the album.
+def filtered_albums(catalog: Catalog, filters: Mapping[str, FacetValue], now: int | None = None) -> DataFrame:
+    """(uri, name, artists), in no order, of albums where each track filter is met by some track of the album.
 
     ``albumartist`` tests the album's own artist; ``album`` is ignored. Albums with
     no track never qualify.
@@ -80,7 +80,12 @@ def browse_albums(catalog: Catalog, filters: Mapping[str, FacetValue], now: int
         aframe = FacetFrame(album)
         pred = aframe.equals("artists", filters["albumartist"])
         album = aframe.df.filter(pred)
-    refs = album.select(F.lit("album").alias("type"), "uri", "name")
+    return album
+
+
+def browse_albums(catalog: Catalog, filters: Mapping[str, FacetValue], now: int | None = None) -> DataFrame:
+    """Album references under ``filters``, in name order."""
+    refs = filtered_albums(catalog, filters, now).select(F.lit("album").alias("type"), "uri", "name")
     return with_position(refs, name_order()).select("pos", "type", "uri", "name")
 
 
@@ -210,13 +215,13 @@ def artist_discography(catalog: Catalog) -> DataFrame:
 
 def drilldown_albums(catalog: Catalog, facets: Mapping[str, str], now: int | None = None) -> DataFrame:
     """Albums under ``facets`` as directories listing their tracks with the facets so far."""
-    albums = browse_albums(catalog, facets, now)
+    albums = filtered_albums(catalog, facets, now)
     uri = directory_uri(facets, type="track", album=F.col("uri"))
     return albums.select(F.lit("directory").alias("type"), uri.alias("uri"), "name")
 
 
 def drilldown_artists(catalog: Catalog, facets: Mapping[str, str], roles: Sequence[str] | None = DEFAULT_ROLES) -> DataFrame:
     """Artists (artist browsing honours only roles) as directories carrying the facets so far."""
-    artists = browse_artists(catalog, roles)
+    artists = artists_with_roles(catalog, roles)
     uri = directory_uri(facets, artist=F.col("uri"))
     return artists.select(F.lit("directory").alias("type"), uri.alias("uri"), "name")

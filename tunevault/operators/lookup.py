@@ -48,7 +48,8 @@ def artist_tracks(catalog: Catalog) -> DataFrame:
 
 def track_exists(catalog: Catalog, keys: DataFrame) -> DataFrame:
     """One row per distinct key with whether any stored track (valid or not) has it."""
-    wanted = keys.select("uri").distinct()
-    stored = catalog.track.select(F.col("uri").alias("__uri")).distinct().withColumn("__hit", F.lit(True))
-    joined = wanted.join(stored, wanted["uri"] == stored["__uri"], "left")
+    wanted = keys.select("uri")
+    # The keys filter the catalog first, so only tracks that were asked for are shuffled.
+    stored = catalog.track.select("uri").join(wanted, "uri", "left_semi").distinct().withColumn("__hit", F.lit(True))
+    joined = wanted.distinct().join(stored, "uri", "left")
     return joined.select("uri", F.coalesce(F.col("__hit"), F.lit(False)).alias("exists"))

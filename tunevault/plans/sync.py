@@ -134,8 +134,8 @@ def sync_catalog(
     pruned = Catalog(artist=_fixed(pruned.artist), album=_fixed(pruned.album), track=_fixed(pruned.track))
 
     # Pictures of applied tracks: embedded ones at the track path, folder art paired with it.
-    pairs = art.match_folder_art(applied.art_tracks, inventory, art_patterns)
-    pictures = art.relevant_artwork(applied.art_tracks, artwork, pairs)
+    in_folders = art.folder_artwork(artwork, art.folder_pictures(applied.art_tracks, inventory, art_patterns))
+    pictures = art.embedded_artwork(applied.art_tracks, artwork).unionByName(in_folders)
     store = art.store_images(pictures, keep_content=True)
     if image_store is not None:
         added = store.join(image_store.select("uri"), "uri", "left_anti")
