@@ -236,6 +236,21 @@ def test_batch_search(spark, small):
     assert as_set(result.errors) == {(6, "label", "unknown field")}
 
 
+def test_requests_are_answered_slice_by_slice(spark, small, monkeypatch):
+    monkeypatch.setattr(search, "FIRST_SLICE", 1)
+    monkeypatch.setattr(search, "SLICE_GROWTH", 2)
+    for limit in (1, 2):
+        found = search.batch_search(small, request_rows(spark), limit=limit).results
+        assert answered(found) == {row for row in EXPECTED if row[1] <= limit}
+
+
+def test_requests_share_the_matches_of_their_words(spark, small):
+    # Each request has a value of its own, but together they hold four words.
+    values = ["local tide", "tide local", "local, tide", "tide lantern", "lantern dawn local"]
+    rows = [(i, "any", value, False) for i, value in enumerate(values)]
+    assert search.search_conditions(spark.createDataFrame(rows, schemas.SEARCH_TERMS)).count() == 4
+
+
 def test_search_of_the_stored_index(spark, small):
     path = f"{fresh_dir(spark, 'index')}/fts.parquet"
     text_index.write_text_index(search.build_text_index(small), path, tracks=3_000_000)
