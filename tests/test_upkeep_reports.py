@@ -92,3 +92,11 @@ def test_progress_counts_late_and_repeated_entries_in_their_hour(spark):
     write((4, 7, 30, 100), (1, 8, 0, 500), (5, 8, 10, 800))
     assert read() == [(7, 1, 0, 1), (8, 3, 1, 4), (10, 1, 1, 5)]
     assert read() == [(7, 1, 0, 1), (8, 3, 1, 4), (10, 1, 1, 5)]
+
+
+def test_many_small_log_files_are_one_batch(spark):
+    log, counts, state = (fresh_dir(spark, name) for name in ("log", "counts", "state"))
+    rows = [dict(seq=i, path=f"{i}.mp3", playable=True, duration=500, scanned_at=datetime.datetime(2026, 5, 1, 8)) for i in range(120)]
+    table(spark, schemas.SCAN_RESULTS, *rows).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(log)
+    progress.follow_scan(spark, log, counts, state)
+    assert [(r["files"], r["batch"]) for r in spark.read.parquet(counts).collect()] == [(120, 0)]

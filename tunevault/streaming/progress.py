@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tunevault import schemas
 from tunevault.operators.ingest import gate_reason
 
+# Each batch costs a fixed amount per partition of the state, however few files it has.
+FILES_PER_BATCH = 2_000
 COUNTS = "hour timestamp, files long, failed long, batch long"
 
 
-def follow_scan(spark: SparkSession, log: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 100) -> None:
+def follow_scan(spark: SparkSession, log: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Read what the scan log holds now and add the hours it changed to ``out_dir``.
 
     Call it again with the same folders to go on. The state keeps every entry's seq, because a copy
