@@ -131,6 +131,19 @@ def test_merged_changes_replace_those_before(spark):
     assert {r["path"]: r["name"] for r in state.winners(before=1).collect()} == {"newer.ogg": "first read"}
 
 
+def test_a_batch_needs_few_jobs(spark):
+    catalog, inventory, results, artwork = rescan_rows(spark)
+    state = MicrobatchIngest(spark, catalog, inventory, artwork, fresh_dir(spark, "jobs"))
+    state.start()
+    spark.sparkContext.setJobGroup("one batch", "one batch")
+    try:
+        state.apply(results.filter(F.col("seq") == 1), 0)
+        jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("one batch")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert 0 < len(jobs_run) <= 15
+
+
 def test_a_batch_is_written_as_three_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     batch = jobs._normalized(spark, root, fresh_dir(spark, "batch"))
