@@ -263,6 +263,15 @@ def test_search_of_the_stored_index(spark, small):
     assert part.select("token").distinct().count() < text_index.read_text_index(spark, path).select("token").distinct().count() / 4
 
 
+def test_postings_are_written_by_the_tasks_that_made_them(spark, small):
+    path = f"{fresh_dir(spark, 'index')}/fts.parquet"
+    text_index.write_text_index(search.build_text_index(small, tasks=1), path)
+    files = text_index.read_text_index(spark, path).select("token", F.input_file_name().alias("file"))
+    # One task wrote every shard: the part number in the names of its files is the same.
+    assert {r["file"].rpartition("/")[2][:10] for r in files.select("file").distinct().collect()} == {"part-00000"}
+    assert answered(text_index.search_text_index(small, path, request_rows(spark), limit=2)) == EXPECTED
+
+
 # ---------------------------------------------------------------- changes and upkeep
 
 
