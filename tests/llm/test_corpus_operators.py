@@ -13,6 +13,7 @@ from tunevault.llm import (
     components, decontamination, languages, near_duplicates, quality, secret_scan, similar_vectors, token_counts, token_packing, toxicity,
     web_archive,
 )
+from tunevault.llm.batches import map_texts
 from tunevault.session import shared_dir
 
 SCHEMA = "doc_id long, text string, size string, score string"
@@ -119,6 +120,12 @@ def test_languages_of_odd_and_mixed_texts(spark):
     assert [s["lang"] for s in got[103]["spans"]] == ["en", "de"]
 
 
+def test_text_functions_get_few_texts_at_once(spark):
+    sizes = lambda: lambda texts: ({"size": [len(texts)] * len(texts)}, None)
+    got = map_texts(frame(spark, ["text"] * 3000).coalesce(1), sizes, "size int").collect()
+    assert len(got) == 3000 and max(r["size"] for r in got) <= 256
+
+
 def test_lexicon_automaton_equals_edit_distance():
     terms = {"idiot": 1, "vequ*": 0, "scum": 0}
     automaton = toxicity.LexiconAutomaton(terms)
