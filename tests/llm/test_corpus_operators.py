@@ -101,6 +101,15 @@ def test_keys_without_a_keyword_are_found(spark):
     assert len(hits) >= 36
 
 
+def test_formats_are_learned_from_every_credential(spark):
+    # Made-up passwords; more than a sample of 2,000 would hold.
+    draw = random.Random(16)
+    values = sorted({"".join(draw.choice("abcxyzABCXYZ0189+/") for _ in range(draw.randint(6, 90))) for _ in range(2600)})
+    texts = [f"password={value} https://example.org/{'/'.join(words(i, 3))}" for i, value in enumerate(values)]
+    learned = secret_scan.train_formats(frame(spark, texts).repartition(3))
+    assert learned["assign"].rows == secret_scan.infer_automaton(values).rows
+
+
 def test_viterbi_equals_every_path():
     scores = np.random.default_rng(4).normal(size=(9, 2))
     labels = languages.viterbi(scores, np.array([4, 0, 5]), 0.7)
