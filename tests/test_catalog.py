@@ -12,6 +12,7 @@ from tunevault import schemas
 from tunevault.catalog import Catalog
 from tunevault.operators import browse, changes, duplicates, facets, lookup, pages, search, text_index, upkeep, views
 from tunevault.session import fresh_dir, shared_dir
+from tunevault.sources.tables import conform
 
 ANA, BO, CY, LAMPS = (f"local:artist:{n}" for n in ("ana", "bo", "cy", "lamps"))
 DAWN, FERRY, MARKET, UNPLAYED = (f"local:album:{n}" for n in ("dawn", "ferry", "market", "unplayed"))
@@ -272,6 +273,18 @@ def test_postings_are_written_by_the_tasks_that_made_them(spark, small):
     assert answered(text_index.search_text_index(small, path, request_rows(spark), limit=2)) == EXPECTED
 
 
+def test_index_tasks_follow_the_length_of_texts(spark, small):
+    def tasks(n, words):
+        """Tasks for ``n`` made-up tracks whose comments hold so many different words."""
+        comment = F.array_join(F.sequence(F.lit(1), F.lit(words)).cast("array<string>"), " ")
+        rows = spark.range(n).select(F.concat(F.lit("local:track:"), "id").alias("uri"), comment.alias("comment"))
+        return search.index_tasks(small.replace(track=conform(rows, schemas.TRACK)))
+
+    assert tasks(0, 1) == tasks(2_000, 10) == 1
+    # 10 million postings of over 100 bytes each would not fit into the memory of one task.
+    assert tasks(2_000, 5_000) > 1_000_000_000 / search.MOST_POSTING_BYTES
+
+
 # ---------------------------------------------------------------- changes and upkeep
 
 
