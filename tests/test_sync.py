@@ -35,6 +35,11 @@ def test_refreshed_index_equals_rebuild(synced):
     assert rows_of_spark(synced.text_index) == rows_of_spark(build_text_index(synced.catalog))
 
 
+def test_quarantine_does_not_search_the_scan_log_again(inputs, synced):
+    log = inputs[2].inputFiles()
+    assert log and not set(log) & set(synced.quarantine.inputFiles())
+
+
 def test_keys_unique_and_references_resolve(synced):
     cat = synced.catalog
     for table in (cat.artist, cat.album, cat.track):
