@@ -17,10 +17,12 @@ from tunevault.session import fresh_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score does not reject."""
-    # The row travels as one column, so that no column's name can clash with the score's own.
-    held = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    scored = toxicity.score_toxicity(held, read_corpus(spark, sf_dir, "labels"), F.lit(True), keep=("row",))
-    return scored.filter("predicted = 0").select("row.*")
+    # The other columns travel as one, so that no column's name can clash with the score's own.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    held = docs.select("doc_id", "text", others)
+    scored = toxicity.score_toxicity(held, read_corpus(spark, sf_dir, "labels"), F.lit(True), keep=("row", "text"))
+    fields = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return scored.filter("predicted = 0").select(*fields)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The corpus operators against plain Python on small rows; all texts and credentials are made up for the tests."""
 
+import gc
 import os
 import random
 import zlib
@@ -62,6 +63,24 @@ def test_packing_keeps_every_token_once(spark):
     assert sum(sequences.values()) > 0.85 * 64 * len(sequences)
 
 
+def test_workers_let_go_of_the_encoder_after_packing(spark):
+    docs = frame(spark, ["some words"] * 64).repartition(16)
+    token_packing.pack_documents(docs, tokenizer("word_bpe_49k.json")).count()
+
+    def encoders():
+        return lambda texts: ({"n": [sum(isinstance(x, token_packing.ChunkEncoder) for x in gc.get_objects())] * len(texts)}, None)
+
+    assert {r["n"] for r in map_texts(docs, encoders, "n int").collect()} == {0}
+
+
+def test_a_kept_text_is_sent_once(spark):
+    docs = frame(spark, ["one", None, "three"])
+    got = map_texts(docs, lambda: lambda texts: ({"n": [len(t or "") for t in texts]}, None), "n int", keep=("text", "doc_id"))
+    assert [tuple(r) for r in got.orderBy("doc_id").collect()] == [("one", 0, 3), (None, 1, 0), ("three", 2, 5)]
+    sent = got._jdf.queryExecution().analyzed().children().head().output()
+    assert sent.size() == 2
+
+
 def test_packing_ids_equal_the_library_on_odd_texts():
     with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as handle:
         encoder = token_packing.ChunkEncoder(handle.read(), cache_entries=12)
