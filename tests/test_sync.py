@@ -8,7 +8,7 @@ from tunevault import jobs, schemas
 from tunevault.catalog import Catalog, load_catalog, read_table
 from tunevault.operators.artwork import profile_images
 from tunevault.operators.search import build_text_index
-from tunevault.plans.sync import sync_catalog, write_sync
+from tunevault.plans.sync import planned_results, sync_catalog, write_sync
 from tunevault.session import fresh_dir
 from tunevault.streaming.ingest import MicrobatchIngest, microbatch_ingest
 
@@ -40,6 +40,17 @@ def test_quarantine_does_not_search_the_scan_log_again(inputs, synced):
     assert log and not set(log) & set(synced.quarantine.inputFiles())
 
 
+def test_the_scan_log_is_shuffled_once(spark):
+    # A made-up log: a replay, an older reading, and one planned with another mtime.
+    log = [(1, "a", 5, "old"), (2, "a", 5, "new"), (2, "a", 5, "new"), (3, "a", 6, "moved on"), (4, "b", 7, "b"), (5, "c", 8, "c")]
+    results = spark.createDataFrame(log, "seq long, path string, mtime_ms long, title string")
+    plan = spark.createDataFrame([("a", 5), ("b", 7), ("c", None)], "path string, mtime_ms long")
+    chosen = planned_results(results.hint("merge"), plan)
+    assert sorted(tuple(r) for r in chosen.collect()) == [(2, "a", 5, "new"), (4, "b", 7, "b")]
+    executed = chosen._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert executed.count("Exchange hashpartitioning") == 2  # the log and the plan
+
+
 def test_keys_unique_and_references_resolve(synced):
     cat = synced.catalog
     for table in (cat.artist, cat.album, cat.track):
