@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tunevault.sources.filesystem import extract_metadata, file_inventory, read_outcomes, wav_extractor
+from tunevault.sources.filesystem import FILES_AT_ONCE, LimitedReader, extract_metadata, file_inventory, read_outcomes, wav_extractor
 
 
 def listing(spark, root, follow=False):
@@ -96,3 +96,45 @@ def test_a_file_that_never_ends_is_given_up(spark, tmp_path):
     done = dict.fromkeys(("a.wav", "c.wav", "z.wav"), "done")
     assert outcomes == {**done, "b.wav": "timeout", "d.wav": "timeout", "broken.wav": "failed", "ends.wav": "failed"}
     assert {r["path"]: r["duration"] for r in results if r["error"] is None} == dict.fromkeys(done, 100)
+
+
+def test_small_files_share_a_message_to_the_reading_process():
+    requests = []
+
+    class Counted(LimitedReader):
+        def _read(self, paths):
+            requests.append(len(paths))
+            return super()._read(paths)
+
+    reader = Counted(lambda path: (True, int(path), {}), 5_000)
+    names = [str(n) for n in range(2 * FILES_AT_ONCE + 1)]
+    assert reader(names) == [((True, int(n), {}), None) for n in names]
+    reader.close()
+    assert requests == [FILES_AT_ONCE, FILES_AT_ONCE, 1]
+
+
+def test_a_bad_file_changes_no_other_result_of_its_group():
+    def read(path):
+        if path == "hangs":
+            time.sleep(60)
+        if path == "crashes":
+            os._exit(1)
+        if path == "fails":
+            raise ValueError("no header")
+        if path == "slow":
+            time.sleep(0.2)
+        return True, 1, {"title": lambda: path} if path == "not data" else {"title": [path]}
+
+    names = ["a", "hangs", "b", "slow", "slow", "slow", "slow", "c", "crashes", "crashes", "a", "fails", "not data", "d", "hangs"]
+    reader = LimitedReader(read, 600)
+    results = reader(names)
+    assert reader([]) == [] and reader(["e"]) == [((True, 1, {"title": ["e"]}), None)]
+    reader.close()
+    bad = {"hangs": "LimitReached", "crashes": "ChildDied", "fails": "ValueError"}
+    for name, (found, error) in zip(names, results, strict=True):
+        if name == "not data":  # a function cannot leave its process
+            assert found is None and error
+        elif name in bad:
+            assert found is None and error.startswith(f"{bad[name]}:")
+        else:
+            assert (found, error) == ((True, 1, {"title": [name]}), None)

extract_with_timeout: read files in groups instead of one message each

Symptom: Reading small files under a time limit took far more CPU than reading them without one.
Evidence: Each file cost a request, a wait and an answer between two processes; on 49,000 files this took 10.6 CPU seconds, of which reading took 1.3.
Fix: The reading process gets 256 files at once and reports every 10 ms; a shared counter tells which file hangs, and only that one is given up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 535 -> 316 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 174 -> 161 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1941 -> 1215 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 996 -> 930 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 322 -> 280 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 165 -> 161 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -17,9 +17,11 @@ from __future__ import annotations
 import errno as errno_codes
 import multiprocessing
 import os
+import pickle
 import stat
 import struct
 import sys
+import time
 import wave
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -197,43 +199,81 @@ class LimitReached(Exception):
     """A file was given up because reading it took longer than the limit."""
 
 
-def _serve(pipe, read) -> None:
+# The reading process is sent so many files at once and reports after so many seconds at the latest, unless
+# one file takes longer, so that small files share a message.
+FILES_AT_ONCE, REPORT_SECONDS = 256, 0.01
+
+
+def _attempt(read: Callable[[str], object], path: str) -> tuple[object | None, str | None]:
+    """The result of reading ``path``, or what went wrong."""
+    try:
+        return read(path), None
+    except Exception as err:  # one bad file must not stop the job
+        return None, f"{type(err).__name__}: {err}"
+
+
+def _serve(pipe, read, position) -> None:
+    def packed(path: str) -> bytes:
+        return pickle.dumps(read(path))  # a result that cannot be sent is its own file's failure
+
     while True:
-        path = pipe.recv()
-        try:
-            pipe.send((read(path), None))
-        except Exception as err:
-            pipe.send((None, f"{type(err).__name__}: {err}"))
+        paths = pipe.recv()
+        results, reported = [], time.monotonic()
+        for n, path in enumerate(paths):
+            position.value = n
+            results.append(_attempt(packed, path))
+            if n + 1 == len(paths) or time.monotonic() - reported >= REPORT_SECONDS:
+                pipe.send(results)
+                results, reported = [], time.monotonic()
 
 
 class LimitedReader:
     """Runs ``read`` in a child process, which is ended if a file takes longer than the limit.
 
     No signal or thread can stop a read that hangs inside the system or a decoder; ending its process can.
-    The child serves file after file and is only replaced after it was ended or died.
+    The child serves file after file and is only replaced after it was ended or died. The few files that it
+    had read since its last report are then read again.
     """
 
     def __init__(self, read: Callable[[str], tuple], limit_ms: int):
         self.read, self.limit_ms = read, limit_ms
         self.child = None
-
-    def __call__(self, path: str) -> tuple[tuple | None, str | None]:
-        """The result of reading ``path``, or what went wrong."""
+        self.position = multiprocessing.RawValue("q")  # the file that the child is at
+
+    def __call__(self, paths: list[str]) -> list[tuple[tuple | None, str | None]]:
+        """The result of reading each path, or what went wrong."""
+        found: list[tuple] = []
+        while len(found) < len(paths):
+            start = len(found)
+            results, position, error = self._read(paths[start : start + FILES_AT_ONCE])
+            found += [(data and pickle.loads(data), failure) for data, failure in results]
+            if error:
+                found += [*self(paths[len(found) : start + position]), (None, error)]
+        return found
+
+    def _read(self, paths: list[str]) -> tuple[list[tuple[bytes | None, str | None]], int, str | None]:
+        """What the child reported, which path it came to, and what went wrong there if it was ended or died."""
+        self.position.value = 0
         if self.child is None:
             context = multiprocessing.get_context("fork")
             self.pipe, theirs = context.Pipe()
-            self.child = context.Process(target=_serve, args=(theirs, self.read), daemon=True)
+            self.child = context.Process(target=_serve, args=(theirs, self.read, self.position), daemon=True)
             self.child.start()
             theirs.close()
+        results: list[tuple] = []
         try:
-            self.pipe.send(path)
-            if self.pipe.poll(self.limit_ms / 1000):
-                return self.pipe.recv()
-            error = f"{LimitReached.__name__}: not read within {self.limit_ms} ms"
+            self.pipe.send(paths)
+            while len(results) < len(paths):
+                in_time, position = self.pipe.poll(self.limit_ms / 1000 + REPORT_SECONDS), self.position.value
+                # A late file is reported before the next one begins, so without a report it is still the one at hand.
+                if not in_time and not self.pipe.poll():
+                    self.close()
+                    return results, position, f"{LimitReached.__name__}: not read within {self.limit_ms} ms"
+                results += self.pipe.recv()
         except (EOFError, OSError):
-            error = "ChildDied: the reading process ended by itself"
-        self.close()
-        return None, error
+            self.close()
+            return results, self.position.value, "ChildDied: the reading process ended by itself"
+        return results, len(paths), None
 
     def close(self) -> None:
         if self.child is not None:
@@ -244,20 +284,13 @@ class LimitedReader:
 
 
 def _extract_batches(media_root: str, extractor, limit_ms: int | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def direct(path: str) -> tuple[tuple | None, str | None]:
-        try:
-            return extractor(path), None
-        except Exception as err:  # one bad file must not stop the job
-            return None, f"{type(err).__name__}: {err}"
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limited = None if limit_ms is None else LimitedReader(extractor, limit_ms)
         try:
             for batch in batches:
-                rows = []
-                for path, mtime in zip(batch["path"], batch["mtime_ms"]):
-                    found, error = (limited or direct)(os.path.join(media_root, path))
-                    rows.append((path, mtime, *(found or (None, None, None)), error))
+                paths = [os.path.join(media_root, path) for path in batch["path"]]
+                found = limited(paths) if limited else [_attempt(extractor, path) for path in paths]
+                rows = [(path, mtime, *(data or (None, None, None)), error) for path, mtime, (data, error) in zip(batch["path"], batch["mtime_ms"], found)]
                 yield pd.DataFrame(rows, columns=[f.name for f in _RESULT.fields])
         finally:
             if limited:
