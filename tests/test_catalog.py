@@ -245,6 +245,17 @@ def test_requests_are_answered_slice_by_slice(spark, small, monkeypatch):
         assert answered(found) == {row for row in EXPECTED if row[1] <= limit}
 
 
+def test_matches_are_grouped_where_their_tracks_are(spark, small, monkeypatch):
+    monkeypatch.setattr(search, "MOST_MATCHED_BYTES", 10_000)
+    tasks = search.index_tasks(small, 10_000)
+    conditions = search.search_conditions(request_rows(spark))
+    met = search._met_conditions(small, conditions, search.token_occurrences(small, tasks), tasks)
+    assert met.rdd.getNumPartitions() == tasks > 1
+    # A track that is stored twice is still one answer.
+    for catalog in (small, small.replace(track=small.track.union(small.track))):
+        assert answered(search.batch_search(catalog, request_rows(spark), limit=2).results) == EXPECTED
+
+
 def test_requests_share_the_matches_of_their_words(spark, small):
     # Each request has a value of its own, but together they hold four words.
     values = ["local tide", "tide local", "local, tide", "tide lantern", "lantern dawn local"]

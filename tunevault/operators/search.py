batch_search: group the matches of tracks in tasks sized by their words

Symptom: Batch search spilled to disk while it listed which conditions each track meets.
Evidence: A task grouped all matches of its input file, 2.2 million rows for 55,000 tracks, and spilled; the grouped lists were then shuffled twice, by uri and in order of uri.
Fix: Tracks are spread by uri over tasks sized by their words and grouped there; only the uris, not the lists of conditions, are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 969 s, shuffle 1.20 -> 0.93 GB, spill 0.89 -> 0.00 GB, read 0.29 -> 0.32 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 261 -> 226 MB; at 6 GB of input CPU 5396 -> 5193 s, shuffle 10.16 -> 9.02 GB, spill 7.59 -> 0.00 GB, read 1.10 -> 1.66 GB, longest task 87 -> 16 s, peak JVM execution memory of a task 1045 -> 1292 MB; with hot keys, at 1 GB of input CPU 1016 -> 667 s, shuffle 1.21 -> 0.93 GB, spill 0.89 -> 0.00 GB, read 0.29 -> 0.32 GB, longest task 41 -> 4 s, peak JVM execution memory of a task 261 -> 226 MB.

@@ -38,6 +38,8 @@ SLICE_GROWTH = 4
 # A task of the index build sorts about so many bytes of postings at most, so that they stay in its
 # memory, and the postings of so many tracks at least as long as there are idle cores.
 MOST_POSTING_BYTES, LEAST_TRACKS = 384 << 20, 5_000
+# A task of batch search groups the words of its tracks that are asked for, each for up to two conditions.
+MOST_MATCHED_BYTES = 128 << 20
 # What a posting takes in memory besides its uri, and the usual bytes of a word and its separator.
 POSTING_BYTES, WORD_BYTES = 128, 6
 
@@ -386,8 +388,8 @@ def _field_tokens(catalog: Catalog, track: DataFrame | None = None, tasks: int |
     return per_field.filter(F.size("toks") > 0)
 
 
-def index_tasks(catalog: Catalog) -> int:
-    """Into how many tasks the index of a catalog is divided before it is written.
+def index_tasks(catalog: Catalog, most_bytes: int = MOST_POSTING_BYTES) -> int:
+    """Into how many tasks the index of a catalog is divided, so that each holds ``most_bytes`` of postings at most.
 
     The postings are estimated from the length of the tracks' texts, as each repeats its track's
     uri; names of albums and artists count as a word a field.
@@ -397,7 +399,7 @@ def index_tasks(catalog: Catalog) -> int:
     size = F.sum(words * (F.octet_length("uri") + POSTING_BYTES))
     tracks, posting_bytes = catalog.track.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0.0))).first()
     cores = catalog.track.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(posting_bytes / MOST_POSTING_BYTES), min(cores, tracks // LEAST_TRACKS))
+    return max(1, math.ceil(posting_bytes / most_bytes), min(cores, tracks // LEAST_TRACKS))
 
 
 def build_text_index(catalog: Catalog, track: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
@@ -416,9 +418,9 @@ def build_text_index(catalog: Catalog, track: DataFrame | None = None, tasks: in
     return entries.select("__p.token", "field", "uri", "__p.positions")
 
 
-def token_occurrences(catalog: Catalog) -> DataFrame:
-    """(token, field, uri), each once: the postings without positions, also map-only."""
-    per_field = _field_tokens(catalog)
+def token_occurrences(catalog: Catalog, tasks: int | None = None) -> DataFrame:
+    """(token, field, uri), each once: the postings without positions, spread by track over ``tasks`` if given."""
+    per_field = _field_tokens(catalog, tasks=tasks)
     return per_field.select(F.explode(F.array_distinct("toks")).alias("token"), "field", "uri")
 
 
@@ -449,12 +451,15 @@ class BatchSearchResult:
     errors: DataFrame  # request_id, field, reason
 
 
-def field_values(catalog: Catalog) -> DataFrame:
+def field_values(catalog: Catalog, tasks: int | None = None) -> DataFrame:
     """(kind, field, key, uri): every non-null search field value of every track.
 
     Text fields keep their text (kind 'text'); integer fields their decimal text (kind 'int').
+    ``tasks`` spreads the tracks over so many tasks, as :func:`token_occurrences` does.
     """
     base = search_base(catalog, schemas.SEARCH_FIELDS)
+    if tasks is not None:
+        base = base.repartition(tasks, "uri")
     cols = search_columns(schemas.SEARCH_FIELDS)
     entries = F.array(
         *[
@@ -508,8 +513,11 @@ def search_conditions(requests: DataFrame) -> DataFrame:
     return with_position(asked, [F.col("exact"), F.col("field"), F.col("value")], "condition").checkpoint()
 
 
-def _met_conditions(catalog: Catalog, conditions: DataFrame, postings: DataFrame) -> DataFrame:
-    """(place, uri, met): the valid tracks that meet a condition, numbered by uri, with all they meet."""
+def _met_conditions(catalog: Catalog, conditions: DataFrame, postings: DataFrame, tasks: int | None) -> DataFrame:
+    """(uri, met, place): the valid tracks that meet a condition, with all they meet; places ascend by uri.
+
+    Postings spread by track over ``tasks`` are grouped where they are, without another shuffle.
+    """
     unique = conditions.select("condition", "exact", F.col("field").alias("asked"), "value")
     in_field = (F.col("asked") == "any") | (F.col("asked") == F.col("field"))
     words = lookup(unique.filter(~F.col("exact")).select("condition", "asked", F.col("value").alias("token")))
@@ -520,14 +528,19 @@ def _met_conditions(catalog: Catalog, conditions: DataFrame, postings: DataFrame
     numeric = F.col("asked").isin(*schemas.INTEGER_FIELDS)
     keys = F.when(F.col("asked") == "any", F.array(text, number)).when(numeric, F.array(number)).otherwise(F.array(text))
     exact = lookup(unique.filter("exact").select("condition", "asked", F.inline(keys)))
-    by_value = field_values(catalog).join(exact, ["kind", "key"]).filter(in_field)
+    by_value = field_values(catalog, tasks).join(exact, ["kind", "key"]).filter(in_field)
     matches = by_word.select("uri", "condition").union(by_value.select("uri", "condition"))
-    valid = search_base(catalog, []).filter("__valid").select("uri")
-    met = matches.groupBy("uri").agg(F.collect_set("condition").alias("met")).join(valid, "uri", "left_semi")
-    return with_position(met, [F.col("uri")], "place")
+    met = matches.groupBy("uri").agg(F.collect_set("condition").alias("met"))
+    # Only the uris are sorted: the lists of conditions are far larger.
+    valid = with_position(search_base(catalog, []).filter("__valid").select("uri"), [F.col("uri")], "place")
+    if tasks is not None:
+        valid = valid.repartition(tasks, "uri")  # to where the matches of each uri are
+    return met.join(valid.groupBy("uri").agg(F.min("place").alias("place")), "uri").checkpoint()
 
 
-def answer_requests(catalog: Catalog, requests: DataFrame, postings: DataFrame, limit: int = 100, conditions: DataFrame | None = None) -> DataFrame:
+def answer_requests(
+    catalog: Catalog, requests: DataFrame, postings: DataFrame, limit: int = 100, conditions: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """(request_id, pos, uri): the first ``limit`` valid tracks by uri that meet all terms of a request.
 
     Every track is given the list of conditions it meets, which grows with the tracks and not with
@@ -537,7 +550,7 @@ def answer_requests(catalog: Catalog, requests: DataFrame, postings: DataFrame,
     """
     shared_dir(catalog.track.sparkSession)
     conditions = search_conditions(requests) if conditions is None else conditions
-    tracks = _met_conditions(catalog, conditions, postings)
+    tracks = _met_conditions(catalog, conditions, postings, tasks)
     counts = tracks.select(F.explode("met").alias("condition")).groupBy("condition").agg(F.count(F.lit(1)).alias("n"))
     counted = conditions.join(counts, "condition", "left").select("requests", "condition", F.coalesce("n", F.lit(0)).alias("n"))
     sized = counted.select(F.explode("requests").alias("request_id"), "n", "condition")
@@ -546,7 +559,7 @@ def answer_requests(catalog: Catalog, requests: DataFrame, postings: DataFrame,
     alike = wanted.groupBy(F.col("sized.condition").alias("needed")).agg(F.collect_list("request_id").alias("requests"))
     searches = alike.withColumn("search", F.monotonically_increasing_id()).checkpoint()
 
-    total = tracks.count()
+    total = tracks.agg(F.max("place")).first()[0] or 0
     pending, found = searches.select("search", "needed"), searches.select("search", F.lit(0).alias("place")).limit(0)
     start, end = 0, FIRST_SLICE
     in_order = Window.partitionBy("search").orderBy("place")
@@ -575,5 +588,6 @@ def batch_search(catalog: Catalog, requests: DataFrame, limit: int = 100, index:
     answered. Full-text terms are looked up in ``index`` if given, else in the tracks' own tokens.
     """
     catalog = with_lookups(catalog)
-    postings = token_occurrences(catalog) if index is None else index
-    return BatchSearchResult(results=answer_requests(catalog, requests, postings, limit), errors=request_errors(requests))
+    tasks = index_tasks(catalog, MOST_MATCHED_BYTES) if index is None else None
+    postings = token_occurrences(catalog, tasks) if index is None else index
+    return BatchSearchResult(results=answer_requests(catalog, requests, postings, limit, tasks=tasks), errors=request_errors(requests))
