@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tunevault import session
 from tunevault.llm import (
     components, decontamination, languages, near_duplicates, quality, secret_scan, similar_vectors, token_counts, token_packing, toxicity,
     web_archive,
@@ -197,6 +198,24 @@ def test_terms_of_a_rare_language_are_learned(spark):
     assert "moron" in terms and {"verkku", "olet"} & set(terms)
 
 
+def test_only_labelled_texts_are_read_to_learn_a_lexicon(spark, monkeypatch):
+    read = []
+
+    def counted(df, *args, **more):
+        read.append(df.count())
+        return map_texts(df, *args, **more)
+
+    # Made-up insults and clean sentences; one text is null, one label comes twice, and half of the texts have none.
+    texts = [f"{' '.join(words(i, 6))} {'you loser' if i < 40 else 'come closer'}" for i in range(79)] + [None] + [f"a looser {w}" for w in words(9, 80)]
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in [*range(80), 3]], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "map_texts", counted)
+    learned = toxicity.train_lexicon(frame(spark, texts), labels, F.lit(True))
+    assert "loser" in learned[0] and "closer" in learned[2] and max(read) == 81
+    # Labels too many to send to the texts teach the same.
+    monkeypatch.setattr(session, "MOST_SENT_BYTES", 0)
+    assert toxicity.train_lexicon(frame(spark, texts), labels, F.lit(True)) == learned and max(read) == 160
+
+
 def test_quoted_terms_weigh_less():
     finder = toxicity.TermFinder({"moron": 0})
     assert toxicity.strongest_kind(finder.find("you are a moron")) == "plain"

op6_toxicity: read only labelled texts while the lexicon is learned

Symptom: Scoring toxicity took more CPU in learning the lexicon than in scoring the documents.
Evidence: Terms and misspellings are checked against labelled texts only, but both checks read every document in Python and joined the labels afterwards.
Fix: Labels are joined before the texts go to Python, as long as they are few enough to send to every executor; otherwise they are joined afterwards as before.
Effect: at 0.6 GB of input CPU 683 -> 715 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.43 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6339 -> 3758 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 24.24 -> 24.26 GB, longest task 63 -> 61 s, peak JVM execution memory of a task 62 -> 62 MB; with hot keys, at 0.6 GB of input CPU 449 -> 314 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tunevault.llm.batches import map_texts
 from tunevault.llm.labelled import labelled_texts
-from tunevault.session import shared_dir
+from tunevault.session import few_enough, shared_dir
 
 PER_CLASS = 6_000
 # Where one label in ten is toxic, a neutral word has five toxic texts and no clean one once in 100,000.
@@ -260,11 +260,16 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, train: Column, per_class:
     telling = {r["term"] for r in likely.orderBy(F.desc("bad"), "term").limit(MOST_TERMS).collect()}
 
     known = labels.filter(train & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    few = few_enough(known, row_bytes=96)
 
     def imprecise(make, column: str) -> frozenset[str]:
         """Values that ``make`` finds in texts of which too few are toxic, over all labelled rows."""
-        found = map_texts(docs, make, f"{column} string").join(known, "doc_id").groupBy(column)
-        counts = found.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
+        if few:  # only labelled texts are read
+            labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+            found = map_texts(labelled, make, f"{column} string", keep=("toxic",))
+        else:  # what was found is far smaller to join than the texts
+            found = map_texts(docs, make, f"{column} string").join(known, "doc_id")
+        counts = found.groupBy(column).agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
         return frozenset(r[column] for r in counts.filter(F.col("bad") < MIN_PRECISION * F.col("n")).collect())
 
     def spotter():

@@ -68,9 +68,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 MOST_SENT_BYTES = 128 << 20
 
 
+def few_enough(df: DataFrame, row_bytes: int = 32) -> bool:
+    """Whether a table is small enough to be sent to every executor."""
+    return df.count() * row_bytes <= MOST_SENT_BYTES
+
+
 def lookup(df: DataFrame, row_bytes: int = 32) -> DataFrame:
     """A written table to be joined to a large one: sent to every executor if it is small enough.
 
     Both ways give the same rows; a table that is sent spares the large one a shuffle.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= MOST_SENT_BYTES else df
+    return F.broadcast(df) if few_enough(df, row_bytes) else df
